@@ -7,10 +7,12 @@ returns a DataFrame; nothing is collected. The sensor log is
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.sensor_codec import (
+    READING_COLUMNS,
     SENSOR_FIELDS,
     decode_sensor,
     decode_sensor_messages,
@@ -20,7 +22,7 @@ from tidemark.functions.sensor_codec import (
 from tidemark.functions.text import payload_text
 from tidemark.operators.keyed import conform_sensor_result
 from tidemark.operators.windows import closed_windows, sensor_measures, window_membership, window_rollup
-from tidemark.session import read_table, table_path, use_utc
+from tidemark.session import fresh_dir, read_table, table_path, use_utc
 from tidemark.sources.logs import read_log
 
 SENSOR_LOG = "sensor_messages"
@@ -102,3 +104,35 @@ def message_payload_text(spark: SparkSession, data_dir: str, table: str = SENSOR
     use_utc(spark)
     log = read_table(spark, data_dir, table)
     return log.select("topic", "partition", "offset", payload_text("value").alias("payload"))
+
+
+def sensor_decode_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Split the sensor log into a typed readings table and a quarantine of rejects.
+
+    The readings table holds the accepted rows; the quarantine holds rejected
+    rows raw (value bytes, topic, partition, offset, broker timestamp) with
+    their reason. The log is decoded once and kept for the two writes. Returns
+    how many messages went to each outcome: ``accepted`` or a reason.
+    """
+    root = work_dir or fresh_dir(spark, "sensor-quarantine")
+    raw = ["value", "topic", "partition", "offset", "broker_timestamp"]
+    log = sensor_log(spark, data_dir).withColumnRenamed("timestamp", "broker_timestamp")
+    flagged = decode_sensor(
+        log.select(*raw, payload_text("value").alias("payload")), keep=raw, on_error="flag"
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted = flagged.filter(F.col("reason").isNull())
+        accepted.select("partition", "offset", *READING_COLUMNS).write.mode("overwrite").parquet(f"{root}/readings")
+        rejected = flagged.filter(F.col("reason").isNotNull()).select(
+            *raw[:-1], F.col("broker_timestamp").alias("timestamp"), "reason"
+        )
+        rejected.write.mode("overwrite").parquet(f"{root}/quarantine")
+    finally:
+        flagged.unpersist()
+    readings = spark.read.parquet(f"{root}/readings").groupBy().count().select(
+        F.lit("accepted").alias("outcome"), F.col("count").alias("messages")
+    )
+    rejects = spark.read.parquet(f"{root}/quarantine").groupBy("reason").count().select(
+        F.col("reason").alias("outcome"), F.col("count").alias("messages")
+    )
+    return readings.filter(F.col("messages") > 0).unionByName(rejects)
