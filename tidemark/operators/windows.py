@@ -95,3 +95,15 @@ def closed_windows(
     whole input has arrived.
     """
     return stats.filter(F.col(end_col) <= last_event - F.expr(f"INTERVAL {delay}"))
+
+
+def closed_windows_once(stats: DataFrame, last_col: str = "_last", delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Closed windows of a rollup that carries each window's newest event in ``last_col``.
+
+    The rollup is checkpointed to the shared checkpoint folder first, so the
+    largest event time and the windows come from one computation instead of
+    two, and the result's lineage starts at the checkpoint.
+    """
+    saved = stats.checkpoint(eager=True)
+    last_event = saved.select(F.max(last_col)).scalar()
+    return closed_windows(saved, last_event, delay).drop(last_col)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import order_codec
 from tidemark.functions.event_time import epoch_seconds_to_instant
-from tidemark.operators.windows import closed_windows, market_measures, window_rollup
-from tidemark.session import table_path, use_utc
+from tidemark.operators.windows import closed_windows_once, market_measures, window_rollup
+from tidemark.session import shared_root, table_path, use_utc
 from tidemark.sources.logs import read_log
 
 ORDER_LOG = "order_messages"
@@ -57,4 +57,5 @@ def market_window_closed(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = window_rollup(
         used_orders(spark, data_dir), MARKET_KEYS, market_measures(), extra=[F.max("event_time").alias("_last")]
     )
-    return closed_windows(stats, stats.select(F.max("_last")).scalar()).drop("_last")
+    shared_root(spark)
+    return closed_windows_once(stats)

@@ -21,8 +21,8 @@ from tidemark.functions.sensor_codec import (
 )
 from tidemark.functions.text import payload_text
 from tidemark.operators.keyed import conform_sensor_result
-from tidemark.operators.windows import closed_windows, sensor_measures, window_membership, window_rollup
-from tidemark.session import fresh_dir, read_table, table_path, use_utc
+from tidemark.operators.windows import closed_windows_once, sensor_measures, window_membership, window_rollup
+from tidemark.session import fresh_dir, read_table, shared_root, table_path, use_utc
 from tidemark.sources.logs import read_log
 
 SENSOR_LOG = "sensor_messages"
@@ -90,8 +90,8 @@ def sensor_window_closed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensor windows a 5-minute watermark has closed once the whole log is seen."""
     readings = sensor_readings(spark, data_dir)
     stats = window_rollup(readings, ["sensor_uuid"], sensor_measures(), extra=[F.max("event_time").alias("_last")])
-    last_event = stats.select(F.max("_last")).scalar()
-    return closed_windows(stats, last_event).drop("_last")
+    shared_root(spark)
+    return closed_windows_once(stats)
 
 
 def sensor_result_conform(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.session import fresh_dir, table_path, use_utc
-from tidemark.sources.logs import read_log_stream
+from tidemark.sources.logs import read_log_stream, under_split_target
 from tidemark.sources.text import read_landed_line_stream
 from tidemark.streaming import queries as Q
 
@@ -30,7 +30,8 @@ def sensor_rollup_stream(spark: SparkSession, data_dir: str, work_dir: str | Non
     """
     use_utc(spark)
     root = _work(spark, work_dir, "sensor-rollup")
-    log = read_log_stream(spark, table_path(data_dir, "sensor_messages"))
+    path = table_path(data_dir, "sensor_messages")
+    log = read_log_stream(spark, path, spread_to=under_split_target(spark, path))
     rollup = Q.start_sensor_rollup(
         spark, log, f"{root}/sensor_averages", f"{root}/checkpoints/rollup", trigger=Q.DRAIN_TRIGGER
     )
@@ -45,7 +46,8 @@ def market_rollup_stream(spark: SparkSession, data_dir: str, work_dir: str | Non
     """Stream the order topic into the keyed market table; returns the table as last write wins."""
     use_utc(spark)
     root = _work(spark, work_dir, "market-rollup")
-    log = read_log_stream(spark, table_path(data_dir, "order_messages"))
+    path = table_path(data_dir, "order_messages")
+    log = read_log_stream(spark, path, spread_to=under_split_target(spark, path))
     rollup = Q.start_market_rollup(
         spark, log, f"{root}/market_order_agg", f"{root}/checkpoints/rollup", trigger=Q.DRAIN_TRIGGER
     )
@@ -121,7 +123,8 @@ def sensor_decode_fail_fast(spark: SparkSession, data_dir: str, work_dir: str |
     """
     use_utc(spark)
     root = _work(spark, work_dir, "sensor-fail-fast")
-    log = read_log_stream(spark, table_path(data_dir, "sensor_messages"))
+    path = table_path(data_dir, "sensor_messages")
+    log = read_log_stream(spark, path, spread_to=under_split_target(spark, path))
     from tidemark.functions.sensor_codec import decode_sensor
     from tidemark.functions.text import payload_text
 

@@ -48,16 +48,29 @@ def _dir_and_glob(path: str) -> tuple[str, str | None]:
     return trimmed, None
 
 
+def under_split_target(spark: SparkSession, path: str) -> int | None:
+    """The partition count to spread a log to, or None when it is already split finely.
+
+    Decides from a batch read of the same files, which only plans the scan.
+    """
+    target = spark.sparkContext.defaultParallelism
+    parts = spark.read.schema(MESSAGE_LOG).parquet(path).rdd.getNumPartitions()
+    return target if parts < target else None
+
+
 def read_log_stream(
     spark: SparkSession,
     path: str,
     max_files_per_trigger: int | None = None,
+    spread_to: int | None = None,
 ) -> DataFrame:
     """Read a Parquet message log as a stream from the earliest file, schema declared.
 
     ``path`` is a folder of log files (each new file is new input) or one
     file. Progress is kept by the query's checkpoint, so a restart resumes
-    after the last committed file.
+    after the last committed file. ``spread_to`` deals each micro-batch
+    round-robin over that many partitions before the decode, for logs stored
+    in fewer splits than there are cores (see ``under_split_target``).
     """
     folder, glob = _dir_and_glob(path)
     reader = spark.readStream.schema(MESSAGE_LOG)
@@ -65,7 +78,8 @@ def read_log_stream(
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    return stream.repartition(spread_to) if spread_to else stream
 
 
 def kafka_options(
