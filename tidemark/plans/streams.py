@@ -146,3 +146,97 @@ def sensor_decode_fail_fast(spark: SparkSession, data_dir: str, work_dir: str |
     except Exception:
         written = 0
     return spark.createDataFrame([(error is not None, committed, written, error)], FAIL_FAST_RESULT)
+
+
+def run_sensor_rollup(
+    spark: SparkSession, log_dir: str, root: str, max_files_per_trigger: int = 1, query_name: str = "sensor_rollup"
+):
+    """Run or resume the sensor rollup over a folder of log files until it has caught up.
+
+    Each log file is one micro-batch. The checkpoint under ``root`` makes a
+    second call resume after the last committed file. Returns the query.
+    """
+    use_utc(spark)
+    log = read_log_stream(
+        spark, log_dir, max_files_per_trigger=max_files_per_trigger, spread_to=under_split_target(spark, log_dir)
+    )
+    query = Q.start_sensor_rollup(
+        spark, log, f"{root}/sensor_averages", f"{root}/checkpoints/rollup", query_name, trigger=Q.DRAIN_TRIGGER
+    )
+    Q.drain(query)
+    return query
+
+
+def run_market_rollup(
+    spark: SparkSession, log_dir: str, root: str, max_files_per_trigger: int = 1, query_name: str = "market_rollup"
+):
+    """Run or resume the market rollup over a folder of order-log files until it has caught up."""
+    use_utc(spark)
+    log = read_log_stream(
+        spark, log_dir, max_files_per_trigger=max_files_per_trigger, spread_to=under_split_target(spark, log_dir)
+    )
+    query = Q.start_market_rollup(
+        spark, log, f"{root}/market_order_agg", f"{root}/checkpoints/rollup", query_name, trigger=Q.DRAIN_TRIGGER
+    )
+    Q.drain(query)
+    return query
+
+
+SCHEDULE_REPORT = T.StructType(
+    [
+        T.StructField("query_name", T.StringType()),
+        T.StructField("trigger", T.StringType()),
+        T.StructField("batches_run", T.LongType()),
+        T.StructField("rows_read", T.LongType()),
+        T.StructField("was_active", T.BooleanType()),
+    ]
+)
+
+
+def triggered_query_schedule(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run both rollups as named queries firing every 3 minutes, then stop them.
+
+    The first trigger fires at start; each query is stopped once that first
+    micro-batch has completed, rather than waiting 3 minutes for the next. Returns one row per query: its name, its
+    trigger, the batches it ran and the rows it read.
+    """
+    use_utc(spark)
+    root = _work(spark, work_dir, "scheduled-rollups")
+    sensor_path = table_path(data_dir, "sensor_messages")
+    order_path = table_path(data_dir, "order_messages")
+    started = [
+        Q.start_sensor_rollup(
+            spark,
+            read_log_stream(spark, sensor_path, spread_to=under_split_target(spark, sensor_path)),
+            f"{root}/sensor_averages",
+            f"{root}/checkpoints/sensor",
+            "sensor_rollup_every_3_minutes",
+            trigger=Q.PRODUCTION_TRIGGER,
+        ),
+        Q.start_market_rollup(
+            spark,
+            read_log_stream(spark, order_path, spread_to=under_split_target(spark, order_path)),
+            f"{root}/market_order_agg",
+            f"{root}/checkpoints/market",
+            "market_rollup_every_3_minutes",
+            trigger=Q.PRODUCTION_TRIGGER,
+        ),
+    ]
+    rows = []
+    try:
+        for q in started:
+            Q.wait_for_batches(q, 1)
+            progress = q.recentProgress
+            rows.append(
+                (
+                    q.name,
+                    Q.PRODUCTION_TRIGGER["processingTime"],
+                    len(progress),
+                    int(sum(p.get("numInputRows") or 0 for p in progress)),
+                    q.isActive,
+                )
+            )
+    finally:
+        for q in started:
+            q.stop()
+    return spark.createDataFrame(rows, SCHEDULE_REPORT)

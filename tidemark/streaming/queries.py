@@ -191,6 +191,19 @@ def start_topic_landing(
     return _start(writer, checkpoint_dir, query_name, trigger)
 
 
+def wait_for_batches(query: StreamingQuery, batches: int = 1, timeout_s: float = 900.0) -> None:
+    """Block until ``query`` has completed ``batches`` micro-batches (or failed, or timed out)."""
+    import time
+
+    deadline = time.monotonic() + timeout_s
+    while len(query.recentProgress) < batches:
+        if query.exception() is not None:
+            raise query.exception()
+        if not query.isActive or time.monotonic() > deadline:
+            break
+        query.awaitTermination(0.5)
+
+
 def drain(*queries: StreamingQuery) -> None:
     """Wait for queries started with ``availableNow`` to finish; re-raise a failure."""
     for q in queries:
