@@ -122,11 +122,11 @@ def sensor_decode_quarantine(spark: SparkSession, data_dir: str, work_dir: str |
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         accepted = flagged.filter(F.col("reason").isNull())
-        accepted.select("partition", "offset", *READING_COLUMNS).write.mode("overwrite").parquet(f"{root}/readings")
+        accepted.select("partition", "offset", *READING_COLUMNS).write.mode("errorifexists").parquet(f"{root}/readings")
         rejected = flagged.filter(F.col("reason").isNotNull()).select(
             *raw[:-1], F.col("broker_timestamp").alias("timestamp"), "reason"
         )
-        rejected.write.mode("overwrite").parquet(f"{root}/quarantine")
+        rejected.write.mode("errorifexists").parquet(f"{root}/quarantine")
     finally:
         flagged.unpersist()
     readings = spark.read.parquet(f"{root}/readings").groupBy().count().select(

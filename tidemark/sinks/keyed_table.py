@@ -21,7 +21,11 @@ from tidemark.operators.keyed import VERSION_COL, latest_versions
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int, version_col: str = VERSION_COL) -> None:
-    """Write ``df`` as batch ``batch_id`` of the keyed table, replacing that batch only."""
+    """Write ``df`` as batch ``batch_id`` of the keyed table, replacing that batch only.
+
+    Only the ``batch_id=N`` folder of this table is replaced (dynamic partition
+    overwrite); every other batch stays as it is.
+    """
     (
         df.withColumn(version_col, F.lit(int(batch_id)).cast("long"))
         .write.mode("overwrite")
@@ -116,4 +120,4 @@ def write_clustered(df: DataFrame, path: str, cluster_cols: list[str], order: li
     """
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort_key = [F.col(c) for c in cluster_cols] + list(order)
-    df.repartitionByRange(n, *sort_key).sortWithinPartitions(*sort_key).write.mode("overwrite").parquet(path)
+    df.repartitionByRange(n, *sort_key).sortWithinPartitions(*sort_key).write.mode("errorifexists").parquet(path)
