@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.order_codec import decode_orders, order_key_rejects
 from tidemark.functions.price_codec import decode_prices, encode_price
-from tidemark.functions.sensor_codec import decode_sensor, encode_sensor, plain_double_text
+from tidemark.functions.sensor_codec import decode_sensor, encode_sensor, plain_double_text, sensor_reading
 from tidemark.operators.routing import route_partition
 
 GOOD = {
@@ -80,6 +80,15 @@ def test_sensor_decode_case(sensor_flags, index):
         assert row["sensor_uuid"] is None and row["event_time"] is None
 
 
+def test_column_function_agrees_with_the_table_decode(spark, sensor_flags):
+    rows = [(i, text) for i, (_, text, _) in enumerate(SENSOR_CASES)]
+    df = spark.createDataFrame(rows, "offset long, payload string")
+    got = {r["offset"]: r["r"] for r in df.select("offset", sensor_reading(F.col("payload")).alias("r")).collect()}
+    for i, row in sensor_flags.items():
+        assert got[i]["reason"] == row["reason"]
+        assert got[i]["timestamp"] == row["timestamp"] and got[i]["humidity"] == row["humidity"]
+
+
 def test_sensor_drop_and_fail_modes(spark):
     df = spark.createDataFrame([(0, _with()), (1, _with(photosensor="n/a"))], "offset long, payload string")
     assert [r["offset"] for r in decode_sensor(df, keep=["offset"]).collect()] == [0]

@@ -44,10 +44,20 @@ def inspect_fields(
             F.array(F.struct(payload.alias("_text"), F.try_parse_json(payload).alias("_v")))
         ),
     )
-    v = F.col("_v")
-    facts = [
-        (v.isNotNull() & F.coalesce(F.col("_text").rlike(OBJECT_START), F.lit(False))).alias("is_object")
-    ]
+    facts = field_facts(F.col("_text"), F.col("_v"), fields, number_fields, string_patterns)
+    # Every fact is computed inside the generator, once per row.
+    return first.select(*keep, F.inline(F.array(F.struct(*facts))))
+
+
+def field_facts(
+    text: Column,
+    v: Column,
+    fields: list[str] | tuple[str, ...],
+    number_fields: list[str] | tuple[str, ...] = (),
+    string_patterns: dict[str, str] | None = None,
+) -> list[Column]:
+    """The facts of ``inspect_fields`` as named columns over payload text and its VARIANT."""
+    facts = [(v.isNotNull() & F.coalesce(text.rlike(OBJECT_START), F.lit(False))).alias("is_object")]
     types = {name: F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant")) for name in fields}
     texts = {name: F.try_variant_get(v, f"$.{name}", "string") for name in fields}
     for name in fields:
@@ -57,17 +67,17 @@ def inspect_fields(
         facts.append(F.coalesce(types[name].rlike(NUMBER_TYPES), F.lit(False)).alias(f"is_num_{name}"))
         facts.append(F.try_variant_get(v, f"$.{name}", "bigint").alias(f"l_{name}"))
         facts.append(F.try_variant_get(v, f"$.{name}", "double").alias(f"d_{name}"))
-    for name, pattern in string_patterns.items():
+    for name, pattern in (string_patterns or {}).items():
         facts.append(F.coalesce(texts[name].rlike(pattern), F.lit(False)).alias(f"m_{name}"))
-    # Every fact is computed inside the generator, once per row.
-    return first.select(*keep, F.inline(F.array(F.struct(*facts))))
+    return facts
 
 
-def is_missing(name: str) -> Column:
-    """The field is absent or JSON null."""
-    t = F.col(f"t_{name}")
+def is_missing(name: str, get=F.col) -> Column:
+    """The field is absent or JSON null; ``get`` looks a fact up by name."""
+    t = get(f"t_{name}")
     return t.isNull() | (t == F.lit("VOID"))
 
 
-def is_string(name: str) -> Column:
-    return F.col(f"t_{name}") == F.lit("STRING")
+def is_string(name: str, get=F.col) -> Column:
+    """The field is a JSON string; ``get`` looks a fact up by name."""
+    return get(f"t_{name}") == F.lit("STRING")

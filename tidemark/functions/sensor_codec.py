@@ -29,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json_fields import inspect_fields, is_missing, is_string
+from tidemark.functions.json_fields import field_facts, inspect_fields, is_missing, is_string
 from tidemark.functions.text import DECIMAL_PATTERN, first_reason, payload_text
 
 # Field names of a sensor reading, in wire order.
@@ -51,22 +51,26 @@ ON_ERROR_MODES = ("drop", "flag", "fail")
 READING_COLUMNS = list(SENSOR_FIELDS) + ["event_time"]
 
 
-def _reason() -> Column:
-    """The first reject reason over the facts of ``inspect_fields``, or null."""
+def _reason(get=F.col) -> Column:
+    """The first reject reason over the facts of ``inspect_fields``, or null.
+
+    ``get`` looks a fact up by name (a column of a DataFrame, or a struct field).
+    """
     missing = None
     for name in SENSOR_FIELDS:
-        missing = is_missing(name) if missing is None else missing | is_missing(name)
-    wrong = ~F.col("is_num_timestamp")
+        cond = is_missing(name, get)
+        missing = cond if missing is None else missing | cond
+    wrong = ~get("is_num_timestamp")
     for name in SENSOR_FIELDS[:-1]:
-        wrong = wrong | ~is_string(name)
+        wrong = wrong | ~is_string(name, get)
     not_numeric = None
     for name in MEASURES:
-        bad = ~F.col(f"m_{name}")
+        bad = ~get(f"m_{name}")
         not_numeric = bad if not_numeric is None else not_numeric | bad
-    ts_long, ts_double = F.col("l_timestamp"), F.col("d_timestamp")
+    ts_long, ts_double = get("l_timestamp"), get("d_timestamp")
     not_whole = ts_long.isNull() | (ts_long.cast("double") != ts_double)
     return first_reason(
-        (~F.col("is_object"), "not_object"),
+        (~get("is_object"), "not_object"),
         (missing, "missing_field"),
         (wrong, "wrong_type"),
         (not_numeric, "not_numeric"),
@@ -74,6 +78,36 @@ def _reason() -> Column:
     )
 
 
+def _typed(get=F.col) -> list[Column]:
+    return [
+        get("s_sensor_uuid").alias("sensor_uuid"),
+        *[get(f"s_{m}").try_cast("double").alias(m) for m in MEASURES],
+        get("l_timestamp").alias("timestamp"),
+        F.timestamp_seconds(get("l_timestamp")).alias("event_time"),
+    ]
+
+
+def sensor_reading(payload: Column) -> Column:
+    """The strict decode as a column function: a struct of the reading and ``reason``.
+
+    Fields are null unless the payload is accepted (``reason`` null). Use it in
+    a projection; to keep or drop rows by their verdict, ``decode_sensor``
+    parses each payload once however the plan is rewritten.
+    """
+    facts = F.struct(
+        *field_facts(
+            payload, F.try_parse_json(payload), SENSOR_FIELDS, ["timestamp"], {m: DECIMAL_PATTERN for m in MEASURES}
+        )
+    )
+
+    def get(name: str) -> Column:
+        return facts.getField(name)
+
+    reason = _reason(get)
+    ok = reason.isNull()
+    return F.struct(*[F.when(ok, c).alias(n) for c, n in zip(_typed(get), READING_COLUMNS)], reason.alias("reason"))
+
+
 def decode_sensor(
     df: DataFrame,
     payload: str | Column = "payload",
@@ -96,12 +130,7 @@ def decode_sensor(
         string_patterns={m: DECIMAL_PATTERN for m in MEASURES},
     )
     judged = facts.withColumn("reason", _reason())
-    typed = [F.col(k) for k in keep] + [
-        F.col("s_sensor_uuid").alias("sensor_uuid"),
-        *[F.col(f"s_{m}").try_cast("double").alias(m) for m in MEASURES],
-        F.col("l_timestamp").alias("timestamp"),
-        F.timestamp_seconds(F.col("l_timestamp")).alias("event_time"),
-    ]
+    typed = [F.col(k) for k in keep] + _typed()
     if on_error == "flag":
         ok = F.col("reason").isNull()
         flagged = [F.col(k) for k in keep] + [

@@ -6,7 +6,9 @@ job. Here the rows are range-partitioned on the full sort key instead, so a
 large group spreads over many tasks in order:
 
 1. Range-partition on ``(group, order)``; each task holds a contiguous slice
-   of the global order.
+   of the global order. The partitioned rows are checkpointed to the shared
+   checkpoint folder, so the numbering and the counts below read the very
+   same partitions (a recomputation could sample other range bounds).
 2. Number rows within ``(task, group)``; those pieces are at most one
    partition in size.
 3. A group that spans several tasks needs, per later task, the count of its
@@ -24,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import shared_root
+
 
 def ordered_positions(
     df: DataFrame,
@@ -35,13 +39,17 @@ def ordered_positions(
 ) -> DataFrame:
     """Add ``position_col``, the place of each row within its group in ``order``."""
     spark = df.sparkSession
+    shared_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = [F.col(c) for c in group_cols]
-    ranged = df.repartitionByRange(n, *groups, *order).withColumn("_pid", F.spark_partition_id())
+    # Materialized once: the rows and their counts must see the same partitions.
+    ranged = (
+        df.repartitionByRange(n, *groups, *order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    )
     piece = Window.partitionBy("_pid", *group_cols).orderBy(*order)
     local = ranged.withColumn("_local", F.row_number().over(piece))
 
-    counts = local.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    counts = ranged.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         counts.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))

@@ -20,12 +20,22 @@ from pyspark.sql import types as T
 from tidemark.operators.keyed import VERSION_COL, latest_versions
 
 
-def write_batch(df: DataFrame, table_dir: str, batch_id: int, version_col: str = VERSION_COL) -> None:
+def write_batch(
+    df: DataFrame,
+    table_dir: str,
+    batch_id: int,
+    version_col: str = VERSION_COL,
+    sort_by: list[str] | None = None,
+) -> None:
     """Write ``df`` as batch ``batch_id`` of the keyed table, replacing that batch only.
 
     Only the ``batch_id=N`` folder of this table is replaced (dynamic partition
-    overwrite); every other batch stays as it is.
+    overwrite); every other batch stays as it is. ``sort_by`` sorts the rows of
+    each written file by those columns (ties in any order); it sorts within the
+    batch's partitions rather than globally, so it adds no shuffle.
     """
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     (
         df.withColumn(version_col, F.lit(int(batch_id)).cast("long"))
         .write.mode("overwrite")

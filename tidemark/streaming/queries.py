@@ -50,9 +50,9 @@ def _start(writer, checkpoint_dir: str, query_name: str, trigger: dict | None) -
     )
 
 
-def _keyed_batch_writer(table_dir: str):
+def _keyed_batch_writer(table_dir: str, sort_by: list[str] | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.write_batch(batch, table_dir, batch_id)
+        keyed_table.write_batch(batch, table_dir, batch_id, sort_by=sort_by)
 
     return write
 
@@ -74,15 +74,18 @@ def start_sensor_rollup(
     query_name: str = "sensor_rollup",
     trigger: dict | None = None,
     on_error: str = "drop",
+    sort_batches: bool = False,
 ) -> StreamingQuery:
     """Stream the sensor topic into the keyed sensor table, closed windows only.
 
     ``on_error='fail'`` stops the query at the first bad message; ``'drop'``
     leaves bad messages out (``start_sensor_quarantine`` keeps them aside).
+    ``sort_batches`` writes each micro-batch sorted by sensor.
     """
     use_utc(spark)
     frame = sensor_rollup_frame(log_stream, on_error)
-    writer = frame.writeStream.outputMode("append").foreachBatch(_keyed_batch_writer(table_dir))
+    sort_by = ["sensor_uuid"] if sort_batches else None
+    writer = frame.writeStream.outputMode("append").foreachBatch(_keyed_batch_writer(table_dir, sort_by))
     return _start(writer, checkpoint_dir, query_name, trigger)
 
 
@@ -120,11 +123,16 @@ def start_market_rollup(
     checkpoint_dir: str,
     query_name: str = "market_rollup",
     trigger: dict | None = None,
+    sort_batches: bool = False,
 ) -> StreamingQuery:
-    """Stream the order topic into the keyed market table, closed windows only."""
+    """Stream the order topic into the keyed market table, closed windows only.
+
+    ``sort_batches`` writes each micro-batch sorted by symbol.
+    """
     use_utc(spark)
     frame = market_rollup_frame(log_stream)
-    writer = frame.writeStream.outputMode("append").foreachBatch(_keyed_batch_writer(table_dir))
+    sort_by = ["symbol"] if sort_batches else None
+    writer = frame.writeStream.outputMode("append").foreachBatch(_keyed_batch_writer(table_dir, sort_by))
     return _start(writer, checkpoint_dir, query_name, trigger)
 
 
