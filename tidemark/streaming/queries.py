@@ -34,6 +34,22 @@ from tidemark.sinks import keyed_table
 from tidemark.session import use_utc
 
 PRODUCTION_TRIGGER = {"processingTime": "3 minutes"}
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession, changelog: bool = True) -> None:
+    """Keep streaming aggregation state in RocksDB instead of the executors' JVM heap.
+
+    With many sensors the open windows held between micro-batches no longer
+    fit comfortably on the heap. The provider is recorded in a query's
+    checkpoint when it first starts, so call this before the first start.
+    Changelog checkpointing uploads only each batch's changes.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set(
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true" if changelog else "false"
+    )
 DRAIN_TRIGGER = {"availableNow": True}
 
 
