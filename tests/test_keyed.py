@@ -82,3 +82,13 @@ def test_positions_with_ties_are_consecutive(spark):
     got = ordered_positions(df, ["p"], [F.col("t")], base=0, num_partitions=4).toPandas()
     for _, part in got.groupby("p"):
         assert sorted(part["position"]) == list(range(len(part)))
+
+
+def test_successive_merges_get_new_batch_ids(spark):
+    table = tempfile.mkdtemp(prefix="keyed-") + "/market"
+    base = _market(spark, [_row("SYM1", "limit", 1.0)]).withColumn("batch_id", F.lit(4).cast("long"))
+    first = keyed_table.upsert(spark, _market(spark, [_row("SYM1", "limit", 2.0)]), table, MARKET_RESULT, MARKET_KEY, base=base)
+    second = keyed_table.upsert(spark, _market(spark, [_row("SYM2", "stop", 3.0)]), table, MARKET_RESULT, MARKET_KEY, base=base)
+    assert (first, second) == (5, 6)
+    latest = keyed_table.read_latest(spark, table, MARKET_RESULT, MARKET_KEY, base=base).collect()
+    assert {(r["symbol"], r["avg_bid_price"]) for r in latest} == {("SYM1", 2.0), ("SYM2", 3.0)}

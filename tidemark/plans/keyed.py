@@ -68,7 +68,7 @@ def market_order_agg_layout(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def _merge(spark, base, fresh, schema, key, table_dir, retries: int = 1) -> DataFrame:
-    batch_id = keyed_table.next_batch_id(base)
+    batch_id = keyed_table.next_batch_id(base, spark=spark, table_dir=table_dir)
     for _ in range(retries):
         keyed_table.upsert(spark, fresh, table_dir, schema, key, base=base, batch_id=batch_id)
     return keyed_table.read_latest(spark, table_dir, schema, key, base=base)

@@ -13,6 +13,7 @@ stream checkpoint, so one table folder belongs to one checkpoint.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,11 +88,37 @@ def read_latest(
     return latest_versions(versions, key, values, keep_version=keep_version)
 
 
-def next_batch_id(base: DataFrame | None, version_col: str = VERSION_COL) -> Column | int:
-    """One more than the largest batch id of the base snapshot (0 without one)."""
-    if base is None:
+def written_batch_ids(spark: SparkSession, table_dir: str, version_col: str = VERSION_COL) -> DataFrame | None:
+    """The batch ids already written to ``table_dir``, or None when nothing is there yet."""
+    try:
+        return spark.read.parquet(table_dir).select(F.col(version_col).cast("long").alias(version_col))
+    except AnalysisException:
+        return None
+
+
+def next_batch_id(
+    base: DataFrame | None,
+    version_col: str = VERSION_COL,
+    spark: SparkSession | None = None,
+    table_dir: str | None = None,
+) -> int:
+    """One more than the largest batch id of the base snapshot and of the batches in ``table_dir``.
+
+    0 when there is neither. Only the largest id is brought to the driver.
+    """
+    ids = []
+    if base is not None:
+        ids.append(base.select(F.col(version_col).cast("long").alias(version_col)))
+    if spark is not None and table_dir is not None:
+        written = written_batch_ids(spark, table_dir, version_col)
+        if written is not None:
+            ids.append(written)
+    if not ids:
         return 0
-    row = base.agg(F.max(version_col).alias("m")).first()
+    union = ids[0]
+    for more in ids[1:]:
+        union = union.unionByName(more)
+    row = union.agg(F.max(version_col).alias("m")).first()
     return 0 if row is None or row["m"] is None else int(row["m"]) + 1
 
 
@@ -106,11 +133,12 @@ def upsert(
 ) -> int:
     """Write fresh rows as a new batch that replaces older rows of the same keys.
 
-    Returns the batch id used. Writing the same rows again under that batch id
-    changes nothing.
+    The new batch id follows the largest one of the base snapshot and of the
+    table. Returns the batch id used; writing the same rows again under that
+    batch id changes nothing.
     """
     if batch_id is None:
-        batch_id = next_batch_id(base)
+        batch_id = next_batch_id(base, spark=spark, table_dir=table_dir)
     write_batch(fresh.select(*[f.name for f in schema.fields]), table_dir, batch_id)
     return int(batch_id)
 
