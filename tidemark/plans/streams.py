@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.sensor_codec import decode_sensor
+from tidemark.functions.text import payload_text
 from tidemark.session import fresh_dir, table_path, use_utc
 from tidemark.sources.logs import read_log_stream, under_split_target
 from tidemark.sources.text import read_landed_line_stream
@@ -125,14 +127,11 @@ def sensor_decode_fail_fast(spark: SparkSession, data_dir: str, work_dir: str |
     root = _work(spark, work_dir, "sensor-fail-fast")
     path = table_path(data_dir, "sensor_messages")
     log = read_log_stream(spark, path, spread_to=under_split_target(spark, path))
-    from tidemark.functions.sensor_codec import decode_sensor
-    from tidemark.functions.text import payload_text
-
     readings = decode_sensor(
         log.select("partition", "offset", payload_text("value").alias("payload")), on_error="fail"
     )
     writer = readings.writeStream.outputMode("append").format("parquet").option("path", f"{root}/readings")
-    query = Q._start(writer, f"{root}/checkpoints/decode", "sensor_decode_fail_fast", Q.DRAIN_TRIGGER)
+    query = Q.start_query(writer, f"{root}/checkpoints/decode", "sensor_decode_fail_fast", Q.DRAIN_TRIGGER)
     error = None
     try:
         query.awaitTermination()

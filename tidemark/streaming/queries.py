@@ -53,7 +53,8 @@ def use_rocksdb_state(spark: SparkSession, changelog: bool = True) -> None:
 DRAIN_TRIGGER = {"availableNow": True}
 
 
-def _start(writer, checkpoint_dir: str, query_name: str, trigger: dict | None) -> StreamingQuery:
+def start_query(writer, checkpoint_dir: str, query_name: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start a stream writer as a named query with a checkpoint and a trigger (both required)."""
     if not checkpoint_dir:
         raise ValueError("a checkpoint location is required")
     if not query_name:
@@ -102,7 +103,7 @@ def start_sensor_rollup(
     frame = sensor_rollup_frame(log_stream, on_error)
     sort_by = ["sensor_uuid"] if sort_batches else None
     writer = frame.writeStream.outputMode("append").foreachBatch(_keyed_batch_writer(table_dir, sort_by))
-    return _start(writer, checkpoint_dir, query_name, trigger)
+    return start_query(writer, checkpoint_dir, query_name, trigger)
 
 
 def start_sensor_quarantine(
@@ -122,7 +123,7 @@ def start_sensor_quarantine(
         *raw[:-1], F.col("broker_timestamp").alias("timestamp"), "reason"
     )
     writer = rejects.writeStream.outputMode("append").format("parquet").option("path", quarantine_dir)
-    return _start(writer, checkpoint_dir, query_name, trigger)
+    return start_query(writer, checkpoint_dir, query_name, trigger)
 
 
 def market_rollup_frame(log_stream: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -149,7 +150,7 @@ def start_market_rollup(
     frame = market_rollup_frame(log_stream)
     sort_by = ["symbol"] if sort_batches else None
     writer = frame.writeStream.outputMode("append").foreachBatch(_keyed_batch_writer(table_dir, sort_by))
-    return _start(writer, checkpoint_dir, query_name, trigger)
+    return start_query(writer, checkpoint_dir, query_name, trigger)
 
 
 def live_averages_frame(line_stream: DataFrame, value_col: str = "value", delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -188,7 +189,7 @@ def start_live_averages(
         writer = writer.foreachBatch(_keyed_batch_writer(versions_dir))
     else:
         writer = writer.format("memory")
-    return _start(writer, checkpoint_dir, query_name, trigger)
+    return start_query(writer, checkpoint_dir, query_name, trigger)
 
 
 LIVE_KEY = ["sensor_id", "start_time", "end_time"]
@@ -212,7 +213,7 @@ def start_topic_landing(
 ) -> StreamingQuery:
     """Land a topic stream as a Parquet table, exactly once per row across restarts."""
     writer = log_stream.writeStream.outputMode("append").format("parquet").option("path", target_dir)
-    return _start(writer, checkpoint_dir, query_name, trigger)
+    return start_query(writer, checkpoint_dir, query_name, trigger)
 
 
 def wait_for_batches(query: StreamingQuery, batches: int = 1, timeout_s: float = 900.0) -> None:
