@@ -168,3 +168,17 @@ def test_topic_landing_resumes_without_repeats(spark):
     landed = spark.read.parquet(f"{root}/landed")
     assert landed.count() == 7
     assert landed.select("offset").distinct().count() == 7
+
+
+def test_memory_sink_view_is_queryable_by_name(spark):
+    root = tempfile.mkdtemp(prefix="live-memory-")
+    os.makedirs(f"{root}/in")
+    with open(f"{root}/in/a.txt", "w") as f:
+        f.write("probe-1,2024-03-04 10:15:00,20.0,70.0\nprobe-1,2024-03-04 10:16:00,22.0,72.0\n")
+    query = Q.start_live_averages(
+        spark, read_text_stream(spark, f"{root}/in"), f"{root}/checkpoint",
+        query_name="live_memory_view", trigger=Q.DRAIN_TRIGGER,
+    )
+    Q.drain(query)
+    rows = spark.table("live_memory_view").collect()
+    assert [(r["sensor_id"], r["temp_avg"], r["readings"]) for r in rows] == [("probe-1", 21.0, 2)]

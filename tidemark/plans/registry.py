@@ -27,9 +27,12 @@ def registry_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return delimited.inferred_schema_frame(lines, delimited.header_names(lines))
 
 
-def registry_csv_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten registry rows in no set order; the inferred schema is logged."""
-    return delimited.preview(registry_csv_scan(spark, data_dir), 10)
+def registry_csv_preview(spark: SparkSession, data_dir: str, show_schema: bool = True) -> DataFrame:
+    """Ten registry rows in no set order, after printing the inferred schema."""
+    scan = registry_csv_scan(spark, data_dir)
+    if show_schema:
+        scan.printSchema()
+    return delimited.preview(scan, 10)
 
 
 def registry_csv_head_sorted(spark: SparkSession, data_dir: str, sort_key: tuple[str, ...] = ("sensor_uuid",)) -> DataFrame:

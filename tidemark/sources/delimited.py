@@ -126,7 +126,7 @@ def scan_delimited_lines(
     if keep_position:
         cols += [F.col("file_name"), F.col("line_no")]
     out = fields.select(*cols)
-    log.info("inferred schema:\n%s", out.schema.treeString() if hasattr(out.schema, "treeString") else out.schema)
+    log.info("inferred schema: %s", out.schema.simpleString())
     return out
 
 
