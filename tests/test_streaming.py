@@ -108,8 +108,17 @@ def test_stream_equals_batch_on_closed_windows(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     streamed = streams.sensor_rollup_stream(spark, data_dir)
     batch = conform_sensor_result(sensor.sensor_window_closed(spark, data_dir))
+    key = ["sensor_uuid", "start_time", "end_time"]
     assert streamed.count() == batch.count() > 0
-    assert streamed.exceptAll(batch).count() == 0
+    assert streamed.select(key).exceptAll(batch.select(key)).count() == 0
+    # Averages may differ in their last binary digits: summation order follows partitioning.
+    both = streamed.alias("s").join(batch.alias("b"), key)
+    off = both.filter(
+        (F.abs(F.col("s.temp_avg") - F.col("b.temp_avg")) > 1e-9)
+        | (F.abs(F.col("s.humidity_avg") - F.col("b.humidity_avg")) > 1e-9)
+        | (F.col("s.max_radiation_level") != F.col("b.max_radiation_level"))
+    )
+    assert off.count() == 0
 
 
 def test_text_file_stream_feeds_the_live_view(spark):

@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.schemas import MESSAGE_LOG
 
@@ -24,15 +25,30 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     A small log written as one row group is read by one task, and the JSON
     decode that follows is CPU-bound. Below ``min_partitions`` splits
-    (default: the default parallelism) the rows are dealt round-robin across
-    that many partitions; a large, well-split log is returned unchanged.
+    (default: the default parallelism) the rows are dealt across that many
+    partitions; a large, well-split log is returned unchanged.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        return deal(df, target)
     return df
 
 
+def deal(df: DataFrame, partitions: int) -> DataFrame:
+    """Deal the rows of a file scan evenly over ``partitions``, copies included.
+
+    A seeded random key balances the partitions whatever the keys or copies
+    hold, and needs none of the local sort a round-robin repartition makes to
+    stay deterministic: the seed is combined with the split index and the
+    rows of a file split always come in the same order, so a retried task
+    sends every row where the first attempt did.
+    """
+    return df.repartition(partitions, F.rand(_DEAL_SEED))
+
+
+_DEAL_SEED = 17
+
+
 def read_log(spark: SparkSession, path: str, spread_small: bool = True) -> DataFrame:
     """Read a message log stored as Parquet, with its declared schema."""
     df = spark.read.schema(MESSAGE_LOG).parquet(path)
@@ -69,7 +85,7 @@ def read_log_stream(
     ``path`` is a folder of log files (each new file is new input) or one
     file. Progress is kept by the query's checkpoint, so a restart resumes
     after the last committed file. ``spread_to`` deals each micro-batch
-    round-robin over that many partitions before the decode, for logs stored
+    over that many partitions before the decode, for logs stored
     in fewer splits than there are cores (see ``under_split_target``).
     """
     folder, glob = _dir_and_glob(path)
@@ -79,7 +95,7 @@ def read_log_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(folder)
-    return stream.repartition(spread_to) if spread_to else stream
+    return deal(stream, spread_to) if spread_to else stream
 
 
 def kafka_options(
