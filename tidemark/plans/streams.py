@@ -9,7 +9,6 @@ new folder under the shared checkpoint folder).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.sensor_codec import decode_sensor
