@@ -113,9 +113,6 @@ MARKET_RESULT = T.StructType(
     ]
 )
 
-SENSOR_MEASURES = ["temp_avg", "humidity_avg", "max_radiation_level"]
-MARKET_MEASURES = [f.name for f in MARKET_RESULT.fields[4:]]
-
 # Default topic names.
 SENSOR_TOPIC = "iot-sensor"
 ORDER_TOPIC = "market-orders"

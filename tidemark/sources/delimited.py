@@ -28,7 +28,6 @@ from tidemark.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN
 
 log = logging.getLogger(__name__)
 
-TYPE_NAMES = ("int", "bigint", "double", "date", "boolean", "string")
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
