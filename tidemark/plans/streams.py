@@ -24,22 +24,24 @@ def _work(spark: SparkSession, work_dir: str | None, name: str) -> str:
 
 
 def sensor_rollup_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stream the sensor topic into the keyed sensor table; bad messages go to a quarantine table.
+    """Stream the sensor topic into the keyed sensor table, setting bad messages aside.
 
-    Returns the keyed table read as last write wins: the windows the
-    watermark closed, typed for the table.
+    Two chained queries: the first decodes every message once into a decoded
+    table (typed readings, and a quarantine of rejects with their reason);
+    the second rolls the accepted readings up behind the watermark into the
+    keyed table. Returns the keyed table read as last write wins: the windows
+    the watermark closed, typed for the table.
     """
     use_utc(spark)
     root = _work(spark, work_dir, "sensor-rollup")
     path = table_path(data_dir, "sensor_messages")
     log = read_log_stream(spark, path, spread_to=under_split_target(spark, path))
-    rollup = Q.start_sensor_rollup(
-        spark, log, f"{root}/sensor_averages", f"{root}/checkpoints/rollup", trigger=Q.DRAIN_TRIGGER
+    Q.drain(Q.start_sensor_decode(spark, log, f"{root}/decoded", f"{root}/checkpoints/decode", trigger=Q.DRAIN_TRIGGER))
+    readings = Q.read_accepted_readings(spark, f"{root}/decoded")
+    rollup = Q.start_readings_rollup(
+        spark, readings, f"{root}/sensor_averages", f"{root}/checkpoints/rollup", trigger=Q.DRAIN_TRIGGER
     )
-    quarantine = Q.start_sensor_quarantine(
-        spark, log, f"{root}/quarantine", f"{root}/checkpoints/quarantine", trigger=Q.DRAIN_TRIGGER
-    )
-    Q.drain(rollup, quarantine)
+    Q.drain(rollup)
     return Q.sensor_table_latest(spark, f"{root}/sensor_averages")
 
 

@@ -126,6 +126,99 @@ def start_sensor_quarantine(
     return start_query(writer, checkpoint_dir, query_name, trigger)
 
 
+DECODED_OUTCOME = "outcome"
+ACCEPTED = "accepted"
+
+
+def decoded_sensor_schema():
+    """Schema of the decoded sensor table: typed reading, raw reject fields, reason, outcome."""
+    from pyspark.sql import types as T
+
+    from tidemark.schemas import MESSAGE_LOG, SENSOR_READING
+
+    raw = {f.name: f for f in MESSAGE_LOG.fields}
+    return T.StructType(
+        [raw["partition"], raw["offset"]]
+        + list(SENSOR_READING.fields)
+        + [
+            T.StructField("event_time", T.TimestampType()),
+            raw["value"],
+            raw["topic"],
+            T.StructField("broker_timestamp", T.TimestampType()),
+            T.StructField("reason", T.StringType()),
+            T.StructField(DECODED_OUTCOME, T.StringType()),
+        ]
+    )
+
+
+def start_sensor_decode(
+    spark: SparkSession,
+    log_stream: DataFrame,
+    decoded_dir: str,
+    checkpoint_dir: str,
+    query_name: str = "sensor_decode",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Decode the sensor topic once into a decoded table, partitioned by outcome.
+
+    Accepted messages keep their typed reading (``outcome=accepted``); rejected
+    ones keep their raw value, topic, position and broker time with the reason
+    (``outcome=<reason>``, the quarantine). The file sink's log makes the table
+    exactly once across restarts, and later streams read it incrementally, so
+    the rollup never parses JSON again.
+    """
+    use_utc(spark)
+    raw = ["value", "topic", "partition", "offset", "broker_timestamp"]
+    log = log_stream.withColumnRenamed("timestamp", "broker_timestamp")
+    flagged = decode_sensor(log.select(*raw, payload_text("value").alias("payload")), keep=raw, on_error="flag")
+    rejected = F.col("reason").isNotNull()
+    out = flagged.select(
+        "partition",
+        "offset",
+        *[c for c in ("sensor_uuid", "photosensor", "radiation_level", "humidity", "ambient_temperature", "timestamp", "event_time")],
+        F.when(rejected, F.col("value")).alias("value"),
+        F.when(rejected, F.col("topic")).alias("topic"),
+        F.when(rejected, F.col("broker_timestamp")).alias("broker_timestamp"),
+        "reason",
+        F.coalesce(F.col("reason"), F.lit(ACCEPTED)).alias(DECODED_OUTCOME),
+    )
+    writer = (
+        out.writeStream.outputMode("append").format("parquet").option("path", decoded_dir).partitionBy(DECODED_OUTCOME)
+    )
+    return start_query(writer, checkpoint_dir, query_name, trigger)
+
+
+def read_accepted_readings(spark: SparkSession, decoded_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The accepted readings of a decoded sensor table, as a stream."""
+    reader = spark.readStream.schema(decoded_sensor_schema())
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    decoded = reader.parquet(decoded_dir)
+    return decoded.filter(F.col(DECODED_OUTCOME) == F.lit(ACCEPTED)).select(
+        "partition", "offset", "sensor_uuid", "photosensor", "radiation_level", "humidity",
+        "ambient_temperature", "timestamp", "event_time",
+    )
+
+
+def start_readings_rollup(
+    spark: SparkSession,
+    readings_stream: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    query_name: str = "sensor_rollup",
+    trigger: dict | None = None,
+    sort_batches: bool = False,
+) -> StreamingQuery:
+    """Roll a stream of typed readings up into the keyed sensor table, closed windows only."""
+    use_utc(spark)
+    stats = window_rollup(readings_stream.withWatermark("event_time", WATERMARK_DELAY), ["sensor_uuid"], sensor_measures())
+    sort_by = ["sensor_uuid"] if sort_batches else None
+    writer = conform_sensor_result(stats).writeStream.outputMode("append").foreachBatch(
+        _keyed_batch_writer(table_dir, sort_by)
+    )
+    return start_query(writer, checkpoint_dir, query_name, trigger)
+
+
 def market_rollup_frame(log_stream: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """The market rollup of an order-log stream; rows without symbol, type or time are left out."""
     orders = decode_orders(log_stream.select(payload_text("value").alias("payload")), keep=[])
