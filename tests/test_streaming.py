@@ -191,3 +191,21 @@ def test_memory_sink_view_is_queryable_by_name(spark):
     Q.drain(query)
     rows = spark.table("live_memory_view").collect()
     assert [(r["sensor_id"], r["temp_avg"], r["readings"]) for r in rows] == [("probe-1", 21.0, 2)]
+
+
+def test_decoded_table_splits_outcomes_like_the_batch_quarantine(spark, data_root):
+    from tidemark.plans import sensor
+    from tidemark.session import table_path
+    from tidemark.sources.logs import read_log_stream
+
+    data_dir = os.path.join(data_root, "odd")
+    root = tempfile.mkdtemp(prefix="decoded-")
+    log = read_log_stream(spark, table_path(data_dir, "sensor_messages"))
+    Q.drain(Q.start_sensor_decode(spark, log, f"{root}/decoded", f"{root}/cp", trigger=Q.DRAIN_TRIGGER))
+    decoded = spark.read.parquet(f"{root}/decoded")
+    streamed = {r["outcome"]: r["count"] for r in decoded.groupBy("outcome").count().collect()}
+    batch = {r["outcome"]: r["messages"] for r in sensor.sensor_decode_quarantine(spark, data_dir).collect()}
+    assert streamed == batch
+    rejects = decoded.filter(F.col("outcome") != "accepted")
+    assert rejects.filter(F.col("topic").isNull() | F.col("broker_timestamp").isNull()).count() == 0
+    assert decoded.filter((F.col("outcome") == "accepted") & F.col("sensor_uuid").isNull()).count() == 0
