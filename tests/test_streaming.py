@@ -209,3 +209,32 @@ def test_decoded_table_splits_outcomes_like_the_batch_quarantine(spark, data_roo
     rejects = decoded.filter(F.col("outcome") != "accepted")
     assert rejects.filter(F.col("topic").isNull() | F.col("broker_timestamp").isNull()).count() == 0
     assert decoded.filter((F.col("outcome") == "accepted") & F.col("sensor_uuid").isNull()).count() == 0
+
+
+def test_fail_fast_stops_at_a_bad_message(spark, data_root):
+    from tidemark.plans import streams
+
+    row = streams.sensor_decode_fail_fast(spark, os.path.join(data_root, "sf0.001")).first()
+    assert row["stopped"] is True
+    assert "sensor message rejected" in row["error"]
+    assert row["readings_written"] == 0
+
+
+def test_schedule_runs_named_queries_and_stops_them(spark, data_root):
+    from tidemark.plans import streams
+
+    rows = streams.triggered_query_schedule(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert {r["query_name"] for r in rows} == {"sensor_rollup_every_3_minutes", "market_rollup_every_3_minutes"}
+    assert all(r["trigger"] == "3 minutes" and r["batches_run"] >= 1 and r["rows_read"] > 0 for r in rows)
+    assert not any(q.name in {r["query_name"] for r in rows} for q in spark.streams.active)
+
+
+def test_live_view_versions_cover_the_latest(spark, data_root):
+    from tidemark.plans import streams
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    versions = streams.live_view_versions(spark, data_dir)
+    latest = streams.live_view_latest(spark, data_dir)
+    assert versions.count() >= latest.count() > 0
+    assert latest.join(versions.select("sensor_id", "start_time", "end_time", "temp_avg"),
+                       ["sensor_id", "start_time", "end_time", "temp_avg"], "left_anti").count() == 0
