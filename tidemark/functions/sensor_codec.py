@@ -161,6 +161,36 @@ def decode_sensor_messages(log: DataFrame, on_error: str = "drop") -> DataFrame:
     )
 
 
+OUTCOME = "outcome"
+ACCEPTED = "accepted"
+
+
+def decode_outcomes(log: DataFrame) -> DataFrame:
+    """Every message of a sensor log with its outcome, for one table split by outcome.
+
+    Accepted messages carry their typed reading (``outcome = 'accepted'``);
+    rejected ones carry their raw value, topic and broker time with the
+    reason (``outcome`` = the reason). Partitioning a written table by
+    ``outcome`` gives the readings table and the quarantine from one decode
+    and one write. Columns: partition, offset, the reading fields, event_time,
+    value, topic, broker_timestamp, reason, outcome.
+    """
+    raw = ["value", "topic", "partition", "offset", "broker_timestamp"]
+    renamed = log.withColumnRenamed("timestamp", "broker_timestamp")
+    flagged = decode_sensor(renamed.select(*raw, payload_text("value").alias("payload")), keep=raw, on_error="flag")
+    rejected = F.col("reason").isNotNull()
+    return flagged.select(
+        "partition",
+        "offset",
+        *READING_COLUMNS,
+        F.when(rejected, F.col("value")).alias("value"),
+        F.when(rejected, F.col("topic")).alias("topic"),
+        F.when(rejected, F.col("broker_timestamp")).alias("broker_timestamp"),
+        "reason",
+        F.coalesce(F.col("reason"), F.lit(ACCEPTED)).alias(OUTCOME),
+    )
+
+
 def sensor_rejects(log: DataFrame) -> DataFrame:
     """Every message the strict decode rejects: partition, offset, reason."""
     flagged = decode_sensor_messages(log, on_error="flag")

@@ -7,12 +7,14 @@ returns a DataFrame; nothing is collected. The sensor log is
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.sensor_codec import (
+    ACCEPTED,
+    OUTCOME,
     READING_COLUMNS,
+    decode_outcomes,
     SENSOR_FIELDS,
     decode_sensor,
     decode_sensor_messages,
@@ -109,30 +111,29 @@ def message_payload_text(spark: SparkSession, data_dir: str, table: str = SENSOR
 def sensor_decode_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Split the sensor log into a typed readings table and a quarantine of rejects.
 
-    The readings table holds the accepted rows; the quarantine holds rejected
-    rows raw (value bytes, topic, partition, offset, broker timestamp) with
-    their reason. The log is decoded once and kept for the two writes. Returns
-    how many messages went to each outcome: ``accepted`` or a reason.
+    One decode and one write: a decoded table partitioned by ``outcome``. Its
+    ``outcome=accepted`` part is the readings table; the other parts are the
+    quarantine, holding rejected messages raw (value bytes, topic, partition,
+    offset, broker timestamp) with their reason. The streaming decode writes
+    the same layout. Returns how many messages went to each outcome.
     """
     root = work_dir or fresh_dir(spark, "sensor-quarantine")
-    raw = ["value", "topic", "partition", "offset", "broker_timestamp"]
-    log = sensor_log(spark, data_dir).withColumnRenamed("timestamp", "broker_timestamp")
-    flagged = decode_sensor(
-        log.select(*raw, payload_text("value").alias("payload")), keep=raw, on_error="flag"
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        accepted = flagged.filter(F.col("reason").isNull())
-        accepted.select("partition", "offset", *READING_COLUMNS).write.mode("errorifexists").parquet(f"{root}/readings")
-        rejected = flagged.filter(F.col("reason").isNotNull()).select(
-            *raw[:-1], F.col("broker_timestamp").alias("timestamp"), "reason"
-        )
-        rejected.write.mode("errorifexists").parquet(f"{root}/quarantine")
-    finally:
-        flagged.unpersist()
-    readings = spark.read.parquet(f"{root}/readings").groupBy().count().select(
-        F.lit("accepted").alias("outcome"), F.col("count").alias("messages")
+    decode_outcomes(sensor_log(spark, data_dir)).write.mode("errorifexists").partitionBy(OUTCOME).parquet(
+        f"{root}/decoded"
     )
-    rejects = spark.read.parquet(f"{root}/quarantine").groupBy("reason").count().select(
-        F.col("reason").alias("outcome"), F.col("count").alias("messages")
+    return (
+        spark.read.parquet(f"{root}/decoded")
+        .groupBy(OUTCOME)
+        .agg(F.count(F.lit(1)).alias("messages"))
     )
-    return readings.filter(F.col("messages") > 0).unionByName(rejects)
+
+
+def quarantine_tables(spark: SparkSession, decoded_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The readings table and the quarantine of a decoded sensor table."""
+    decoded = spark.read.parquet(decoded_dir)
+    accepted = F.col(OUTCOME) == F.lit(ACCEPTED)
+    readings = decoded.filter(accepted).select("partition", "offset", *READING_COLUMNS)
+    quarantine = decoded.filter(~accepted).select(
+        "value", "topic", "partition", "offset", F.col("broker_timestamp").alias("timestamp"), "reason"
+    )
+    return readings, quarantine

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.order_codec import decode_orders, usable_orders
-from tidemark.functions.sensor_codec import decode_sensor
+from tidemark.functions.sensor_codec import ACCEPTED, OUTCOME, decode_outcomes, decode_sensor
 from tidemark.functions.text import payload_text
 from tidemark.operators.keyed import conform_sensor_result, latest_versions
 from tidemark.operators.reading_lines import parse_lines
@@ -126,8 +126,7 @@ def start_sensor_quarantine(
     return start_query(writer, checkpoint_dir, query_name, trigger)
 
 
-DECODED_OUTCOME = "outcome"
-ACCEPTED = "accepted"
+DECODED_OUTCOME = OUTCOME
 
 
 def decoded_sensor_schema():
@@ -168,20 +167,7 @@ def start_sensor_decode(
     the rollup never parses JSON again.
     """
     use_utc(spark)
-    raw = ["value", "topic", "partition", "offset", "broker_timestamp"]
-    log = log_stream.withColumnRenamed("timestamp", "broker_timestamp")
-    flagged = decode_sensor(log.select(*raw, payload_text("value").alias("payload")), keep=raw, on_error="flag")
-    rejected = F.col("reason").isNotNull()
-    out = flagged.select(
-        "partition",
-        "offset",
-        *[c for c in ("sensor_uuid", "photosensor", "radiation_level", "humidity", "ambient_temperature", "timestamp", "event_time")],
-        F.when(rejected, F.col("value")).alias("value"),
-        F.when(rejected, F.col("topic")).alias("topic"),
-        F.when(rejected, F.col("broker_timestamp")).alias("broker_timestamp"),
-        "reason",
-        F.coalesce(F.col("reason"), F.lit(ACCEPTED)).alias(DECODED_OUTCOME),
-    )
+    out = decode_outcomes(log_stream)
     writer = (
         out.writeStream.outputMode("append").format("parquet").option("path", decoded_dir).partitionBy(DECODED_OUTCOME)
     )
