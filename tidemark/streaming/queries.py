@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.order_codec import decode_orders, usable_orders
-from tidemark.functions.sensor_codec import ACCEPTED, OUTCOME, decode_outcomes, decode_sensor
+from tidemark.functions.sensor_codec import ACCEPTED, OUTCOME, READING_COLUMNS, decode_outcomes, decode_sensor
 from tidemark.functions.text import payload_text
 from tidemark.operators.keyed import conform_sensor_result, latest_versions
 from tidemark.operators.reading_lines import parse_lines
@@ -29,11 +30,12 @@ from tidemark.operators.windows import (
     sensor_measures,
     window_rollup,
 )
-from tidemark.schemas import MARKET_KEY, MARKET_RESULT, SENSOR_KEY, SENSOR_RESULT
+from tidemark.schemas import MARKET_KEY, MARKET_RESULT, MESSAGE_LOG, SENSOR_KEY, SENSOR_READING, SENSOR_RESULT
 from tidemark.sinks import keyed_table
 from tidemark.session import use_utc
 
 PRODUCTION_TRIGGER = {"processingTime": "3 minutes"}
+DRAIN_TRIGGER = {"availableNow": True}
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -50,7 +52,6 @@ def use_rocksdb_state(spark: SparkSession, changelog: bool = True) -> None:
     spark.conf.set(
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true" if changelog else "false"
     )
-DRAIN_TRIGGER = {"availableNow": True}
 
 
 def start_query(writer, checkpoint_dir: str, query_name: str, trigger: dict | None = None) -> StreamingQuery:
@@ -126,15 +127,8 @@ def start_sensor_quarantine(
     return start_query(writer, checkpoint_dir, query_name, trigger)
 
 
-DECODED_OUTCOME = OUTCOME
-
-
-def decoded_sensor_schema():
+def decoded_sensor_schema() -> T.StructType:
     """Schema of the decoded sensor table: typed reading, raw reject fields, reason, outcome."""
-    from pyspark.sql import types as T
-
-    from tidemark.schemas import MESSAGE_LOG, SENSOR_READING
-
     raw = {f.name: f for f in MESSAGE_LOG.fields}
     return T.StructType(
         [raw["partition"], raw["offset"]]
@@ -145,7 +139,7 @@ def decoded_sensor_schema():
             raw["topic"],
             T.StructField("broker_timestamp", T.TimestampType()),
             T.StructField("reason", T.StringType()),
-            T.StructField(DECODED_OUTCOME, T.StringType()),
+            T.StructField(OUTCOME, T.StringType()),
         ]
     )
 
@@ -169,7 +163,7 @@ def start_sensor_decode(
     use_utc(spark)
     out = decode_outcomes(log_stream)
     writer = (
-        out.writeStream.outputMode("append").format("parquet").option("path", decoded_dir).partitionBy(DECODED_OUTCOME)
+        out.writeStream.outputMode("append").format("parquet").option("path", decoded_dir).partitionBy(OUTCOME)
     )
     return start_query(writer, checkpoint_dir, query_name, trigger)
 
@@ -180,10 +174,7 @@ def read_accepted_readings(spark: SparkSession, decoded_dir: str, max_files_per_
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     decoded = reader.parquet(decoded_dir)
-    return decoded.filter(F.col(DECODED_OUTCOME) == F.lit(ACCEPTED)).select(
-        "partition", "offset", "sensor_uuid", "photosensor", "radiation_level", "humidity",
-        "ambient_temperature", "timestamp", "event_time",
-    )
+    return decoded.filter(F.col(OUTCOME) == F.lit(ACCEPTED)).select("partition", "offset", *READING_COLUMNS)
 
 
 def start_readings_rollup(
