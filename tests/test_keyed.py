@@ -92,3 +92,18 @@ def test_successive_merges_get_new_batch_ids(spark):
     assert (first, second) == (5, 6)
     latest = keyed_table.read_latest(spark, table, MARKET_RESULT, MARKET_KEY, base=base).collect()
     assert {(r["symbol"], r["avg_bid_price"]) for r in latest} == {("SYM1", 2.0), ("SYM2", 3.0)}
+
+
+def test_compaction_keeps_latest_and_later_batches_still_win(spark):
+    root = tempfile.mkdtemp(prefix="compact-")
+    table, compacted = f"{root}/t", f"{root}/c"
+    keyed_table.write_batch(_market(spark, [_row("SYM1", "limit", 1.0), _row("SYM2", "stop", 2.0)]), table, 0)
+    keyed_table.write_batch(_market(spark, [_row("SYM1", "limit", 3.0)]), table, 1)
+    keyed_table.compact(spark, table, compacted, MARKET_RESULT, MARKET_KEY)
+    versions = keyed_table.read_versions(spark, compacted, MARKET_RESULT)
+    assert versions.count() == 2
+    before = sorted(keyed_table.read_latest(spark, table, MARKET_RESULT, MARKET_KEY).collect())
+    assert sorted(keyed_table.read_latest(spark, compacted, MARKET_RESULT, MARKET_KEY).collect()) == before
+    keyed_table.write_batch(_market(spark, [_row("SYM2", "stop", 9.0)]), compacted, 2)
+    prices = {r["symbol"]: r["avg_bid_price"] for r in keyed_table.read_latest(spark, compacted, MARKET_RESULT, MARKET_KEY).collect()}
+    assert prices == {"SYM1": 3.0, "SYM2": 9.0}

@@ -159,3 +159,22 @@ def write_clustered(df: DataFrame, path: str, cluster_cols: list[str], order: li
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort_key = [F.col(c) for c in cluster_cols] + list(order)
     df.repartitionByRange(n, *sort_key).sortWithinPartitions(*sort_key).write.mode("errorifexists").parquet(path)
+
+
+def compact(
+    spark: SparkSession,
+    table_dir: str | None,
+    out_dir: str,
+    schema: T.StructType,
+    key: list[str],
+    base: DataFrame | None = None,
+) -> None:
+    """Write the table's newest version of each key to a new table folder.
+
+    Reads are last write wins over every stored batch, so their cost grows
+    with the history. The compacted table keeps one row per key, under the
+    batch id that row came from, so batches written later still win. The
+    source folder is left as it is.
+    """
+    latest = read_latest(spark, table_dir, schema, key, base=base, keep_version=True)
+    latest.write.mode("errorifexists").partitionBy(VERSION_COL).parquet(out_dir)
