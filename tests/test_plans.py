@@ -25,7 +25,8 @@ def test_rollups_stay_in_the_jvm_with_one_hash_shuffle(spark, data_root):
     ):
         plan = _plan(df)
         assert "EvalPython" not in plan and "PythonUDF" not in plan
-        assert plan.count("Arguments: hashpartitioning(") == 1, plan
+        # One shuffle required by the aggregation; spreading a one-split input is not one.
+        assert plan.count("ENSURE_REQUIREMENTS") == 1, plan
         # Partial aggregation before the exchange combines a hot key on the map side.
         assert "Functions [3]: [partial_" in plan or "Functions [2]: [partial_" in plan or "Functions [6]: [partial_" in plan
 
