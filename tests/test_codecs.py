@@ -113,6 +113,11 @@ def test_plain_double_text_never_scientific(spark):
     texts = [r[0] for r in df.select(plain_double_text(F.col("d"))).collect()]
     assert texts == ["10000000.0", "0.000015", "201.0", "-40.0", "123456789012.5", "0.30000000000000004"]
     assert all(float(t) == v for t, v in zip(texts, values))
+    extremes = [1e300, -1.5e-300, 5e-324, 1e21, 123.456e-20]
+    df = spark.createDataFrame([(v,) for v in extremes], "d double")
+    texts = [r[0] for r in df.select(plain_double_text(F.col("d"))).collect()]
+    assert all("E" not in t and float(t) == v for t, v in zip(texts, extremes))
+    assert texts[3] == "1000000000000000000000.0"
 
 
 ORDER = '{"bid_price":101.25,"order_quantity":40,"symbol":"SYM1","timestamp":1704067260,"trade_type":"limit"}'

@@ -202,12 +202,25 @@ def plain_double_text(col: Column) -> Column:
 
     Uses the shortest digits that read back to the same double ("201.0",
     "21.5", "-40.0"). Spark prints very large or small doubles in scientific
-    notation; those go through a decimal to spell them out.
+    notation ("1.0E7", "1.5E-5"); those digits are kept and the point moved,
+    so every finite double is spelled out exactly ("10000000.0", "0.000015").
     """
     short = col.cast("string")
-    spelled = F.regexp_replace(col.try_cast("decimal(38,18)").cast("string"), "0+$", "")
-    spelled = F.when(spelled.endswith("."), F.concat(spelled, F.lit("0"))).otherwise(spelled)
-    return F.when(short.contains("E"), F.coalesce(spelled, short)).otherwise(short)
+    mantissa = F.substring_index(short, "E", 1)
+    exponent = F.substring_index(short, "E", -1).cast("int")
+    negative = mantissa.startswith("-")
+    unsigned = F.regexp_replace(mantissa, "^-", "")
+    digits = F.regexp_replace(unsigned, r"\.", "")
+    point = F.length(F.substring_index(unsigned, ".", 1)) + exponent
+    n = F.length(digits)
+    spelled = (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0")))
+        .otherwise(F.concat(digits.substr(F.lit(1), point), F.lit("."), digits.substr(point + 1, n - point)))
+    )
+    spelled = F.regexp_replace(spelled, r"(\.[0-9]*?[0-9])0+$", "$1")
+    spelled = F.when(negative, F.concat(F.lit("-"), spelled)).otherwise(spelled)
+    return F.when(short.contains("E"), spelled).otherwise(short)
 
 
 def encode_sensor(readings: DataFrame, keep: list[str] | tuple[str, ...] = ("partition", "offset")) -> DataFrame:
