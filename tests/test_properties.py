@@ -52,3 +52,92 @@ def test_decimal_and_trim_rules_match_python(spark, texts):
         trimmed = _python_trim(text)
         assert row["t"] == trimmed
         assert row["d"] == bool(DECIMAL.fullmatch(trimmed))
+
+
+import json
+
+from tidemark.functions.sensor_codec import MEASURES, SENSOR_FIELDS, decode_sensor
+
+_ABSENT = object()
+
+
+def _python_reason(text):
+    """The sensor reject rules, stated plainly over Python's JSON parser."""
+    if text is None:
+        return "not_object"
+    try:
+        obj = json.loads(text, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+    except ValueError:
+        return "not_object"
+    if not isinstance(obj, dict):
+        return "not_object"
+    if any(obj.get(f) is None for f in SENSOR_FIELDS):
+        return "missing_field"
+    if any(not isinstance(obj[f], str) for f in SENSOR_FIELDS[:-1]):
+        return "wrong_type"
+    ts = obj["timestamp"]
+    if isinstance(ts, bool) or not isinstance(ts, (int, float)):
+        return "wrong_type"
+    if any(not DECIMAL.fullmatch(obj[m]) for m in MEASURES):
+        return "not_numeric"
+    if isinstance(ts, float) and not ts.is_integer():
+        return "not_whole"
+    return None
+
+
+measure = st.one_of(
+    st.decimals(min_value=-1000, max_value=1000, places=3, allow_nan=False).map(str),
+    st.sampled_from(["n/a", "", "1.2.3", " 5", "5 ", "+7", "-0.50", "1e3", "NaN"]),
+    st.floats(min_value=-100, max_value=100, allow_nan=False),
+    st.integers(-5, 500),
+    st.none(),
+    st.just(_ABSENT),
+    st.booleans(),
+)
+stamp = st.one_of(
+    st.integers(1_700_000_000, 1_800_000_000),
+    st.integers(1_700_000_000, 1_800_000_000).map(float),
+    st.integers(1_700_000_000, 1_800_000_000).map(lambda i: i + 0.5),
+    st.integers(1_700_000_000, 1_800_000_000).map(str),
+    st.none(),
+    st.just(_ABSENT),
+    st.booleans(),
+)
+uuid = st.one_of(st.text(alphabet="probe-0123456789abcdefABCDEF ", max_size=14), st.integers(), st.none(), st.just(_ABSENT))
+
+
+@st.composite
+def sensor_messages(draw):
+    values = {"sensor_uuid": draw(uuid), "timestamp": draw(stamp)}
+    for m in MEASURES:
+        values[m] = draw(measure)
+    order = draw(st.permutations(list(values)))
+    body = {k: values[k] for k in order if values[k] is not _ABSENT}
+    if draw(st.booleans()):
+        body["firmware"] = draw(st.text(max_size=8))
+    text = json.dumps(body, indent=draw(st.sampled_from([None, 2])))
+    shape = draw(st.sampled_from(["plain", "space", "truncated", "array", "null"]))
+    if shape == "space":
+        text = " " + text + "\n"
+    elif shape == "truncated":
+        text = text[: draw(st.integers(0, max(0, len(text) - 1)))]
+    elif shape == "array":
+        text = "[" + text + "]"
+    elif shape == "null":
+        text = draw(st.sampled_from(["null", "", None]))
+    return text
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(sensor_messages(), min_size=1, max_size=300))
+def test_sensor_reasons_match_the_plain_rules(spark, texts):
+    df = spark.createDataFrame(list(enumerate(texts)), "offset long, payload string")
+    got = {r["offset"]: r for r in decode_sensor(df, keep=["offset"], on_error="flag").collect()}
+    for i, text in enumerate(texts):
+        want = _python_reason(text)
+        assert got[i]["reason"] == want, (text, got[i]["reason"], want)
+        if want is None:
+            obj = json.loads(text)
+            assert got[i]["sensor_uuid"] == obj["sensor_uuid"]
+            assert got[i]["timestamp"] == int(obj["timestamp"])
+            assert got[i]["humidity"] == float(obj["humidity"])
