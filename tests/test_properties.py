@@ -141,3 +141,63 @@ def test_sensor_reasons_match_the_plain_rules(spark, texts):
             assert got[i]["sensor_uuid"] == obj["sensor_uuid"]
             assert got[i]["timestamp"] == int(obj["timestamp"])
             assert got[i]["humidity"] == float(obj["humidity"])
+
+
+from datetime import datetime, timezone
+
+from tidemark.operators.reading_lines import judge_lines
+
+
+def _python_line(value):
+    """The reading-line rules stated plainly: (reason, event time)."""
+    fields = [f.strip(" ") for f in value.split(",")]
+    if len(fields) != 4:
+        return "field_count", None
+    sid, ts, temp, hum = fields
+    if sid == "":
+        return "no_sensor", None
+    when = None
+    for pattern, fmt in ((r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", "%Y-%m-%d %H:%M:%S"),
+                         (r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z", "%Y-%m-%dT%H:%M:%SZ")):
+        if re.fullmatch(pattern, ts, flags=re.ASCII):
+            try:
+                when = datetime.strptime(ts, fmt).replace(tzinfo=timezone.utc)
+            except ValueError:
+                when = None
+    if when is None:
+        return "bad_time", None
+    if not (DECIMAL.fullmatch(temp) and DECIMAL.fullmatch(hum)):
+        return "bad_number", None
+    return None, when
+
+
+times = st.one_of(
+    st.builds(
+        lambda y, mo, d, h, mi, s, iso: f"{y:04d}-{mo:02d}-{d:02d}{'T' if iso else ' '}{h:02d}:{mi:02d}:{s:02d}{'Z' if iso else ''}",
+        st.integers(1999, 2030), st.integers(0, 13), st.integers(0, 32), st.integers(0, 25),
+        st.integers(0, 60), st.integers(0, 61), st.booleans(),
+    ),
+    st.sampled_from(["", "2024-03-04", "2024-03-04 10:15", "2024-03-04T10:15:00", "garbage"]),
+)
+numbers = st.one_of(st.decimals(-50, 120, places=2, allow_nan=False).map(str), st.sampled_from(["", "NaN", "--", "1e2", "+3"]))
+
+
+@st.composite
+def reading_lines(draw):
+    fields = [draw(st.sampled_from(["probe-1a2b3c4d", "PROBE-1", "", " p "])), draw(times), draw(numbers), draw(numbers)]
+    extra = draw(st.integers(-2, 1))
+    fields = fields[: 4 + extra] if extra < 0 else fields + ["x"] * extra
+    sep = draw(st.sampled_from([",", ", ", " ,"]))
+    return sep.join(fields)
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(reading_lines(), min_size=1, max_size=300))
+def test_reading_line_rules_match_python(spark, values):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "line_no long, value string")
+    got = {r["line_no"]: r for r in judge_lines(df, keep=["line_no"]).collect()}
+    for i, value in enumerate(values):
+        reason, when = _python_line(value)
+        assert got[i]["reason"] == reason, (value, got[i]["reason"], reason)
+        if reason is None:
+            assert got[i]["event_time"].replace(tzinfo=timezone.utc) == when
