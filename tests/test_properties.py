@@ -201,3 +201,61 @@ def test_reading_line_rules_match_python(spark, values):
         assert got[i]["reason"] == reason, (value, got[i]["reason"], reason)
         if reason is None:
             assert got[i]["event_time"].replace(tzinfo=timezone.utc) == when
+
+
+from datetime import date
+
+from tidemark.sources.delimited import inferred_schema_frame
+
+
+def _python_type(values):
+    """The registry type rule stated plainly over a column's non-empty values."""
+    vals = [v for v in values if v != ""]
+    if not vals:
+        return "string"
+
+    def is_int(v, bits):
+        return re.fullmatch(r"[+-]?[0-9]+", v) is not None and -(2 ** (bits - 1)) <= int(v) < 2 ** (bits - 1)
+
+    def is_date(v):
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", v):
+            return False
+        try:
+            date.fromisoformat(v)
+            return True
+        except ValueError:
+            return False
+
+    for name, test in (
+        ("int", lambda v: is_int(v, 32)),
+        ("bigint", lambda v: is_int(v, 64)),
+        ("double", lambda v: DECIMAL.fullmatch(v) is not None),
+        ("date", is_date),
+        ("boolean", lambda v: v in ("true", "false")),
+    ):
+        if all(test(v) for v in vals):
+            return name
+    return "string"
+
+
+cell = st.one_of(
+    st.integers(-(2**33), 2**33).map(str),
+    st.integers(-(2**65), 2**65).map(str),
+    st.decimals(-1e6, 1e6, places=3, allow_nan=False).map(str),
+    st.dates(date(1990, 1, 1), date(2030, 12, 31)).map(str),
+    st.sampled_from(["true", "false", "True", "", "2024-02-30", "x", "1e5", "-0"]),
+)
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.lists(st.one_of(cell, st.just("")), min_size=1, max_size=20), min_size=1, max_size=6))
+def test_registry_types_match_the_rule(spark, columns):
+    height = max(len(c) for c in columns)
+    cols = [c + [""] * (height - len(c)) for c in columns]
+    names = [f"c{i}" for i in range(len(cols))]
+    lines = [("r.csv", 0, ";".join(names))] + [
+        ("r.csv", j + 1, ";".join(col[j] for col in cols)) for j in range(height)
+    ]
+    df = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    got = {r["column_name"]: r["spark_type"] for r in inferred_schema_frame(df, names).collect()}
+    assert got == {n: _python_type(c) for n, c in zip(names, cols)}
