@@ -259,3 +259,44 @@ def test_registry_types_match_the_rule(spark, columns):
     df = spark.createDataFrame(lines, "file_name string, line_no long, line string")
     got = {r["column_name"]: r["spark_type"] for r in inferred_schema_frame(df, names).collect()}
     assert got == {n: _python_type(c) for n, c in zip(names, cols)}
+
+
+from collections import defaultdict
+
+from tidemark.operators.windows import window_rollup
+
+
+def _python_windows(events, size, slide):
+    """Mean per key and window [start, start + size), starts multiples of slide since the epoch."""
+    acc = defaultdict(list)
+    for key, t, v in events:
+        start = (t // slide) * slide
+        while start > t - size:
+            acc[(key, start)].append(v)
+            start -= slide
+    return {k: sum(vs) / len(vs) for k, vs in acc.items()}
+
+
+event_time = st.one_of(
+    st.integers(-3_000, 3_000).map(lambda k: k * 300),
+    st.integers(-1_000_000, 1_000_000),
+    st.integers(1_709_500_000, 1_709_800_000),
+)
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "A"]), event_time, st.integers(-40, 85)), min_size=1, max_size=200))
+def test_windows_match_brute_force(spark, events):
+    df = spark.createDataFrame(events, "k string, t long, v long").select(
+        "k", F.timestamp_seconds("t").alias("event_time"), F.col("v").cast("double").alias("v")
+    )
+    for size, slide, spark_slide in ((900, 300, "5 minutes"), (900, 900, None)):
+        got = {
+            (r["k"], r["s"]): r["m"]
+            for r in window_rollup(df, ["k"], [F.avg("v").alias("m")], size="15 minutes", slide=spark_slide)
+            .select("k", F.unix_seconds("start_time").alias("s"), "m")
+            .collect()
+        }
+        want = _python_windows(events, size, slide)
+        assert got.keys() == want.keys()
+        assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
