@@ -40,12 +40,15 @@ def ordered_positions(
     """Add ``position_col``, the place of each row within its group in ``order``."""
     spark = df.sparkSession
     shared_root(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = [F.col(c) for c in group_cols]
+    # Without a count, adaptive execution sizes the ranges; it only merges
+    # neighbouring ones, so each partition still holds a contiguous slice.
+    if num_partitions:
+        split = df.repartitionByRange(num_partitions, *groups, *order)
+    else:
+        split = df.repartitionByRange(*groups, *order)
     # Materialized once: the rows and their counts must see the same partitions.
-    ranged = (
-        df.repartitionByRange(n, *groups, *order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
-    )
+    ranged = split.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     piece = Window.partitionBy("_pid", *group_cols).orderBy(*order)
     local = ranged.withColumn("_local", F.row_number().over(piece))
 

@@ -156,9 +156,9 @@ def write_clustered(df: DataFrame, path: str, cluster_cols: list[str], order: li
     Range partitioning on the full sort key keeps each key's rows contiguous
     across files while splitting a very large key over several files.
     """
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort_key = [F.col(c) for c in cluster_cols] + list(order)
-    df.repartitionByRange(n, *sort_key).sortWithinPartitions(*sort_key).write.mode("errorifexists").parquet(path)
+    split = df.repartitionByRange(num_partitions, *sort_key) if num_partitions else df.repartitionByRange(*sort_key)
+    split.sortWithinPartitions(*sort_key).write.mode("errorifexists").parquet(path)
 
 
 def compact(

@@ -54,18 +54,47 @@ def use_rocksdb_state(spark: SparkSession, changelog: bool = True) -> None:
     )
 
 
-def start_query(writer, checkpoint_dir: str, query_name: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start a stream writer as a named query with a checkpoint and a trigger (both required)."""
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def default_state_partitions(spark: SparkSession) -> int:
+    """Partitions for a stream's state and shuffles: twice the cores of the session."""
+    return 2 * spark.sparkContext.defaultParallelism
+
+
+def start_query(
+    writer,
+    checkpoint_dir: str,
+    query_name: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start a stream writer as a named query with a checkpoint and a trigger (both required).
+
+    A stateful query keeps its number of shuffle partitions, and so of state
+    stores, from its first start for as long as its checkpoint lives. The
+    query is started with ``state_partitions`` of them (default: twice the
+    session's cores) instead of whatever the session happens to hold; a
+    restart from an existing checkpoint keeps the recorded number.
+    """
     if not checkpoint_dir:
         raise ValueError("a checkpoint location is required")
     if not query_name:
         raise ValueError("a query name is required")
-    return (
-        writer.option("checkpointLocation", checkpoint_dir)
-        .queryName(query_name)
-        .trigger(**(trigger or PRODUCTION_TRIGGER))
-        .start()
-    )
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    parts = state_partitions or default_state_partitions(spark)
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    # The stream copies the session's settings when it starts.
+    spark.conf.set(SHUFFLE_PARTITIONS, str(parts))
+    try:
+        return (
+            writer.option("checkpointLocation", checkpoint_dir)
+            .queryName(query_name)
+            .trigger(**(trigger or PRODUCTION_TRIGGER))
+            .start()
+        )
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
 
 
 def _keyed_batch_writer(table_dir: str, sort_by: list[str] | None = None):
