@@ -20,15 +20,16 @@ def latest_versions(
 ) -> DataFrame:
     """Per key, the values of its row with the largest version.
 
-    Rows equal in key and version are copies, so there is no tie. A null value
-    in the newest row stays null; older versions never fill it.
+    Rows equal in key and version are copies, so there is no tie and each
+    column can be taken by ``max_by`` on its own: with fixed-width values the
+    aggregation then hashes instead of sorting. A null value in the newest row
+    stays null; older versions never fill it.
     """
-    payload = F.struct(*[F.col(v) for v in values], F.col(version_col).alias("_version"))
-    picked = versions.groupBy(*key).agg(F.max_by(payload, F.col(version_col)).alias("_row"))
-    cols = [F.col(k) for k in key] + [F.col(f"_row.{v}").alias(v) for v in values]
+    version = F.col(version_col)
+    aggs = [F.max_by(F.col(v), version).alias(v) for v in values]
     if keep_version:
-        cols.append(F.col("_row._version").alias(version_col))
-    return picked.select(*cols)
+        aggs.append(F.max(version).alias(version_col))
+    return versions.groupBy(*key).agg(*aggs).select(*key, *values, *([version_col] if keep_version else []))
 
 
 def merge_latest(existing: DataFrame, fresh: DataFrame, key: list[str], values: list[str],
@@ -41,12 +42,12 @@ def merge_latest(existing: DataFrame, fresh: DataFrame, key: list[str], values:
     The merge is a single aggregation over the union, not a join, so it needs
     one shuffle and no key ever meets all of its partners in one task.
     """
-    old = existing.select(*key, *values, F.lit(0).alias("_side"), F.col(version_col).cast("long").alias("_v"))
-    new = fresh.select(*key, *values, F.lit(1).alias("_side"), F.lit(0).cast("long").alias("_v"))
-    both = old.unionByName(new)
-    rank = F.struct(F.col("_side"), F.col("_v"))
-    picked = both.groupBy(*key).agg(F.max_by(F.struct(*[F.col(v) for v in values]), rank).alias("_row"))
-    return picked.select(*[F.col(k) for k in key], *[F.col(f"_row.{v}").alias(v) for v in values])
+    # Fresh rows rank above every stored version.
+    fresh_rank = F.lit(2**62).cast("long")
+    old = existing.select(*key, *values, F.col(version_col).cast("long").alias("_rank"))
+    new = fresh.select(*key, *values, fresh_rank.alias("_rank"))
+    picked = old.unionByName(new).groupBy(*key).agg(*[F.max_by(F.col(v), F.col("_rank")).alias(v) for v in values])
+    return picked.select(*key, *values)
 
 
 def conform_sensor_result(stats: DataFrame) -> DataFrame:
