@@ -28,3 +28,16 @@ def test_log_read_keeps_declared_schema_and_spreads_small_inputs(spark, data_roo
     assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     assert df.count() == spark.read.parquet(path).count()
     assert under_split_target(spark, path) == spark.sparkContext.defaultParallelism
+
+
+def test_payload_text_and_landing_take_any_of_the_logs(spark, data_root):
+    from tidemark.plans import sensor, streams
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    for table in ("order_messages", "price_messages"):
+        raw = spark.read.parquet(os.path.join(data_dir, f"{table}.parquet"))
+        text = sensor.message_payload_text(spark, data_dir, table=table)
+        assert text.count() == raw.count()
+        assert text.filter("payload is null").count() == raw.filter("value is null").count()
+        landed = streams.topic_stream_land(spark, data_dir, table=table)
+        assert landed.exceptAll(raw).count() == 0 and raw.exceptAll(landed).count() == 0
