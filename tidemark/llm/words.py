@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text handled at once; working arrays take some tens of times as much. A longer
 #: document is handled alone and whole.
@@ -73,7 +74,7 @@ class Words:
 
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
     """Row ranges of at most chunk_bytes of text, one row at least."""
-    sizes = np.cumsum(pa.compute.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
     at = 0
     while at < len(texts):
         before = sizes[at - 1] if at else 0
@@ -104,3 +105,22 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     np.cumsum(_BYTE_VALUES[data] * _power(_BASE, len(data)), dtype=np.uint64, out=total[1:])
     hashes = mix((total[end] - total[start]) * _power(_INVERSE, len(data) + 1)[start])
     return Words(data, start, end, np.searchsorted(start, offsets), hashes)
+
+
+def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of each key, from batches sorted by it; one group is in memory at a time."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        keys = batch.column(key).to_numpy(zero_copy_only=False)
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        for low, high in zip(cuts, cuts[1:], strict=False):
+            if low == high:
+                continue
+            if held and keys[low] != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(low, high - low))
+            last = keys[low]
+    if held:
+        yield pa.Table.from_batches(held)
