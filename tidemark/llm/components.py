@@ -27,9 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = ways.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         up = ways.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         # Smaller neighbours: all of them, and the node itself, go to the smallest.
-        down = up.distinct()
-        least = down.groupBy("a").agg(F.min("b").alias("m"))
-        moved = down.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        least = up.groupBy("a").agg(F.min("b").alias("m"))
+        moved = up.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         stars = least.select("a", F.col("m").alias("b")).union(moved).distinct().checkpoint()
         # Both steps only ever lower labels, so an unchanged digest of the links means they are stars.
         digest = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.hash("a", "b").cast("long"))).first()

@@ -4,7 +4,7 @@ Two documents are linked if the Jaccard similarity of their sets of word shingle
 threshold. Documents with equal sets are one set first. Then several independent trees split
 the sets: a node's members branch by the value of a minwise token that the node's own path
 selects, so two sets stay together with a probability equal to their similarity. Small nodes
-are compared exhaustively. Every tree is another chance for a pair: with 16 trees a pair at
+are compared exhaustively. Every tree is another chance for a pair: with 12 trees a pair at
 the threshold of 0.8 is missed with a probability of about 1e-8 where one split parts the
 corpus, and each deeper split branches twice to hold that up.
 
@@ -30,14 +30,14 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.words import mix, sorted_groups, split_words, text_chunks
-from tidemark.session import fresh_dir, read_table, shared_root
+from tidemark.session import read_table, shared_root
 
 TOKENS = 64  # minwise tokens of a signature
-TREES = 16
+TREES = 12
 FIRST_TREES = 3  # these join most copies, so that the others need only look at what is still apart
 NODE_SIZE = 200  # members that are compared exhaustively
-#: Estimated similarity below the threshold at which two sets aren't compared: five standard deviations.
-MARGIN = 0.25
+#: Estimated similarity below the threshold at which two sets aren't compared: four standard deviations.
+MARGIN = 0.2
 
 _RNG = np.random.Generator(np.random.PCG64(11))
 _FACTORS = _RNG.integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -114,31 +114,33 @@ def _token(path: str, salt: int):
     return F.element_at("tokens", (F.pmod(F.xxhash64(path, F.lit(salt)), F.lit(TOKENS)) + 1).cast("int"))
 
 
-def _tree_nodes(sets: DataFrame) -> DataFrame:
-    """`tree`, `node`, `block`, `doc_id`, `tight` of the leaves with several members.
+def _tree_nodes(sets: DataFrame, first: int, trees: int) -> DataFrame:
+    """`node`, `block`, `doc_id`, `component`, `tight` of the leaves that hold several components.
 
-    Leaves of near copies (`tight`) have random blocks; others are one block.
+    `sets` has `doc_id`, `tokens` and the `component` known so far. Leaves of near copies
+    (`tight`) have random blocks; others are one block.
     """
     total = sets.count()
-    tokens = sets.select("doc_id", "tokens")
-    rows = tokens.select("doc_id", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token"))
-    rows = rows.select("doc_id", "tree", F.xxhash64("tree", "token").alias("node"), F.lit(total).alias("above"))
+    rows = sets.select("doc_id", "component", F.posexplode(F.slice("tokens", first + 1, trees)).alias("tree", "token"))
+    rows = rows.select("doc_id", "component", F.xxhash64("tree", "token").alias("node"), F.lit(total).alias("above"))
     leaves = None
     while True:
-        sizes = rows.groupBy("node").agg(F.count("*").alias("members")).where("members > 1")
-        rows = rows.join(sizes, "node").checkpoint()
+        sizes = rows.groupBy("node").agg(
+            F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high")
+        )
+        rows = rows.join(sizes.where("low < high").select("node", "members"), "node").checkpoint()
         tight = (F.col("members") > NODE_SIZE) & (F.col("members") * 2 > F.col("above"))
-        done = rows.where((F.col("members") <= NODE_SIZE) | tight)
         blocks = F.when(tight, F.ceil(F.col("members") / NODE_SIZE)).otherwise(1)
-        done = done.select(
-            "tree", "node", F.pmod(F.xxhash64("doc_id", "node"), blocks).alias("block"), "doc_id", tight.alias("tight")
-        )
+        block = F.pmod(F.xxhash64("doc_id", "node"), blocks).alias("block")
+        done = rows.where((F.col("members") <= NODE_SIZE) | tight)
+        done = done.select("node", block, "doc_id", "component", tight.alias("tight"))
         leaves = done if leaves is None else leaves.union(done)
         rows = rows.where((F.col("members") > NODE_SIZE) & ~tight)
         if rows.isEmpty():
             return leaves
         children = F.explode(F.array(*(F.xxhash64("node", F.lit(i), _token("node", i)) for i in range(2))))
-        rows = rows.join(tokens, "doc_id").select("doc_id", "tree", children.alias("node"), F.col("members").alias("above"))
+        rows = rows.join(sets.select("doc_id", "tokens"), "doc_id")
+        rows = rows.select("doc_id", "component", children.alias("node"), F.col("members").alias("above"))
 
 
 def _clusters(similar: np.ndarray) -> list[np.ndarray]:
@@ -211,6 +213,7 @@ def _confirmed(groups: DataFrame, texts: DataFrame, size: int, threshold: float)
         if links:
             yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*links, strict=True)], ["a", "b"])
 
+    texts = texts.join(groups.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     dealt = groups.join(texts, "doc_id").repartition("group").sortWithinPartitions("group")
     return dealt.select("group", "doc_id", "text").mapInArrow(compare, "a long, b long")
 
@@ -224,12 +227,16 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(both) - common)
 
 
-def _apart(members: DataFrame, labels: DataFrame, key: str) -> DataFrame:
-    """Members, with `component`, of those keys whose members aren't all in one component yet."""
-    labelled = members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = labelled.groupBy(key).agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a < _b")
-    return labelled.join(mixed.select(key), key, "left_semi")
+def _outsiders(leaves: DataFrame) -> DataFrame:
+    """`part`, `doc_id`: for leaves of near copies, each block with the members outside the main component."""
+    tight = leaves.where("tight")
+    main = tight.groupBy("node", "component").count().groupBy("node")
+    main = main.agg(F.max_by("component", F.struct("count", "component")).alias("main"))
+    outside = tight.join(main, "node").where("component != main").select("node", F.col("block").alias("by"), "doc_id")
+    meets = tight.select("node", "block").distinct().join(outside, "node")
+    part = F.xxhash64("node", "block", "by").alias("part")
+    parts = meets.select("node", "block", part).distinct()
+    return meets.select(part, "doc_id").union(parts.join(tight, ["node", "block"]).select("part", "doc_id")).distinct()
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -251,40 +258,24 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: float = 0.8)
     sets = sets.join(full.dropDuplicates(["doc_id"]).select("doc_id", "tokens", "sketch"), "doc_id").checkpoint()
     sketches = sets.select("doc_id", "sketch")
 
-    nodes = _tree_nodes(sets).withColumn("part", F.xxhash64("node", "block")).checkpoint()
-    first = nodes.where(F.col("tree") < FIRST_TREES)
-    groups = _candidates(first.select("part", "doc_id"), sketches, threshold).checkpoint()
-    kept = fresh_dir(spark, "near-copies")
-    several = nodes.select("doc_id").distinct()
-    texts.where("doc_id is not null").dropDuplicates(["doc_id"]).join(several, "doc_id", "left_semi").write.parquet(kept)
-    kept_texts = spark.read.parquet(kept)
-    links = _confirmed(groups, kept_texts, size, threshold).checkpoint()
+    part = F.xxhash64("node", "block").alias("part")
+    leaves = _tree_nodes(sets.withColumn("component", F.col("doc_id")), 0, FIRST_TREES)
+    compared = _candidates(leaves.select(part, "doc_id"), sketches, threshold).checkpoint()
+    links = _confirmed(compared, texts, size, threshold).checkpoint()
     labels = connected_components(links).checkpoint()
 
-    # The other trees, where their nodes still hold several components.
-    rest = _apart(nodes.where(F.col("tree") >= FIRST_TREES), labels, "part")
-    groups = _apart(_candidates(rest.select("part", "doc_id"), sketches, threshold), labels, "group")
-    more = _confirmed(groups.select("group", "doc_id"), kept_texts, size, threshold).checkpoint()
+    # The other trees follow only nodes that still hold several components.
+    labelled = sets.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id")).checkpoint()
+    leaves = _tree_nodes(labelled, FIRST_TREES, TREES - FIRST_TREES)
+    parts = leaves.where("not tight").select(part, "doc_id").union(_outsiders(leaves))
+    groups = _candidates(parts, sketches, threshold).join(compared.select("group").distinct(), "group", "left_anti")
+    mixed = groups.join(labelled.select("doc_id", "component"), "doc_id").groupBy("group")
+    mixed = mixed.agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    more = _confirmed(groups.join(mixed.select("group"), "group"), texts, size, threshold).checkpoint()
     if not more.isEmpty():
-        links = links.union(more)
-        labels = connected_components(links).checkpoint()
-
-    # Near copies in blocks: who is still outside a node's main component meets the whole node.
-    tight = _apart(nodes.where("tight"), labels, "node").checkpoint()
-    if not tight.isEmpty():
-        main = tight.groupBy("node", "component").count().groupBy("node")
-        main = main.agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-        outside = tight.join(main, "node").where("component != main")
-        outside = outside.select("node", F.col("block").alias("from"), "doc_id")
-        meets = tight.select("node", "block").distinct().join(outside, "node")
-        pairs = meets.select(F.xxhash64("node", "block", "from").alias("part"), "node", "block", "from", "doc_id")
-        whole = pairs.select("part", "node", "block").distinct()
-        whole = whole.join(tight.drop("part"), ["node", "block"]).select("part", "doc_id")
-        groups = _candidates(pairs.select("part", "doc_id").union(whole).distinct(), sketches, threshold)
-        groups = _apart(groups, labels, "group").select("group", "doc_id")
-        more = _confirmed(groups, kept_texts, size, threshold).checkpoint()
-        if not more.isEmpty():
-            labels = connected_components(links.union(more)).checkpoint()
+        stars = labels.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        labels = connected_components(stars.union(more)).checkpoint()
 
     stands = sets.select("doc_id").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     by_set = full.select("doc_id", "set_a", "set_b").join(stands, "doc_id")
