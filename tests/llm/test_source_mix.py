@@ -10,8 +10,8 @@ def test_walk_keeps_documents_and_words_and_decides_all():
         chance = rng.random()
         taken = walk(sizes, [chance] * len(sizes), random.Random(2), land=True)
         assert set(taken) <= {0.0, 1.0}
-        assert abs(sum(taken) - chance * len(sizes)) <= 2
-        assert abs(sum(s * t for s, t in zip(sizes, taken)) - chance * sum(sizes)) <= 2 * max(sizes[-3:])
+        assert abs(sum(taken) - chance * len(sizes)) <= 5
+        assert abs(sum(s * t for s, t in zip(sizes, taken)) - chance * sum(sizes)) <= max(sizes) / 2
 
 
 def test_targets_are_shared_again_above_the_cap(spark):

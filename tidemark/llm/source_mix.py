@@ -7,15 +7,14 @@ the fraction that is left as its probability.
 
 Those extra copies are drawn by the cube method: three undecided documents at a time, their
 probabilities move along the one direction that changes neither the expected number of
-documents nor of words, until one of them is decided. Only the last two stay open; the
-documents are walked from the longest to the shortest, so these are short, and the landing
-picks the outcome whose words are nearest to the target. Large sources are walked in blocks,
+documents nor of words, until one of them is decided. Only two stay open at the end. The
+landing rounds them and turns over at most three decisions, those that bring the words
+nearest to their goal. Large sources are walked in blocks,
 and what the blocks leave open is walked together.
 """
 
 from __future__ import annotations
 
-import itertools
 import random
 from collections.abc import Iterator
 
@@ -71,13 +70,18 @@ def walk(sizes: list[int], chances: list[float], rng: random.Random, land: bool)
             for j, s in zip(active, step, strict=True):
                 p[j] += move * s
             active = [j for j in active if SURE < p[j] < 1 - SURE]
-    if land and active:
-        goal = sum(sizes[j] * p[j] for j in active)
-        outcomes = itertools.product((0.0, 1.0), repeat=len(active))
-        best = min(outcomes, key=lambda o: abs(sum(sizes[j] * x for j, x in zip(active, o, strict=True)) - goal))
-        for j, x in zip(active, best, strict=True):
-            p[j] = x
+    if land:
+        for j in active:
+            p[j] = float(p[j] >= 0.5)
         active = []
+        # A long document may have stayed open: turn over the decisions that bring the words nearest to their goal.
+        over = sum(size * (x - chance) for size, x, chance in zip(sizes, p, chances, strict=True))
+        for _ in range(3):
+            turned = [over + (size if x < 0.5 else -size) for size, x in zip(sizes, p, strict=True)]
+            j = min(range(len(p)), key=lambda j: abs(turned[j]))
+            if abs(turned[j]) >= abs(over):
+                break
+            p[j], over = 1 - round(p[j]), turned[j]
     return [p[j] if j in active else float(round(p[j])) for j in range(len(p))]
 
 
