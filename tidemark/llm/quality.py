@@ -1,7 +1,7 @@
 """Document quality by attention over passages.
 
 A document is a bag of passages and only the bag has a label. Every passage is encoded from
-its byte pairs; gated attention learns which passages tell a good document from a bad one,
+its characters and the share of words that repeat the one before; gated attention learns which passages tell a good document from a bad one,
 and the score is read from the attention-weighted mean. Features and scores are computed
 where the documents are; only the passages of a bounded sample of labelled documents reach
 the driver, which fits the model's few thousand numbers.
@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import text_chunks
+from tidemark.llm.words import split_words, text_chunks
 from tidemark.session import read_table
 
 PASSAGE_BYTES = 1024
-FEATURES = 256
+FEATURES = 257  # bytes, and repeated words
 HIDDEN = 24
 SAMPLE = 4000  # labelled documents that the model is fitted on, at most
 THRESHOLD = 0.7
@@ -30,18 +30,20 @@ Model = dict[str, np.ndarray]
 
 def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Features of every passage of a string column, and the first passage of each text (one at least)."""
-    texts = texts.cast(pa.large_string()).fill_null("")
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].astype(np.int64)
-    sizes = np.diff(offsets)
+    words = split_words(texts)
+    sizes = np.diff(words.offsets)
     first = np.concatenate([[0], np.cumsum(np.maximum(1, -(-sizes // PASSAGE_BYTES)))])
-    within = np.arange(len(data)) - np.repeat(offsets[:-1] - offsets[0], sizes)
-    passage = np.repeat(first[:-1], sizes) + within // PASSAGE_BYTES
-    pair = (data * 37 + np.append(data[1:], 0) * 101) % FEATURES
-    counts = np.bincount(passage * FEATURES + pair, minlength=first[-1] * FEATURES).reshape(-1, FEATURES)
-    features = np.sqrt(counts.astype(np.float32))
-    return features / np.maximum(np.linalg.norm(features, axis=1, keepdims=True), 1e-6), first
+
+    def passage_of(document: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return first[document] + (at - words.offsets[document]) // PASSAGE_BYTES
+
+    passage = passage_of(np.repeat(np.arange(len(sizes)), sizes), np.arange(len(words.data)))
+    counts = np.bincount(passage * 256 + words.data, minlength=first[-1] * 256).reshape(-1, 256)
+    shares = np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1))
+    passage = passage_of(np.repeat(np.arange(len(sizes)), np.diff(words.first)), words.start)
+    again = np.append(False, words.hashes[1:] == words.hashes[:-1])[: len(passage)]
+    repeated = np.bincount(passage, again, first[-1]) / np.maximum(np.bincount(passage, minlength=first[-1]), 1)
+    return np.column_stack([shares, repeated]).astype(np.float32), first
 
 
 def _forward(m: Model, x: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -55,6 +55,7 @@ class Words:
     """Words of consecutive documents. Document d has words first[d] up to first[d + 1]."""
 
     data: np.ndarray  # the documents' bytes
+    offsets: np.ndarray  # where each document's bytes start, and the end
     start: np.ndarray  # byte position of each word
     end: np.ndarray
     first: np.ndarray
@@ -104,7 +105,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _power(_BASE, len(data)), dtype=np.uint64, out=total[1:])
     hashes = mix((total[end] - total[start]) * _power(_INVERSE, len(data) + 1)[start])
-    return Words(data, start, end, np.searchsorted(start, offsets), hashes)
+    return Words(data, offsets, start, end, np.searchsorted(start, offsets), hashes)
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
