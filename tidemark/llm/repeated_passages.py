@@ -8,7 +8,7 @@ starts in a document with a smaller id.
    windows mostly share one, which makes the sketch an order of magnitude smaller. Each
    partition counts its own cells; the cells are then summed. A sum never falls short of the
    number of documents that hold a window.
-2. Only windows whose cells all count two or more are grouped exactly, by a 128-bit hash of
+2. Only windows whose cells all count two or more are grouped exactly, by a 96-bit hash of
    their words. No repeated window is lost; a fuller sketch only lets more unique ones pass.
 
 The sketch's size is a parameter, not a function of the data, so what the driver and the
@@ -102,11 +102,11 @@ def repeated_windows(documents: DataFrame, window: int, cells: int = CELLS) -> D
                 two = words.windows(window)[0][starts]
                 ids = batch.column("doc_id").slice(low, high - low).take(pa.array(document))
                 at = (starts - words.first[document]).astype(np.int32)
-                columns = [pa.array(one.view(np.int64)), pa.array(two.view(np.int64)), ids, pa.array(at)]
+                columns = [pa.array(one.view(np.int64)), pa.array((two >> np.uint64(32)).astype(np.uint32).view(np.int32)), ids, pa.array(at)]
                 yield pa.record_batch(columns, ["one", "two", "doc_id", "at"])
 
     known = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    windows = known.mapInArrow(look_up, "one long, two long, doc_id long, at int")
+    windows = known.mapInArrow(look_up, "one long, two int, doc_id long, at int")
     first = windows.groupBy("one", "two").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     first = first.where("first < last").drop("last")
     return windows.join(first, ["one", "two"]).where("doc_id > first").select("doc_id", "at")
