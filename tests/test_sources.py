@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from tidemark.sources.logs import kafka_options, read_log, under_split_target
+from tidemark.sources.logs import kafka_options, read_log
 from tidemark.schemas import MESSAGE_LOG
 
 
@@ -21,13 +21,12 @@ def test_kafka_options_subscribe_and_assign():
         kafka_options("broker:9092")
 
 
-def test_log_read_keeps_declared_schema_and_spreads_small_inputs(spark, data_root):
+def test_log_read_keeps_declared_schema_and_spreads_on_request(spark, data_root):
     path = os.path.join(data_root, "sf0.001", "sensor_messages.parquet")
-    df = read_log(spark, path)
+    df = read_log(spark, path, spread_to=5)
     assert df.schema == MESSAGE_LOG
-    assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert df.rdd.getNumPartitions() == 5
     assert df.count() == spark.read.parquet(path).count()
-    assert under_split_target(spark, path) == spark.sparkContext.defaultParallelism
 
 
 def test_payload_text_and_landing_take_any_of_the_logs(spark, data_root):

@@ -186,7 +186,7 @@ def test_memory_sink_view_is_queryable_by_name(spark):
         f.write("probe-1,2024-03-04 10:15:00,20.0,70.0\nprobe-1,2024-03-04 10:16:00,22.0,72.0\n")
     query = Q.start_live_averages(
         spark, read_text_stream(spark, f"{root}/in"), f"{root}/checkpoint",
-        query_name="live_memory_view", trigger=Q.DRAIN_TRIGGER,
+        query_name="live_memory_view", trigger=Q.DRAIN_TRIGGER, in_memory=True,
     )
     Q.drain(query)
     rows = spark.table("live_memory_view").collect()

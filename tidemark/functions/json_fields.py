@@ -17,6 +17,18 @@ from pyspark.sql import functions as F
 NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 # Text that starts, after JSON white space, with an object.
 OBJECT_START = r"^[ \t\n\r]*\{"
+OBJECT_END = r"\}[ \t\n\r]*\z"
+
+
+def parse_object(payload: Column) -> Column:
+    """The payload as a VARIANT, or null unless the text is exactly one JSON value.
+
+    The parser ignores what follows a complete value, so the text is parsed as
+    the only element of an array.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    alone = F.variant_get(wrapped, "$[1]", "variant").isNull()
+    return F.when(alone, F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def inspect_fields(
@@ -35,13 +47,13 @@ def inspect_fields(
     value as text); for each name in ``number_fields`` also ``is_num_<name>``,
     ``l_<name>`` (as bigint, or null) and ``d_<name>`` (as double); for each
     ``name: pattern`` of ``string_patterns``, ``m_<name>``, whether the text
-    matches the pattern.
+    matches the pattern and is a number that a double can hold.
     """
     string_patterns = string_patterns or {}
     first = df.select(
         *keep,
         F.inline(
-            F.array(F.struct(payload.alias("_text"), F.try_parse_json(payload).alias("_v")))
+            F.array(F.struct(payload.alias("_text"), parse_object(payload).alias("_v")))
         ),
     )
     facts = field_facts(F.col("_text"), F.col("_v"), fields, number_fields, string_patterns)
@@ -57,7 +69,8 @@ def field_facts(
     string_patterns: dict[str, str] | None = None,
 ) -> list[Column]:
     """The facts of ``inspect_fields`` as named columns over payload text and its VARIANT."""
-    facts = [(v.isNotNull() & F.coalesce(text.rlike(OBJECT_START), F.lit(False))).alias("is_object")]
+    shaped = F.coalesce(text.rlike(OBJECT_START) & text.rlike(OBJECT_END), F.lit(False))
+    facts = [(v.isNotNull() & shaped).alias("is_object")]
     types = {name: F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant")) for name in fields}
     texts = {name: F.try_variant_get(v, f"$.{name}", "string") for name in fields}
     for name in fields:
@@ -68,7 +81,8 @@ def field_facts(
         facts.append(F.try_variant_get(v, f"$.{name}", "bigint").alias(f"l_{name}"))
         facts.append(F.try_variant_get(v, f"$.{name}", "double").alias(f"d_{name}"))
     for name, pattern in (string_patterns or {}).items():
-        facts.append(F.coalesce(texts[name].rlike(pattern), F.lit(False)).alias(f"m_{name}"))
+        finite = F.abs(texts[name].try_cast("double")) < float("inf")
+        facts.append(F.coalesce(texts[name].rlike(pattern) & finite, F.lit(False)).alias(f"m_{name}"))
     return facts
 
 

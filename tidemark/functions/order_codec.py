@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.event_time import epoch_seconds_to_instant
+from tidemark.functions.json_fields import OBJECT_END, OBJECT_START, parse_object
 from tidemark.functions.text import first_reason, payload_text
 from tidemark.schemas import MARKET_ORDER
 
@@ -31,9 +33,28 @@ JSON_OPTIONS = {
 KEY_REJECT_REASONS = (("symbol", "no_symbol"), ("trade_type", "no_trade_type"), ("timestamp", "no_time"))
 
 
+# String fields are read as they are first: the parser would write any other value out as text.
+LENIENT_ORDER = T.StructType(
+    [
+        T.StructField(f.name, T.VariantType() if f.dataType == T.StringType() else f.dataType)
+        for f in MARKET_ORDER.fields
+    ]
+)
+
+
+def _string_only(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
 def order_struct(payload: Column) -> Column:
-    """The order payload text parsed with the declared schema."""
-    return F.from_json(payload, MARKET_ORDER, JSON_OPTIONS)
+    """The order payload text parsed with the declared schema; null unless it is one JSON object."""
+    whole = payload.rlike(OBJECT_START) & payload.rlike(OBJECT_END) & parse_object(payload).isNotNull()
+    order = F.from_json(payload, LENIENT_ORDER, JSON_OPTIONS)
+    fields = [
+        _string_only(order[f.name]).alias(f.name) if f.dataType == T.StringType() else order[f.name].alias(f.name)
+        for f in MARKET_ORDER.fields
+    ]
+    return F.when(whole, F.struct(*fields))
 
 
 def decode_orders(
@@ -41,7 +62,8 @@ def decode_orders(
 ) -> DataFrame:
     """Leniently decode order payload text: ``keep`` columns then the five order fields."""
     col = F.col(payload) if isinstance(payload, str) else payload
-    parsed = df.select(*keep, order_struct(col).alias("_o"))
+    # In a generator, so that no filter on a field repeats the parse.
+    parsed = df.select(*keep, F.inline(F.array(F.struct(order_struct(col).alias("_o")))))
     return parsed.select(*keep, *[F.col(f"_o.{name}").alias(name) for name in ORDER_FIELDS])
 
 

@@ -29,7 +29,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.json_fields import field_facts, inspect_fields, is_missing, is_string
+from tidemark.functions.event_time import epoch_seconds_to_instant
+from tidemark.functions.json_fields import field_facts, inspect_fields, is_missing, is_string, parse_object
 from tidemark.functions.text import DECIMAL_PATTERN, first_reason, payload_text
 
 # Field names of a sensor reading, in wire order.
@@ -46,6 +47,9 @@ MEASURES = ("photosensor", "radiation_level", "humidity", "ambient_temperature")
 # The reject reasons, in the order they are tested.
 REJECT_REASONS = ("not_object", "missing_field", "wrong_type", "not_numeric", "not_whole")
 
+# Digits after the point other than zeros, too small for a double to show.
+FRACTION = r"^-?[0-9]+\.[0-9]*[1-9][0-9]*\z"
+
 ON_ERROR_MODES = ("drop", "flag", "fail")
 
 READING_COLUMNS = list(SENSOR_FIELDS) + ["event_time"]
@@ -68,7 +72,7 @@ def _reason(get=F.col) -> Column:
         bad = ~get(f"m_{name}")
         not_numeric = bad if not_numeric is None else not_numeric | bad
     ts_long, ts_double = get("l_timestamp"), get("d_timestamp")
-    not_whole = ts_long.isNull() | (ts_long.cast("double") != ts_double)
+    not_whole = ts_long.isNull() | (ts_long.cast("double") != ts_double) | get("s_timestamp").rlike(FRACTION)
     return first_reason(
         (~get("is_object"), "not_object"),
         (missing, "missing_field"),
@@ -83,7 +87,7 @@ def _typed(get=F.col) -> list[Column]:
         get("s_sensor_uuid").alias("sensor_uuid"),
         *[get(f"s_{m}").try_cast("double").alias(m) for m in MEASURES],
         get("l_timestamp").alias("timestamp"),
-        F.timestamp_seconds(get("l_timestamp")).alias("event_time"),
+        epoch_seconds_to_instant(get("l_timestamp")).alias("event_time"),
     ]
 
 
@@ -96,7 +100,7 @@ def sensor_reading(payload: Column) -> Column:
     """
     facts = F.struct(
         *field_facts(
-            payload, F.try_parse_json(payload), SENSOR_FIELDS, ["timestamp"], {m: DECIMAL_PATTERN for m in MEASURES}
+            payload, parse_object(payload), SENSOR_FIELDS, ["timestamp"], {m: DECIMAL_PATTERN for m in MEASURES}
         )
     )
 

@@ -10,13 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A finite decimal number: optional sign, digits, optional point and digits.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # A whole number: optional sign and digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Characters with code points up to 32: spaces, tabs, carriage returns and other controls.
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def payload_text(value: Column | str = "value") -> Column:
@@ -31,8 +31,8 @@ def trim_controls(col: Column) -> Column:
 
 
 def is_decimal(col: Column) -> Column:
-    """True when the text is a decimal number; false for null."""
-    return F.coalesce(col.rlike(DECIMAL_PATTERN), F.lit(False))
+    """True when the text is a decimal number that a double can hold; false for null."""
+    return F.coalesce(col.rlike(DECIMAL_PATTERN) & (F.abs(col.try_cast("double")) < float("inf")), F.lit(False))
 
 
 def is_integer(col: Column) -> Column:

@@ -1,9 +1,9 @@
 """Jobs on the keyed result tables: read last write wins, merge, retry, lay out, backfill.
 
 ``sensor_averages`` and ``market_order_agg`` hold earlier rollup output as
-appended by batch (``batch_id``). These jobs read them as a base snapshot and
-write new batches to a keyed table folder (``work_dir``, by default a new
-folder under the shared checkpoint folder), then read the result back.
+appended by batch (``batch_id``). These jobs start a
+keyed table folder (``work_dir``, by default a new folder under the shared
+checkpoint folder) from those rows, write new batches to it and read it back.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from tidemark.operators.keyed import VERSION_COL, conform_sensor_result, latest_
 from tidemark.operators.positions import ordered_positions
 from tidemark.plans import market, sensor
 from tidemark.schemas import MARKET_KEY, MARKET_RESULT, SENSOR_KEY, SENSOR_RESULT
-from tidemark.session import fresh_dir, read_table, use_utc
+from tidemark.session import fresh_dir, read_table, shared_root, use_utc
 from tidemark.sinks import keyed_table
 
 SENSOR_TABLE = "sensor_averages"
@@ -46,7 +46,7 @@ def market_order_agg_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _layout(latest: DataFrame, cluster: list[str], key: list[str], out_dir: str) -> DataFrame:
     order = [F.col("start_time").desc(), F.col("end_time").asc()]
-    ranked = ordered_positions(latest.select(*key), cluster, order)
+    ranked = ordered_positions(latest, cluster, order)
     keyed_table.write_clustered(ranked, out_dir, cluster, order)
     return latest.sparkSession.read.parquet(out_dir).select(*key, "position")
 
@@ -68,10 +68,14 @@ def market_order_agg_layout(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def _merge(spark, base, fresh, schema, key, table_dir, retries: int = 1) -> DataFrame:
-    batch_id = keyed_table.next_batch_id(base, spark=spark, table_dir=table_dir)
+    keyed_table.start_from(base, table_dir)
+    batch_id = keyed_table.next_batch_id(None, spark=spark, table_dir=table_dir)
+    if retries > 1:  # the retries write the very rows of the first attempt
+        shared_root(spark)
+        fresh = fresh.checkpoint()
     for _ in range(retries):
-        keyed_table.upsert(spark, fresh, table_dir, schema, key, base=base, batch_id=batch_id)
-    return keyed_table.read_latest(spark, table_dir, schema, key, base=base)
+        keyed_table.upsert(spark, fresh, table_dir, schema, key, batch_id=batch_id)
+    return keyed_table.read_latest(spark, table_dir, schema, key)
 
 
 def sensor_averages_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -114,7 +118,8 @@ def sensor_rollup_backfill(spark: SparkSession, data_dir: str, work_dir: str | N
     base = _base(spark, data_dir, SENSOR_TABLE, SENSOR_RESULT)
     fresh = conform_sensor_result(sensor.sensor_window_stats(spark, data_dir))
     table_dir = work_dir or fresh_dir(spark, "sensor-averages")
-    batch_id = keyed_table.upsert(spark, fresh, table_dir, SENSOR_RESULT, SENSOR_KEY, base=base)
+    keyed_table.start_from(base, table_dir)
+    batch_id = keyed_table.upsert(spark, fresh, table_dir, SENSOR_RESULT, SENSOR_KEY)
     return keyed_table.read_batch(spark, table_dir, SENSOR_RESULT, batch_id)
 
 
@@ -123,5 +128,6 @@ def market_rollup_backfill(spark: SparkSession, data_dir: str, work_dir: str | N
     base = _base(spark, data_dir, MARKET_TABLE, MARKET_RESULT)
     fresh = market.market_window_stats(spark, data_dir)
     table_dir = work_dir or fresh_dir(spark, "market-order-agg")
-    batch_id = keyed_table.upsert(spark, fresh, table_dir, MARKET_RESULT, MARKET_KEY, base=base)
+    keyed_table.start_from(base, table_dir)
+    batch_id = keyed_table.upsert(spark, fresh, table_dir, MARKET_RESULT, MARKET_KEY)
     return keyed_table.read_batch(spark, table_dir, MARKET_RESULT, batch_id)

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tidemark.functions.sensor_codec import decode_sensor
 from tidemark.functions.text import payload_text
 from tidemark.session import fresh_dir, table_path, use_utc
-from tidemark.sources.logs import read_log_stream, under_split_target
+from tidemark.sources.logs import read_log_stream
 from tidemark.sources.text import read_landed_line_stream
 from tidemark.streaming import queries as Q
 
@@ -35,7 +35,7 @@ def sensor_rollup_stream(spark: SparkSession, data_dir: str, work_dir: str | Non
     use_utc(spark)
     root = _work(spark, work_dir, "sensor-rollup")
     path = table_path(data_dir, "sensor_messages")
-    log = read_log_stream(spark, path, spread_to=under_split_target(spark, path))
+    log = read_log_stream(spark, path)
     Q.drain(Q.start_sensor_decode(spark, log, f"{root}/decoded", f"{root}/checkpoints/decode", trigger=Q.DRAIN_TRIGGER))
     readings = Q.read_accepted_readings(spark, f"{root}/decoded")
     rollup = Q.start_readings_rollup(
@@ -50,7 +50,7 @@ def market_rollup_stream(spark: SparkSession, data_dir: str, work_dir: str | Non
     use_utc(spark)
     root = _work(spark, work_dir, "market-rollup")
     path = table_path(data_dir, "order_messages")
-    log = read_log_stream(spark, path, spread_to=under_split_target(spark, path))
+    log = read_log_stream(spark, path)
     rollup = Q.start_market_rollup(
         spark, log, f"{root}/market_order_agg", f"{root}/checkpoints/rollup", trigger=Q.DRAIN_TRIGGER
     )
@@ -127,7 +127,7 @@ def sensor_decode_fail_fast(spark: SparkSession, data_dir: str, work_dir: str |
     use_utc(spark)
     root = _work(spark, work_dir, "sensor-fail-fast")
     path = table_path(data_dir, "sensor_messages")
-    log = read_log_stream(spark, path, spread_to=under_split_target(spark, path))
+    log = read_log_stream(spark, path)
     readings = decode_sensor(
         log.select("partition", "offset", payload_text("value").alias("payload")), on_error="fail"
     )
@@ -137,10 +137,10 @@ def sensor_decode_fail_fast(spark: SparkSession, data_dir: str, work_dir: str |
     try:
         query.awaitTermination()
     except Exception as exc:
-        error = str(exc).strip().splitlines()[0][:1000] if str(exc).strip() else type(exc).__name__
+        error = str(exc).strip() or type(exc).__name__
     if error is None and query.exception() is not None:
-        error = str(query.exception()).strip().splitlines()[0][:1000]
-    committed = len([p for p in query.recentProgress if p.get("numInputRows") is not None]) if error is None else 0
+        error = str(query.exception()).strip()
+    committed = len([p for p in query.recentProgress if p.get("numInputRows") is not None])
     try:
         written = spark.read.parquet(f"{root}/readings").count()
     except Exception:
@@ -158,7 +158,7 @@ def run_sensor_rollup(
     """
     use_utc(spark)
     log = read_log_stream(
-        spark, log_dir, max_files_per_trigger=max_files_per_trigger, spread_to=under_split_target(spark, log_dir)
+        spark, log_dir, max_files_per_trigger=max_files_per_trigger
     )
     query = Q.start_sensor_rollup(
         spark, log, f"{root}/sensor_averages", f"{root}/checkpoints/rollup", query_name, trigger=Q.DRAIN_TRIGGER
@@ -173,7 +173,7 @@ def run_market_rollup(
     """Run or resume the market rollup over a folder of order-log files until it has caught up."""
     use_utc(spark)
     log = read_log_stream(
-        spark, log_dir, max_files_per_trigger=max_files_per_trigger, spread_to=under_split_target(spark, log_dir)
+        spark, log_dir, max_files_per_trigger=max_files_per_trigger
     )
     query = Q.start_market_rollup(
         spark, log, f"{root}/market_order_agg", f"{root}/checkpoints/rollup", query_name, trigger=Q.DRAIN_TRIGGER
@@ -207,7 +207,7 @@ def triggered_query_schedule(spark: SparkSession, data_dir: str, work_dir: str |
     started = [
         Q.start_sensor_rollup(
             spark,
-            read_log_stream(spark, sensor_path, spread_to=under_split_target(spark, sensor_path)),
+            read_log_stream(spark, sensor_path),
             f"{root}/sensor_averages",
             f"{root}/checkpoints/sensor",
             "sensor_rollup_every_3_minutes",
@@ -215,7 +215,7 @@ def triggered_query_schedule(spark: SparkSession, data_dir: str, work_dir: str |
         ),
         Q.start_market_rollup(
             spark,
-            read_log_stream(spark, order_path, spread_to=under_split_target(spark, order_path)),
+            read_log_stream(spark, order_path),
             f"{root}/market_order_agg",
             f"{root}/checkpoints/market",
             "market_rollup_every_3_minutes",

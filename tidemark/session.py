@@ -22,9 +22,11 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC (idempotent)."""
+    """Pin the session time zone to UTC and accept JSON objects that repeat a key (idempotent)."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # A repeated key makes no difference to a decode that doesn't read it.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def _is_local(spark: SparkSession) -> bool:

@@ -92,7 +92,9 @@ def written_batch_ids(spark: SparkSession, table_dir: str, version_col: str = VE
     """The batch ids already written to ``table_dir``, or None when nothing is there yet."""
     try:
         return spark.read.parquet(table_dir).select(F.col(version_col).cast("long").alias(version_col))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
@@ -143,6 +145,11 @@ def upsert(
     return int(batch_id)
 
 
+def start_from(base: DataFrame, table_dir: str, version_col: str = VERSION_COL) -> None:
+    """Put the versions of a snapshot into a new table folder; a table that is already there stays as it is."""
+    base.repartition(version_col).write.mode("ignore").partitionBy(version_col).parquet(table_dir)
+
+
 def read_batch(spark: SparkSession, table_dir: str, schema: T.StructType, batch_id: int) -> DataFrame:
     """The rows of one written batch (the partition filter prunes every other batch)."""
     versions = read_versions(spark, table_dir, schema)

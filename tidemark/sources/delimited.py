@@ -28,7 +28,7 @@ from tidemark.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN
 
 log = logging.getLogger(__name__)
 
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def read_delimited_files(spark: SparkSession, path: str, sep: str = ";", infer: bool = True) -> DataFrame:

@@ -20,20 +20,6 @@ from pyspark.sql import functions as F
 from tidemark.schemas import MESSAGE_LOG
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread an input read in fewer splits than the session has cores.
-
-    A small log written as one row group is read by one task, and the JSON
-    decode that follows is CPU-bound. Below ``min_partitions`` splits
-    (default: the default parallelism) the rows are dealt across that many
-    partitions; a large, well-split log is returned unchanged.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return deal(df, target)
-    return df
-
-
 def deal(df: DataFrame, partitions: int) -> DataFrame:
     """Deal the rows of a file scan evenly over ``partitions``, copies included.
 
@@ -48,11 +34,18 @@ def deal(df: DataFrame, partitions: int) -> DataFrame:
 
 _DEAL_SEED = 17
 
+# File streams skip new files that are older than this against the newest one: a century, so none.
+ANY_AGE = "36500d"
+
+
+def read_log(spark: SparkSession, path: str, spread_to: int | None = None) -> DataFrame:
+    """Read a message log stored as Parquet, with its declared schema.
 
-def read_log(spark: SparkSession, path: str, spread_small: bool = True) -> DataFrame:
-    """Read a message log stored as Parquet, with its declared schema."""
+    ``spread_to`` deals the rows over that many partitions, for a log stored in
+    fewer splits than there are cores.
+    """
     df = spark.read.schema(MESSAGE_LOG).parquet(path)
-    return spread(df) if spread_small else df
+    return deal(df, spread_to) if spread_to else df
 
 
 def _dir_and_glob(path: str) -> tuple[str, str | None]:
@@ -64,16 +57,6 @@ def _dir_and_glob(path: str) -> tuple[str, str | None]:
     return trimmed, None
 
 
-def under_split_target(spark: SparkSession, path: str) -> int | None:
-    """The partition count to spread a log to, or None when it is already split finely.
-
-    Decides from a batch read of the same files, which only plans the scan.
-    """
-    target = spark.sparkContext.defaultParallelism
-    parts = spark.read.schema(MESSAGE_LOG).parquet(path).rdd.getNumPartitions()
-    return target if parts < target else None
-
-
 def read_log_stream(
     spark: SparkSession,
     path: str,
@@ -86,10 +69,11 @@ def read_log_stream(
     file. Progress is kept by the query's checkpoint, so a restart resumes
     after the last committed file. ``spread_to`` deals each micro-batch
     over that many partitions before the decode, for logs stored
-    in fewer splits than there are cores (see ``under_split_target``).
+    in fewer splits than there are cores. Files count as new whatever
+    their age.
     """
     folder, glob = _dir_and_glob(path)
-    reader = spark.readStream.schema(MESSAGE_LOG)
+    reader = spark.readStream.schema(MESSAGE_LOG).option("maxFileAge", ANY_AGE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:

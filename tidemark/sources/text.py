@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tidemark.sources.logs import _dir_and_glob
+from tidemark.sources.logs import ANY_AGE, _dir_and_glob
 
 
 def landed_lines_schema(value_col: str = "line") -> T.StructType:
@@ -26,7 +26,7 @@ def landed_lines_schema(value_col: str = "line") -> T.StructType:
 
 def read_text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the lines of the text files in ``folder``, one row per line (``value``)."""
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.text(folder)
@@ -37,7 +37,7 @@ def read_landed_line_stream(
 ) -> DataFrame:
     """A stream of landed lines (file_name, line_no, line) stored as Parquet, schema declared."""
     folder, glob = _dir_and_glob(path)
-    reader = spark.readStream.schema(landed_lines_schema(value_col))
+    reader = spark.readStream.schema(landed_lines_schema(value_col)).option("maxFileAge", ANY_AGE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:

@@ -57,11 +57,6 @@ def use_rocksdb_state(spark: SparkSession, changelog: bool = True) -> None:
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def default_state_partitions(spark: SparkSession) -> int:
-    """Partitions for a stream's state and shuffles: twice the cores of the session."""
-    return 2 * spark.sparkContext.defaultParallelism
-
-
 def start_query(
     writer,
     checkpoint_dir: str,
@@ -73,17 +68,17 @@ def start_query(
 
     A stateful query keeps its number of shuffle partitions, and so of state
     stores, from its first start for as long as its checkpoint lives. The
-    query is started with ``state_partitions`` of them (default: twice the
-    session's cores) instead of whatever the session happens to hold; a
-    restart from an existing checkpoint keeps the recorded number.
+    query is started with ``state_partitions`` of them (default: the session's
+    ``spark.sql.shuffle.partitions``); a restart from an existing checkpoint
+    keeps the recorded number.
     """
     if not checkpoint_dir:
         raise ValueError("a checkpoint location is required")
     if not query_name:
         raise ValueError("a query name is required")
     spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
-    parts = state_partitions or default_state_partitions(spark)
     previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    parts = state_partitions or previous
     # The stream copies the session's settings when it starts.
     spark.conf.set(SHUFFLE_PARTITIONS, str(parts))
     try:
@@ -122,6 +117,7 @@ def start_sensor_rollup(
     trigger: dict | None = None,
     on_error: str = "drop",
     sort_batches: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Stream the sensor topic into the keyed sensor table, closed windows only.
 
@@ -133,7 +129,7 @@ def start_sensor_rollup(
     frame = sensor_rollup_frame(log_stream, on_error)
     sort_by = ["sensor_uuid"] if sort_batches else None
     writer = frame.writeStream.outputMode("append").foreachBatch(_keyed_batch_writer(table_dir, sort_by))
-    return start_query(writer, checkpoint_dir, query_name, trigger)
+    return start_query(writer, checkpoint_dir, query_name, trigger, state_partitions)
 
 
 def start_sensor_quarantine(
@@ -214,6 +210,7 @@ def start_readings_rollup(
     query_name: str = "sensor_rollup",
     trigger: dict | None = None,
     sort_batches: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Roll a stream of typed readings up into the keyed sensor table, closed windows only."""
     use_utc(spark)
@@ -222,7 +219,7 @@ def start_readings_rollup(
     writer = conform_sensor_result(stats).writeStream.outputMode("append").foreachBatch(
         _keyed_batch_writer(table_dir, sort_by)
     )
-    return start_query(writer, checkpoint_dir, query_name, trigger)
+    return start_query(writer, checkpoint_dir, query_name, trigger, state_partitions)
 
 
 def market_rollup_frame(log_stream: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -240,6 +237,7 @@ def start_market_rollup(
     query_name: str = "market_rollup",
     trigger: dict | None = None,
     sort_batches: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Stream the order topic into the keyed market table, closed windows only.
 
@@ -249,7 +247,7 @@ def start_market_rollup(
     frame = market_rollup_frame(log_stream)
     sort_by = ["symbol"] if sort_batches else None
     writer = frame.writeStream.outputMode("append").foreachBatch(_keyed_batch_writer(table_dir, sort_by))
-    return start_query(writer, checkpoint_dir, query_name, trigger)
+    return start_query(writer, checkpoint_dir, query_name, trigger, state_partitions)
 
 
 def live_averages_frame(line_stream: DataFrame, value_col: str = "value", delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -272,23 +270,25 @@ def start_live_averages(
     versions_dir: str | None = None,
     trigger: dict | None = None,
     value_col: str = "value",
+    in_memory: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep a live view of the tumbling averages, re-emitting every changed window each batch.
 
-    With ``versions_dir`` every batch's updates are appended to a Parquet
-    table under the batch id (the scalable form; ``live_view`` reads it by
-    name). Without it the updates go to Spark's memory sink, queryable as a
-    table named ``query_name`` -- fine for small results only, since it lives
-    in the driver.
+    Every batch's updates are appended to a Parquet table under the batch id,
+    which ``live_view`` reads by name: ``versions_dir``, by default a folder
+    beside the checkpoint. With ``in_memory`` they go to Spark's memory sink
+    instead, queryable as a table named ``query_name`` -- fine for small
+    results only, since it lives in the driver.
     """
     use_utc(spark)
     frame = live_averages_frame(line_stream, value_col)
     writer = frame.writeStream.outputMode("update")
-    if versions_dir:
-        writer = writer.foreachBatch(_keyed_batch_writer(versions_dir))
-    else:
+    if in_memory:
         writer = writer.format("memory")
-    return start_query(writer, checkpoint_dir, query_name, trigger)
+    else:
+        writer = writer.foreachBatch(_keyed_batch_writer(versions_dir or f"{checkpoint_dir.rstrip('/')}-versions"))
+    return start_query(writer, checkpoint_dir, query_name, trigger, state_partitions)
 
 
 LIVE_KEY = ["sensor_id", "start_time", "end_time"]
@@ -315,17 +315,12 @@ def start_topic_landing(
     return start_query(writer, checkpoint_dir, query_name, trigger)
 
 
-def wait_for_batches(query: StreamingQuery, batches: int = 1, timeout_s: float = 900.0) -> None:
-    """Block until ``query`` has completed ``batches`` micro-batches (or failed, or timed out)."""
-    import time
-
-    deadline = time.monotonic() + timeout_s
-    while len(query.recentProgress) < batches:
-        if query.exception() is not None:
-            raise query.exception()
-        if not query.isActive or time.monotonic() > deadline:
-            break
+def wait_for_batches(query: StreamingQuery, batches: int = 1) -> None:
+    """Block until ``query`` has completed ``batches`` micro-batches or stopped; re-raise a failure."""
+    while query.isActive and ((last := query.lastProgress) is None or last["batchId"] + 1 < batches):
         query.awaitTermination(0.5)
+    if query.exception() is not None:
+        raise query.exception()
 
 
 def drain(*queries: StreamingQuery) -> None:
