@@ -68,7 +68,7 @@ def market_order_agg_layout(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def _merge(spark, base, fresh, schema, key, table_dir, retries: int = 1) -> DataFrame:
-    keyed_table.start_from(base, table_dir)
+    keyed_table.start_from(base, table_dir, schema, key)
     batch_id = keyed_table.next_batch_id(None, spark=spark, table_dir=table_dir)
     if retries > 1:  # the retries write the very rows of the first attempt
         shared_root(spark)
@@ -118,7 +118,7 @@ def sensor_rollup_backfill(spark: SparkSession, data_dir: str, work_dir: str | N
     base = _base(spark, data_dir, SENSOR_TABLE, SENSOR_RESULT)
     fresh = conform_sensor_result(sensor.sensor_window_stats(spark, data_dir))
     table_dir = work_dir or fresh_dir(spark, "sensor-averages")
-    keyed_table.start_from(base, table_dir)
+    keyed_table.start_from(base, table_dir, SENSOR_RESULT, SENSOR_KEY)
     batch_id = keyed_table.upsert(spark, fresh, table_dir, SENSOR_RESULT, SENSOR_KEY)
     return keyed_table.read_batch(spark, table_dir, SENSOR_RESULT, batch_id)
 
@@ -128,6 +128,6 @@ def market_rollup_backfill(spark: SparkSession, data_dir: str, work_dir: str | N
     base = _base(spark, data_dir, MARKET_TABLE, MARKET_RESULT)
     fresh = market.market_window_stats(spark, data_dir)
     table_dir = work_dir or fresh_dir(spark, "market-order-agg")
-    keyed_table.start_from(base, table_dir)
+    keyed_table.start_from(base, table_dir, MARKET_RESULT, MARKET_KEY)
     batch_id = keyed_table.upsert(spark, fresh, table_dir, MARKET_RESULT, MARKET_KEY)
     return keyed_table.read_batch(spark, table_dir, MARKET_RESULT, batch_id)

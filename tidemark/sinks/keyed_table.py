@@ -145,9 +145,19 @@ def upsert(
     return int(batch_id)
 
 
-def start_from(base: DataFrame, table_dir: str, version_col: str = VERSION_COL) -> None:
-    """Put the versions of a snapshot into a new table folder; a table that is already there stays as it is."""
-    base.repartition(version_col).write.mode("ignore").partitionBy(version_col).parquet(table_dir)
+def start_from(base: DataFrame, table_dir: str, schema: T.StructType, key: list[str]) -> None:
+    """Put the newest rows of a snapshot into a new table folder; a table that is already there stays as it is."""
+    _write_newest(base.sparkSession, base, table_dir, schema, key, "ignore")
+
+
+def _write_newest(
+    spark: SparkSession, versions: DataFrame, table_dir: str, schema: T.StructType, key: list[str], mode: str
+) -> None:
+    """Write one row per key, all as the last batch of ``versions``, so that one folder holds them."""
+    last = max(0, next_batch_id(versions) - 1)
+    newest = read_latest(spark, None, schema, key, base=versions)
+    newest = newest.withColumn(VERSION_COL, F.lit(last).cast("long"))
+    newest.write.mode(mode).partitionBy(VERSION_COL).parquet(table_dir)
 
 
 def read_batch(spark: SparkSession, table_dir: str, schema: T.StructType, batch_id: int) -> DataFrame:
@@ -179,9 +189,8 @@ def compact(
     """Write the table's newest version of each key to a new table folder.
 
     Reads are last write wins over every stored batch, so their cost grows
-    with the history. The compacted table keeps one row per key, under the
-    batch id that row came from, so batches written later still win. The
+    with the history. The compacted table keeps one row per key, all in one
+    folder under the last batch id, so batches written later still win. The
     source folder is left as it is.
     """
-    latest = read_latest(spark, table_dir, schema, key, base=base, keep_version=True)
-    latest.write.mode("errorifexists").partitionBy(VERSION_COL).parquet(out_dir)
+    _write_newest(spark, all_versions(spark, table_dir, schema, base), out_dir, schema, key, "errorifexists")
