@@ -11,7 +11,7 @@ corpus, and each deeper split branches twice to hold that up.
 A node whose children keep most of its members holds near copies of one another, which no
 token parts. It is dealt into blocks at random, anew in each tree, which soon joins them into
 one component; a set that is then still outside its node's main component is compared with
-the whole node, block by block. So no task ever holds more than two blocks, and no pairs are
+all sets around that component, block by block. So no task ever holds more than two blocks, and no pairs are
 written, only links that join components.
 
 Estimates from the signatures only choose what to compare; every link is confirmed on the
@@ -181,12 +181,31 @@ def _candidates(members: DataFrame, sketches: DataFrame, threshold: float) -> Da
     return lists.select(F.xxhash64("members").alias("group"), F.explode("members").alias("doc_id"))
 
 
+def _common(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+    """Sizes of the intersections of all pairs, as products of 0/1 matrices of `columns` shingles each."""
+    owner = np.repeat(np.arange(len(sets)), [len(own) for own in sets])
+    hashes = np.concatenate(sets)
+    order = np.argsort(hashes, kind="stable")
+    owner, hashes = owner[order], hashes[order]
+    column = np.cumsum(np.concatenate([[False], hashes[1:] != hashes[:-1]]))
+    # A shingle of one set only is in no intersection.
+    shared = np.bincount(column)[column] > 1
+    owner, column = owner[shared], column[shared]
+    column = np.cumsum(np.concatenate([[False], column[1:] != column[:-1]])) if len(column) else column
+    common = np.zeros((len(sets), len(sets)))
+    for base in range(0, int(column[-1]) + 1 if len(column) else 0, columns):
+        low, high = np.searchsorted(column, [base, base + columns])
+        holds = np.zeros((len(sets), columns), np.float32)
+        holds[owner[low:high], column[low:high] - base] = 1
+        common += holds @ holds.T
+    return common
+
+
 def _confirmed(groups: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
     """Links `a`, `b` that join each group's components, confirmed on the full shingle sets."""
     percent = round(threshold * 100)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links: list[tuple[int, int]] = []
         for group in sorted_groups(batches, "group"):
             column = group["text"].combine_chunks()
             column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
@@ -194,49 +213,36 @@ def _confirmed(groups: DataFrame, texts: DataFrame, size: int, threshold: float)
             for low, high in text_chunks(column):
                 part = shingle_sets(column.slice(low, high - low), size)
                 sets += [part.hashes[a:b].copy() for a, b in zip(part.first, part.first[1:], strict=False)]
-            ids = group["doc_id"].to_pylist()
-            parts: list[list[int]] = []  # components so far
-            for i, own in enumerate(sets):
-                apart = []
-                joined = [i]
-                for part in parts:
-                    linked = next((j for j in part if _similar(own, sets[j], percent)), None)
-                    if linked is None:
-                        apart.append(part)
-                    else:
-                        links.append((ids[i], ids[linked]))
-                        joined = part + joined
-                parts = [*apart, joined]
-            if len(links) >= 10_000:
-                yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*links, strict=True)], ["a", "b"])
-                links = []
-        if links:
-            yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*links, strict=True)], ["a", "b"])
+            common, counts = _common(sets), np.array([len(own) for own in sets])
+            ids = group["doc_id"].to_numpy()
+            for linked in _clusters(100 * common >= percent * (counts[:, None] + counts - common)):
+                ends = [np.full(len(linked) - 1, ids[linked[0]]), ids[linked[1:]]]
+                yield pa.record_batch([pa.array(x, pa.int64()) for x in ends], ["a", "b"])
 
     texts = texts.join(groups.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     dealt = groups.join(texts, "doc_id").repartition("group").sortWithinPartitions("group")
     return dealt.select("group", "doc_id", "text").mapInArrow(compare, "a long, b long")
 
 
-def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
-        return False
-    both = np.concatenate([a, b])
-    both.sort()
-    common = int((both[1:] == both[:-1]).sum())
-    return 100 * common >= percent * (len(both) - common)
-
-
 def _outsiders(leaves: DataFrame) -> DataFrame:
-    """`part`, `doc_id`: for leaves of near copies, each block with the members outside the main component."""
+    """`part`, `doc_id`: for nodes of near copies, each block with the members outside the main component.
+
+    Nodes around the same component, of whichever tree, are one node here, so no pair meets twice.
+    """
     tight = leaves.where("tight")
     main = tight.groupBy("node", "component").count().groupBy("node")
     main = main.agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-    outside = tight.join(main, "node").where("component != main").select("node", F.col("block").alias("by"), "doc_id")
-    meets = tight.select("node", "block").distinct().join(outside, "node")
-    part = F.xxhash64("node", "block", "by").alias("part")
-    parts = meets.select("node", "block", part).distinct()
-    return meets.select(part, "doc_id").union(parts.join(tight, ["node", "block"]).select("part", "doc_id")).distinct()
+    members = tight.join(main, "node").select("main", "doc_id", "component").distinct()
+    blocks = members.groupBy("main").agg(F.ceil(F.count("*") / NODE_SIZE).alias("blocks"))
+    block = F.pmod(F.xxhash64("doc_id", "main"), "blocks")
+    members = members.join(blocks, "main").withColumn("block", block).checkpoint()
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
+    outside = members.where("component != main")
+    meets = outside.select("main", every, F.col("block").alias("by"), "doc_id")
+    part = F.xxhash64("main", "block", "by").alias("part")
+    parts = outside.select("main", "blocks", F.col("block").alias("by")).distinct().select("main", every, "by")
+    whole = parts.join(members, ["main", "block"]).select(part, "doc_id")
+    return meets.select(part, "doc_id").union(whole).distinct()
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
