@@ -8,8 +8,8 @@ are compared exhaustively. Every tree is another chance for a pair: with 12 tree
 the threshold of 0.8 is missed with a probability of about 1e-8 where one split parts the
 corpus, and each deeper split branches twice to hold that up.
 
-A node whose children keep most of its members holds near copies of one another, which no
-token parts. It is dealt into blocks at random, anew in each tree, which soon joins them into
+A node that keeps most of its parent's members, or that one component mostly fills, holds near
+copies of one another, which no token parts. It is dealt into blocks at random, anew in each tree, which soon joins them into
 one component; a set that is then still outside its node's main component is compared with
 all sets around that component, block by block. So no task ever holds more than two blocks, and no pairs are
 written, only links that join components.
@@ -35,7 +35,7 @@ from tidemark.session import read_table, shared_root
 TOKENS = 64  # minwise tokens of a signature
 TREES = 12
 FIRST_TREES = 3  # these join most copies, so that the others need only look at what is still apart
-NODE_SIZE = 200  # members that are compared exhaustively
+NODE_SIZE = 400  # members that are compared exhaustively
 #: Estimated similarity below the threshold at which two sets aren't compared: four standard deviations.
 MARGIN = 0.2
 
@@ -125,11 +125,11 @@ def _tree_nodes(sets: DataFrame, first: int, trees: int) -> DataFrame:
     rows = rows.select("doc_id", "component", F.xxhash64("tree", "token").alias("node"), F.lit(total).alias("above"))
     leaves = None
     while True:
-        sizes = rows.groupBy("node").agg(
-            F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high")
-        )
-        rows = rows.join(sizes.where("low < high").select("node", "members"), "node").checkpoint()
-        tight = (F.col("members") > NODE_SIZE) & (F.col("members") * 2 > F.col("above"))
+        sizes = rows.groupBy("node", "component").count().groupBy("node")
+        sizes = sizes.agg(F.sum("count").alias("members"), F.max("count").alias("largest"))
+        rows = rows.join(sizes.where("largest < members"), "node").checkpoint()
+        copies = (F.col("members") * 2 > F.col("above")) | (F.col("largest") * 2 > F.col("members"))
+        tight = (F.col("members") > NODE_SIZE) & copies
         blocks = F.when(tight, F.ceil(F.col("members") / NODE_SIZE)).otherwise(1)
         block = F.pmod(F.xxhash64("doc_id", "node"), blocks).alias("block")
         done = rows.where((F.col("members") <= NODE_SIZE) | tight)
@@ -140,7 +140,7 @@ def _tree_nodes(sets: DataFrame, first: int, trees: int) -> DataFrame:
             return leaves
         children = F.explode(F.array(*(F.xxhash64("node", F.lit(i), _token("node", i)) for i in range(2))))
         rows = rows.join(sets.select("doc_id", "tokens"), "doc_id")
-        rows = rows.select("doc_id", "component", children.alias("node"), F.col("members").alias("above"))
+        rows = rows.select("doc_id", "component", children.alias("node"), F.col("members").alias("above")).checkpoint()
 
 
 def _clusters(similar: np.ndarray) -> list[np.ndarray]:
@@ -271,11 +271,11 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: float = 0.8)
     labels = connected_components(links).checkpoint()
 
     # The other trees follow only nodes that still hold several components.
-    labelled = sets.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    labelled = sets.drop("sketch").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "doc_id")).checkpoint()
     leaves = _tree_nodes(labelled, FIRST_TREES, TREES - FIRST_TREES)
     parts = leaves.where("not tight").select(part, "doc_id").union(_outsiders(leaves))
-    groups = _candidates(parts, sketches, threshold).join(compared.select("group").distinct(), "group", "left_anti")
+    groups = _candidates(parts, sketches, threshold).join(compared.select("group").distinct(), "group", "left_anti").checkpoint()
     mixed = groups.join(labelled.select("doc_id", "component"), "doc_id").groupBy("group")
     mixed = mixed.agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     more = _confirmed(groups.join(mixed.select("group"), "group"), texts, size, threshold).checkpoint()
