@@ -15,7 +15,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.plans.streams import run_sensor_rollup
+from tidemark.plans.streams import market_rollup_table, run_market_rollup, run_sensor_rollup
+from tidemark.schemas import MESSAGE_LOG
 from tidemark.sources.text import read_text_stream
 from tidemark.streaming import queries as Q
 
@@ -93,6 +94,31 @@ def test_late_rows_are_dropped_per_window(spark):
     }
 
 
+def test_market_rollup_resumes_after_a_timestamp_in_milliseconds(spark):
+    """Made-up orders: one far-off event time must not make the orders after a restart late."""
+    root = tempfile.mkdtemp(prefix="market-restart-")
+
+    def arrive(batch: int, timestamps: list[int]) -> None:
+        values = [
+            json.dumps({"symbol": "AAA", "trade_type": "day", "timestamp": t, "bid_price": 2.0, "order_quantity": 5})
+            for t in timestamps
+        ]
+        rows = [(None, v.encode(), "orders", 0, 10 * batch + i, datetime(2024, 1, 1), 0) for i, v in enumerate(values)]
+        log = spark.createDataFrame(rows, MESSAGE_LOG)
+        log.coalesce(1).write.mode("append").parquet(f"{root}/log")
+
+    arrive(0, [BASE + 60, (BASE + 60) * 1000])
+    run_market_rollup(spark, f"{root}/log", f"{root}/job")
+    arrive(1, [BASE + 3660])
+    run_market_rollup(spark, f"{root}/log", f"{root}/job")
+    arrive(2, [BASE + 7260, (BASE + 7260) * 1000])
+    run_market_rollup(spark, f"{root}/log", f"{root}/job")
+    table = market_rollup_table(spark, f"{root}/job")
+    starts = {r["start"] - BASE for r in table.select(F.unix_seconds("start_time").alias("start")).collect()}
+    assert {s for s in starts if s < 10**9} == {-600, -300, 0, 3000, 3300, 3600}
+    assert len([s for s in starts if s > 10**9]) == 3
+
+
 def test_without_the_catch_up_batch_nothing_is_dropped(spark):
     script = [b for i, b in enumerate(LATE_SCRIPT) if i != 2]
     assert _averages(spark, script) == {

@@ -169,17 +169,30 @@ def run_sensor_rollup(
 
 def run_market_rollup(
     spark: SparkSession, log_dir: str, root: str, max_files_per_trigger: int = 1, query_name: str = "market_rollup"
-):
-    """Run or resume the market rollup over a folder of order-log files until it has caught up."""
+) -> None:
+    """Run or resume the market rollup over a folder of order-log files until it has caught up.
+
+    Orders with timestamps in milliseconds have a query of their own, so that their far-off
+    event times don't make later orders late. ``market_rollup_table`` reads both results.
+    """
     use_utc(spark)
-    log = read_log_stream(
-        spark, log_dir, max_files_per_trigger=max_files_per_trigger
-    )
-    query = Q.start_market_rollup(
-        spark, log, f"{root}/market_order_agg", f"{root}/checkpoints/rollup", query_name, trigger=Q.DRAIN_TRIGGER
-    )
-    Q.drain(query)
-    return query
+    for ahead, suffix in ((False, ""), (True, "_ahead")):
+        query = Q.start_market_rollup(
+            spark,
+            read_log_stream(spark, log_dir, max_files_per_trigger=max_files_per_trigger),
+            f"{root}/market_order_agg{suffix}",
+            f"{root}/checkpoints/rollup{suffix}",
+            query_name + suffix,
+            trigger=Q.DRAIN_TRIGGER,
+            in_milliseconds=ahead,
+        )
+        Q.drain(query)
+
+
+def market_rollup_table(spark: SparkSession, root: str) -> DataFrame:
+    """Both results of ``run_market_rollup`` as one table, read as last write wins."""
+    on_time = Q.market_table_latest(spark, f"{root}/market_order_agg")
+    return on_time.unionByName(Q.market_table_latest(spark, f"{root}/market_order_agg_ahead"))
 
 
 SCHEDULE_REPORT = T.StructType(

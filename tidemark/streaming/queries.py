@@ -222,9 +222,20 @@ def start_readings_rollup(
     return start_query(writer, checkpoint_dir, query_name, trigger, state_partitions)
 
 
-def market_rollup_frame(log_stream: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """The market rollup of an order-log stream; rows without symbol, type or time are left out."""
+#: Epoch values from here on are taken for milliseconds: as seconds they lie past the year 5000.
+MILLISECONDS_FROM = 100_000_000_000
+
+
+def market_rollup_frame(
+    log_stream: DataFrame, delay: str = WATERMARK_DELAY, in_milliseconds: bool | None = None
+) -> DataFrame:
+    """The market rollup of an order-log stream; rows without symbol, type or time are left out.
+
+    ``in_milliseconds`` keeps only the orders whose timestamps are, or aren't, in milliseconds.
+    """
     orders = decode_orders(log_stream.select(payload_text("value").alias("payload")), keep=[])
+    if in_milliseconds is not None:
+        orders = orders.where((F.col("timestamp") >= MILLISECONDS_FROM) == F.lit(in_milliseconds))
     used = usable_orders(orders).withWatermark("event_time", delay)
     return window_rollup(used, ["symbol", "trade_type"], market_measures())
 
@@ -238,13 +249,17 @@ def start_market_rollup(
     trigger: dict | None = None,
     sort_batches: bool = False,
     state_partitions: int | None = None,
+    in_milliseconds: bool | None = None,
 ) -> StreamingQuery:
     """Stream the order topic into the keyed market table, closed windows only.
 
-    ``sort_batches`` writes each micro-batch sorted by symbol.
+    ``sort_batches`` writes each micro-batch sorted by symbol. One timestamp in milliseconds
+    moves the watermark so far ahead that all later orders are late. A query that is to see
+    several micro-batches should therefore take one kind of timestamp, by ``in_milliseconds``,
+    and a second query with its own checkpoint and table the other.
     """
     use_utc(spark)
-    frame = market_rollup_frame(log_stream)
+    frame = market_rollup_frame(log_stream, in_milliseconds=in_milliseconds)
     sort_by = ["symbol"] if sort_batches else None
     writer = frame.writeStream.outputMode("append").foreachBatch(_keyed_batch_writer(table_dir, sort_by))
     return start_query(writer, checkpoint_dir, query_name, trigger, state_partitions)
