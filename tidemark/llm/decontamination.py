@@ -1,16 +1,18 @@
 """Benchmark items that leaked into documents, paraphrases included.
 
-1. Items become TF-IDF vectors over the benchmark's own words, with document frequencies from
-   the whole corpus. A randomised singular value decomposition, whose products are summed over
-   partitions, gives the latent directions in which items vary. Only these can point to a leak.
-2. Every document is read in overlapping passages; each is projected into that space, and the
-   items with a high cosine are candidates.
+1. An item leaked if enough of its words stand in order in one window of a document. So many of
+   its words may be missing there and no more; of any larger selection of its words, the window
+   holds the rest at least. Each item is looked up by such a selection, its rarest words by
+   document frequency, which ordinary text seldom brings together.
+2. Every document is read once against an index of these words. Windows with enough of them are
+   candidates. None that the next step would confirm is left out, whatever the number of items,
+   the size of the corpus or the words around a leak.
 3. A candidate is confirmed by the longest common subsequence of the item's words and the
-   passage's surroundings. If that covers nearly all of the item, it leaked. If it covers only
-   the larger part, as in a paraphrase, the item's answer must be there too.
+   window. If that covers nearly all of the item, it leaked. If it covers only the larger part,
+   as in a paraphrase, the item's answer must be there too.
 
-Items are handled in blocks of a fixed number, so the space and the vectors that go to the
-executors are bounded however large the benchmark is.
+Items are handled in blocks of a fixed number, so the index that goes to the executors is
+bounded however large the benchmark is.
 """
 
 from __future__ import annotations
@@ -23,13 +25,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import split_words, text_chunks
+from tidemark.llm.words import Words, split_words, text_chunks
 from tidemark.session import read_table
 
 BLOCK_ITEMS = 2000
-RANK = 200
-STEP = 24  # words between passages; a passage has twice as many
-COSINE = 0.3
+STEP = 24  # words between windows; a window has twice as many, and as many as the item
 COPIED = 0.8  # share of an item's words, in order, that proves a copy
 PARAPHRASED = 0.6  # share that needs the answer as well
 
@@ -52,23 +52,16 @@ def answer_of(text: str) -> str:
     return re.split(r"(?<=[.?!])\s+", text.strip())[-1]
 
 
-class _Space:
-    """Vocabulary, weights and latent directions of one block of items."""
+def _places(vocabulary: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Place of each hash in a sorted vocabulary, or its length for those it lacks."""
+    at = np.searchsorted(vocabulary, hashes)
+    at[at == len(vocabulary)] = 0
+    return np.where(vocabulary[at] == hashes, at, len(vocabulary))
 
-    def __init__(self, vocabulary: np.ndarray) -> None:
-        self.vocabulary = vocabulary
-        self.weights = np.ones(len(vocabulary) + 1, np.float32)  # the last is that of any other word
-        self.basis = np.zeros((len(vocabulary) + 1, 0), np.float32)
 
-    def index(self, hashes: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.vocabulary, hashes)
-        at[at == len(self.vocabulary)] = 0
-        return np.where(self.vocabulary[at] == hashes, at, len(self.vocabulary))
-
-
-def _document_weights(documents: DataFrame, space: _Space) -> np.ndarray:
-    """Inverse document frequencies of the vocabulary over all documents."""
-    n = len(space.vocabulary)
+def _document_counts(documents: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+    """Number of documents that hold each word of the vocabulary."""
+    n = len(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(n + 1, np.int64)
@@ -76,53 +69,65 @@ def _document_weights(documents: DataFrame, space: _Space) -> np.ndarray:
             for low, high in text_chunks(batch.column(0)):
                 words = split_words(batch.column(0).slice(low, high - low), lower=True)
                 document = np.repeat(np.arange(high - low), np.diff(words.first))
-                seen = np.zeros((high - low) * (n + 1), bool) if (high - low) * n < 2e7 else None
-                key = document * (n + 1) + space.index(words.hashes)
-                if seen is None:
-                    key = np.unique(key)
-                else:
+                key = document * (n + 1) + _places(vocabulary, words.hashes)
+                if (high - low) * n < 2e7:
+                    seen = np.zeros((high - low) * (n + 1), bool)
                     seen[key] = True
                     key = np.flatnonzero(seen)
+                else:
+                    key = np.unique(key)
                 totals += np.bincount(key % (n + 1), minlength=n + 1)
-                totals[n] += high - low - (key % (n + 1) == n).sum()  # the last place counts documents
-        yield pa.record_batch([pa.array(np.arange(n + 1)), pa.array(totals)], ["word", "n"])
+        yield pa.record_batch([pa.array(np.arange(n)), pa.array(totals[:n])], ["word", "n"])
 
     counts = documents.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     table = counts.toArrow()
-    found = np.zeros(n + 1)
+    found = np.zeros(n, np.int64)
     found[table["word"].to_numpy()] = table["n"].to_numpy()
-    return np.log((1 + found[n]) / (1 + np.append(found[:n], 0)) + 1e-3).clip(0.01).astype(np.float32)
-
-
-def _item_matrix(texts: pa.Array, space: _Space) -> np.ndarray:
-    words = split_words(texts, lower=True)
-    row = np.repeat(np.arange(len(texts)), np.diff(words.first))
-    out = np.zeros((len(texts), len(space.weights)), np.float32)
-    np.add.at(out, (row, space.index(words.hashes)), 1)
-    out *= space.weights
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-6)
-
-
-def latent_basis(items: DataFrame, space: _Space, rank: int, passes: int = 2) -> np.ndarray:
-    """Orthonormal directions of the items' TF-IDF rows: a randomised range finder with power passes."""
-    basis = np.random.default_rng(3).normal(size=(len(space.weights), rank)).astype(np.float32)
-    for _ in range(passes):
-        now = basis
-
-        def product(batches: Iterator[pa.RecordBatch], now: np.ndarray = now) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(now)
-            for batch in batches:
-                for low in range(0, len(batch), 500):
-                    rows = _item_matrix(batch.column("text").slice(low, 500), space)
-                    total += rows.T @ (rows @ now)
-            if total.any():
-                yield pa.record_batch([pa.array([total.tobytes()])], ["part"])
-
-        total = np.zeros_like(basis)
-        for row in items.select("text").mapInArrow(product, "part binary").toLocalIterator():
-            total += np.frombuffer(row.part, np.float32).reshape(total.shape)
-        basis = np.linalg.qr(total)[0].astype(np.float32)
-    return basis
+    return found
+
+
+class _Index:
+    """The rarest words of each item, and how many of them any leak of the item holds."""
+
+    def __init__(self, items: list[np.ndarray], vocabulary: np.ndarray, counts: np.ndarray) -> None:
+        self.sizes = np.array([len(words) for words in items])
+        self.least = np.zeros(len(items), np.int64)
+        pairs = []
+        for item, words in enumerate(items):
+            needed = next(n for n in range(1, len(words) + 1) if n / len(words) >= PARAPHRASED)
+            self.least[item] = -(-needed // 3)
+            places = np.searchsorted(vocabulary, words)
+            rarest = places[np.argsort(counts[places], kind="stable")][: len(words) - needed + self.least[item]]
+            pairs.append(np.unique(rarest) * len(items) + item)
+        word, self.items = np.divmod(np.sort(np.concatenate(pairs)), len(items))
+        used, first = np.unique(word, return_index=True)
+        self.vocabulary = vocabulary[used]
+        self.first = np.append(first, [len(word), len(word)])  # words the index lacks have no items
+
+    def candidates(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        """Document, item, and the ends of each window that holds enough of the item's rarest words."""
+        place = _places(self.vocabulary, words.hashes)
+        at = np.flatnonzero(place < len(self.vocabulary))
+        first, n = self.first[place[at]], np.diff(self.first)[place[at]]
+        within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        key = np.sort(self.items[np.repeat(first, n) + within] * len(words.hashes) + np.repeat(at, n))
+        item, at = np.divmod(key, max(len(words.hashes), 1))
+        last = np.arange(len(key)) + self.least[item] - 1
+        fits = np.flatnonzero(last < len(key))
+        fits = fits[item[last[fits]] == item[fits]]
+        fits = fits[at[last[fits]] - at[fits] < 2 * STEP + 2 * (self.sizes[item[fits]] // 2)]
+        item, low, high = item[fits], at[fits], at[last[fits]]
+        document = np.searchsorted(words.first, low, side="right") - 1
+        start, stop = words.first[document], words.first[document + 1]
+        around = self.sizes[item] // 2
+        # Windows by number: the first that reaches the last of the words, to the last that begins before the first.
+        begin = np.maximum((high - start - 2 * STEP - around) // STEP + 1, 0)
+        end = np.minimum((low - start + around) // STEP, (stop - start - 1) // STEP)
+        n = np.where(high < stop, np.maximum(end - begin + 1, 0), 0)
+        number = np.repeat(begin, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        for d, i, k in np.unique(np.stack([np.repeat(document, n), np.repeat(item, n), number], 1), axis=0).tolist():
+            a, half = int(words.first[d]) + k * STEP, int(self.sizes[i]) // 2
+            yield d, i, max(int(words.first[d]), a - half), min(int(words.first[d + 1]), a + 2 * STEP + half)
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -147,21 +152,19 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def _block_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     rows = items.orderBy("item_id", "text").toArrow()  # about BLOCK_ITEMS
+    if not len(rows):
+        return documents.sparkSession.createDataFrame([], "doc_id long, item_id long, common double")
     texts = rows["text"].combine_chunks()
     texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
     own = split_words(texts, lower=True)
-    space = _Space(np.unique(own.hashes))
-    space.weights = _document_weights(documents, space)
-    space.basis = latent_basis(items, space, min(RANK, len(texts)))
-    vectors = _item_matrix(texts, space) @ space.basis
-    vectors = (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)).T.copy()
-    item_words = [own.hashes[a:b].tolist() for a, b in zip(own.first, own.first[1:], strict=False)]
+    item_hashes = [own.hashes[a:b] for a, b in zip(own.first, own.first[1:], strict=False)]
+    vocabulary = np.unique(own.hashes)
+    index = _Index(item_hashes, vocabulary, _document_counts(documents, vocabulary))
+    item_words = [hashes.tolist() for hashes in item_hashes]
     answers = [a or answer_of(t) for a, t in zip(rows["answer"].to_pylist(), texts.to_pylist(), strict=True)]
     answers = split_words(pa.array(answers, pa.string()), lower=True)
     answer_words = [answers.hashes[a:b].tolist() for a, b in zip(answers.first, answers.first[1:], strict=False)]
     ids = rows["item_id"].to_numpy()
-    weighted = space.basis * space.weights[:, None]
-    weighted[-1] = 0
 
     def leaked(item: int, near: list) -> float:
         words, answer = item_words[item], answer_words[item]
@@ -174,27 +177,10 @@ def _block_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
         for batch in batches:
             for low, high in text_chunks(batch.column("text")):
                 words = split_words(batch.column("text").slice(low, high - low), lower=True)
-                index = space.index(words.hashes)
-                counts = np.diff(words.first)
-                steps = -(-counts // STEP)
-                place = np.concatenate([[0], np.cumsum(steps)])
-                document = np.repeat(np.arange(len(counts)), steps)
-                starts = words.first[document] + (np.arange(place[-1]) - place[document]) * STEP
                 best: dict[tuple[int, int], float] = {}
-                for a in range(0, len(starts), 1000):
-                    b = min(a + 1001, len(starts))  # one more, for the last passage's second half
-                    end = starts[b] if b < len(starts) else len(index)
-                    halves = np.add.reduceat(weighted[index[starts[a] : end]], starts[a:b] - starts[a])
-                    energy = np.add.reduceat(space.weights[index[starts[a] : end]] ** 2, starts[a:b] - starts[a])
-                    joined = document[a + 1 : b] == document[a : b - 1]
-                    halves[:-1] += halves[1:] * joined[:, None]
-                    energy[:-1] += energy[1:] * joined
-                    cosine = (halves @ vectors) / np.sqrt(energy)[:, None]
-                    for p, item in zip(*np.nonzero(cosine >= COSINE), strict=True):
-                        at, of, size = starts[a + p], document[a + p], len(item_words[item])
-                        near = words.hashes[max(words.first[of], at - size // 2) : min(words.first[of + 1], at + 2 * STEP + size // 2)]
-                        if common := leaked(item, near.tolist()):
-                            best[of, item] = max(common, best.get((of, item), 0))
+                for of, item, start, stop in index.candidates(words):
+                    if common := leaked(item, words.hashes[start:stop].tolist()):
+                        best[of, item] = max(common, best.get((of, item), 0))
                 if best:
                     of, item = np.array(list(best)).T
                     found = [batch.column("doc_id").take(pa.array(low + of)), pa.array(ids[item]), pa.array(list(best.values()))]
