@@ -1,3 +1,4 @@
+import itertools
 import random
 
 from tidemark.llm.decontamination import find_leaks
@@ -22,6 +23,16 @@ def test_every_copy_is_found_for_a_benchmark_of_2000_items(spark):
     assert found(spark, documents, items) >= {(i, i) for i, _ in items}
 
 
+def test_a_short_item_of_common_words_is_found_among_rare_ones(spark):
+    rng = random.Random(5)
+    common = [f"c{i}" for i in range(40)]
+    items = [(i, " ".join(rng.sample(common, 12))) for i in range(20)]
+    rare = itertools.count()
+    documents = [(i, " ".join([*(f"r{next(rare)}" for _ in range(50)), text, *(f"r{next(rare)}" for _ in range(50))])) for i, text in items]
+    documents += [(100 + i, " ".join(w for c in rng.sample(common, 30) for w in (c, *(f"r{next(rare)}" for _ in range(20))))) for i in range(2000)]
+    assert found(spark, documents, items) == {(i, i) for i, _ in items}
+
+
 def test_copies_and_paraphrases_of_any_length(spark):
     rng = random.Random(6)
     items, documents = [], [(None, "a"), (-1, None), (-2, ""), (-3, " \n")]
