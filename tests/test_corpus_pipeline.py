@@ -1,0 +1,41 @@
+from collections import Counter
+
+from corpus_pipeline import drop_leaks, keep_first_copies, mix
+
+COLUMNS = "doc_id long, text string, source string"
+
+
+def text_of(name, n=40):
+    return " ".join(f"{name}{i}" for i in range(n))
+
+
+def counts(df):
+    return Counter((r.doc_id, r.text) for r in df.collect())
+
+
+def test_near_copies_leave_one_row_of_each_document(spark):
+    a, b, c = map(text_of, "abc")
+    rows = [(1, a, "s"), (1, a, "s"), (2, a + " end", "s"), (3, None, "s"), (3, None, "s"), (4, "", "s")]
+    rows += [(None, a, "s"), (None, b, "s"), (None, b, "s"), (None, b + " end", "t"), (None, c, "t"), (None, None, "s")]
+    left = counts(keep_first_copies(spark, spark.createDataFrame(rows, COLUMNS), ""))
+    assert sum(n for (_, text), n in left.items() if text in (b, b + " end")) == 1
+    assert {k: n for k, n in left.items() if k[1] not in (b, b + " end")} == dict.fromkeys(
+        [(1, a), (3, None), (4, ""), (None, c), (None, None)], 1
+    )
+
+
+def test_leaks_go_from_documents_without_an_id_too(spark, tmp_path):
+    spark.createDataFrame([(7, text_of("q"))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    leak, clean = f"x {text_of('q')} y", text_of("a")
+    rows = [(1, leak, "s"), (1, leak, "s"), (None, leak, "s"), (2, clean, "s"), (None, clean, "s"), (None, None, "s")]
+    left = counts(drop_leaks(spark, spark.createDataFrame(rows, COLUMNS), str(tmp_path)))
+    assert left == {(2, clean): 1, (None, clean): 1, (None, None): 1}
+
+
+def test_mix_takes_repeated_rows_once_and_rows_without_an_id(spark):
+    a, b, c = map(text_of, "abc")
+    rows = [(1, a, "s")] * 3 + [(None, b, "s")] * 2 + [(None, c, "s"), (2, None, "s")]
+    mixed = mix(spark, spark.createDataFrame(rows, COLUMNS), "")
+    assert mixed.columns == ["doc_id", "text", "source", "copies"]
+    assert {(r.doc_id, r.text, r.copies) for r in mixed.collect()} == {(1, a, 1), (None, b, 1), (None, c, 1)}
+    assert mixed.count() == 3
