@@ -21,6 +21,8 @@ CHUNK_BYTES = 2_000_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+_PLAIN = np.arange(256, dtype=np.uint8)
+_PLAIN[[i for i in range(0x21, 0x7F) if not chr(i).isalnum()]] = 0x20
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -84,8 +86,8 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tup
         at = to
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Words of a string column; a null text has none."""
+def split_words(texts: pa.Array, lower: bool = False, plain: bool = False) -> Words:
+    """Words of a string column; a null text has none. With `plain`, punctuation parts words as a blank does."""
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -93,6 +95,11 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     offsets = offsets - offsets[0]
     if lower:
         data = _LOWER[data]
+    if plain:
+        data = _PLAIN[data]
+        # Typographic quotes, dashes and bullets (U+2000 to U+203F) start with these two bytes.
+        at = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))
+        data[at] = data[at + 1] = data[at + 2] = 0x20
     is_word = ~_SPACE[data]
     begins, ends = is_word.copy(), is_word.copy()
     begins[1:] &= ~is_word[:-1]
