@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.words import text_chunks
@@ -25,7 +25,7 @@ SPAN = 64  # bytes
 HIDDEN = 8  # numbers of a direction's state
 PAD = 256  # stands for the place after a text's last byte
 SPANS = 2048  # that take a step together
-SAMPLE = 1000  # documents of a language that the network is trained on, at most
+SAMPLE = 1000  # documents of a language that the network is trained on, about
 PIECES = 8  # spans of each of them, at most
 STEPS = 500
 UNKNOWN = "und"
@@ -169,13 +169,16 @@ def fit(rows: np.ndarray, languages: np.ndarray, count: int, steps: int = STEPS,
 def train(documents: DataFrame, sample: int = SAMPLE, steps: int = STEPS) -> tuple[Network, list[str]]:
     """Learn the languages of `documents` (`doc_id`, `text`, `lang`): the network and the languages' names.
 
-    Of each language at most `sample` documents are used, chosen by a hash of their id, and at most
+    Of each language about `sample` documents are used, chosen by a hash of their id, and at most
     `PIECES` spans of each, spread evenly over the text. Rows without language or text are left
-    out. Without any row there is no language to predict.
+    out, and an id counts once. Without any row there is no language to predict.
     """
-    known = documents.where("lang is not null and text is not null and length(text) > 0")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text"))
-    chosen = known.select("doc_id", "lang", "text", F.row_number().over(order).alias("place")).where(F.col("place") <= sample)
+    known = documents.where("lang is not null and length(text) > 0")
+    counts = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
+    if not counts:
+        return new_network(0), []
+    shares = F.create_map(*(F.lit(x) for name, count in counts.items() for x in (name, sample / count)))
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,10 +186,12 @@ def train(documents: DataFrame, sample: int = SAMPLE, steps: int = STEPS) -> tup
                 rows, first = spans(batch.column("text").slice(low, high - low))
                 some = [np.unique(np.linspace(a, b - 1, PIECES).astype(int)) for a, b in zip(first, first[1:], strict=False)]
                 pieces = pa.array([rows[s].tobytes() for s in some])
-                yield pa.record_batch([*batch.select(["lang", "place"]).slice(low, high - low), pieces], ["lang", "place", "rows"])
+                yield pa.record_batch([*batch.select(["doc_id", "lang"]).slice(low, high - low), pieces], ["doc_id", "lang", "rows"])
 
-    table = chosen.select("lang", "place", "text").mapInArrow(cut, "lang string, place int, rows binary").toArrow()
-    table = table.sort_by([("lang", "ascending"), ("place", "ascending")])
+    chosen = known.where(place < shares[F.col("lang")]).select("doc_id", "lang", "text")
+    cuts = chosen.mapInArrow(cut, chosen.select("doc_id", "lang").schema.add("rows", "binary"))
+    # Ordered by id, so that training doesn't depend on how the rows are spread.
+    table = cuts.groupBy("doc_id").agg(F.min(F.struct("lang", "rows")).alias("one")).select("doc_id", "one.*").toArrow().sort_by("doc_id")
     names = sorted(set(table["lang"].to_pylist()))
     if not names:
         return new_network(0), names
