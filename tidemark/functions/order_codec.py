@@ -87,3 +87,11 @@ def order_key_rejects(orders: DataFrame, keep: list[str] | tuple[str, ...] = ("p
     """Decoded orders the rollup leaves out, with the first missing field as reason."""
     reason = order_key_reason()
     return orders.select(*keep, reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def partly_read(df: DataFrame) -> DataFrame:
+    """Orders with at least one unreadable field: partition, offset, lost_fields (in wire order) and the raw value."""
+    keep = ["partition", "offset", "value"]
+    lost = F.array_compact(F.array(*[F.when(F.col(name).isNull(), F.lit(name)) for name in ORDER_FIELDS]))
+    found = decode_orders(df, keep=keep).select("partition", "offset", lost.alias("lost_fields"), "value")
+    return found.where(F.size("lost_fields") > 0)

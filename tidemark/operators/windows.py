@@ -70,6 +70,36 @@ def window_rollup(
     return grouped.select(*out_cols, *[F.col(n) for n in agg_names])
 
 
+def price_bars(orders: DataFrame, tie_order: list[str], size: str = WINDOW_SIZE) -> DataFrame:
+    """Open, high, low, close, volume and volume-weighted price per symbol and tumbling window.
+
+    Orders stand in order of event time, then ``tie_order``. Orders without a
+    quantity count for the prices only; the weighted price is null without volume.
+    Everything is one aggregation, combined before the shuffle.
+    """
+    order = F.struct("event_time", *tie_order)
+    quantity = F.col("order_quantity")
+    bars = orders.groupBy("symbol", F.window("event_time", size).alias("window")).agg(
+        F.min_by("bid_price", order).alias("open_price"),
+        F.max("bid_price").alias("high_price"),
+        F.min("bid_price").alias("low_price"),
+        F.max_by("bid_price", order).alias("close_price"),
+        F.sum(quantity).alias("volume"),
+        F.sum(F.col("bid_price") * quantity).alias("value"),
+    )
+    return bars.select(
+        "symbol",
+        F.col("window.start").alias("start_time"),
+        F.col("window.end").alias("end_time"),
+        "open_price",
+        "high_price",
+        "low_price",
+        "close_price",
+        "volume",
+        F.when(F.col("volume") != 0, F.col("value") / F.col("volume")).alias("vwap"),
+    )
+
+
 def window_membership(
     df: DataFrame,
     keep: list[str],

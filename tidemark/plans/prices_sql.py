@@ -102,16 +102,16 @@ FROM price_messages WHERE "partition" IN (0, 1)
 # Strict decode of price records: the first reject reason, or the typed fields.
 PRICE_VERDICT_CTE = r"""
 price_src AS (
-  SELECT "partition", "offset", decode(value) AS s FROM price_messages
+  SELECT "partition", "offset", "timestamp" AS broker_time, decode(value) AS s FROM price_messages
 ),
 price_json AS (
-  SELECT "partition", "offset",
+  SELECT "partition", "offset", broker_time,
          CASE WHEN json_valid(s) THEN CASE WHEN json_type(s) = 'OBJECT' THEN s END END AS js,
          coalesce(CASE WHEN json_valid(s) THEN json_type(s) = 'OBJECT' END, false) AS is_obj
   FROM price_src
 ),
 price_verdict AS (
-  SELECT "partition", "offset",
+  SELECT "partition", "offset", broker_time,
     json_extract_string(js, '$.date') AS date,
     json_extract_string(js, '$.symbol') AS symbol,
     CAST(json_extract_string(js, '$.price') AS DOUBLE) AS price_value,
@@ -135,3 +135,18 @@ PRICE_DECODE_STRICT_SQL = (
 PRICE_DECODE_REJECTS_SQL = (
     "WITH " + PRICE_VERDICT_CTE + r"""SELECT "partition", "offset", reason FROM price_verdict WHERE reason IS NOT NULL"""
 )
+
+PRICE_DAILY_CHANGE_SQL = (
+    "WITH "
+    + PRICE_VERDICT_CTE
+    + r""",
+current AS (
+  SELECT symbol, date, last(price_value ORDER BY broker_time, "partition", "offset") AS price
+  FROM price_verdict WHERE reason IS NULL GROUP BY symbol, date
+),
+dated AS (
+  SELECT *, lag(date) OVER w AS previous_date, lag(price) OVER w AS previous_price
+  FROM current WINDOW w AS (PARTITION BY symbol ORDER BY date)
+)
+SELECT *, CASE WHEN previous_price <> 0 THEN price / previous_price - 1 END AS change FROM dated"""
+)

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the registry jobs, over tables registered by name."""
 
+from tidemark.plans.sensor_sql import SENSOR_WINDOW_STATS_CTE
+
 REGISTRY_CELLS_CTE = r"""
 registry_header AS (
   SELECT string_split(line, ';') AS names FROM registry_lines WHERE line_no = 0 ORDER BY file_name LIMIT 1
@@ -53,3 +55,30 @@ FROM (
   LIMIT 10
 )
 """
+
+REGISTRY_LATEST_CTE = r"""
+registry_latest AS (
+  SELECT DISTINCT ON (sensor_uuid) *
+  FROM (
+    SELECT nullif(f[1], '') AS sensor_uuid, nullif(f[2], '') AS site, nullif(f[3], '') AS model,
+           CAST(nullif(f[4], '') AS INTEGER) AS floor_level, CAST(nullif(f[5], '') AS BIGINT) AS serial_no,
+           CAST(nullif(f[6], '') AS DATE) AS installed_on, CAST(nullif(f[7], '') AS DOUBLE) AS calibration_offset,
+           CAST(nullif(f[8], '') AS BOOLEAN) AS active, nullif(f[9], '') AS notes, file_name, line_no
+    FROM (SELECT file_name, line_no, string_split(line, ';') AS f FROM registry_lines WHERE line_no > 0)
+  )
+  WHERE sensor_uuid IS NOT NULL
+  ORDER BY sensor_uuid, file_name DESC, line_no DESC
+)
+"""
+
+REGISTRY_LATEST_SQL = "WITH " + REGISTRY_LATEST_CTE + "SELECT * FROM registry_latest"
+
+SENSOR_REGISTRY_JOIN_SQL = (
+    "WITH "
+    + SENSOR_WINDOW_STATS_CTE
+    + ","
+    + REGISTRY_LATEST_CTE
+    + r"""SELECT w.sensor_uuid, start_time, end_time, site, model, calibration_offset, temp_avg,
+       temp_avg + calibration_offset AS temp_calibrated, humidity_avg, max_radiation_level
+FROM sensor_windows w LEFT JOIN registry_latest r ON w.sensor_uuid = r.sensor_uuid"""
+)

@@ -23,8 +23,18 @@ from tidemark.functions.sensor_codec import (
 )
 from tidemark.functions.text import payload_text
 from tidemark.operators.keyed import conform_sensor_result
-from tidemark.operators.windows import closed_windows_once, sensor_measures, window_membership, window_rollup
+from tidemark.operators.ordered import highest_before
+from tidemark.operators.outages import find_outages
+from tidemark.operators.windows import (
+    WATERMARK_DELAY,
+    closed_windows_once,
+    sensor_measures,
+    window_membership,
+    window_rollup,
+)
+from tidemark.schemas import SENSOR_KEY, SENSOR_RESULT
 from tidemark.session import fresh_dir, read_table, shared_root, table_path, use_utc
+from tidemark.sinks import keyed_table
 from tidemark.sources.logs import read_log
 
 SENSOR_LOG = "sensor_messages"
@@ -137,3 +147,55 @@ def quarantine_tables(spark: SparkSession, decoded_dir: str) -> tuple[DataFrame,
         "value", "topic", "partition", "offset", F.col("broker_timestamp").alias("timestamp"), "reason"
     )
     return readings, quarantine
+
+
+def sensor_late_repair(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Windows whose streamed averages miss late readings, with their full values, which replace them in the keyed table.
+
+    A reading is late for a window that the watermark had closed when it came:
+    one ending at least 5 minutes before the newest event time among readings
+    with an earlier broker time. ``table_dir`` is the keyed sensor table to
+    repair; without one, a new table holds the repaired rows.
+    """
+    log = sensor_log(spark, data_dir).select(F.col("timestamp").alias("broker_time"), payload_text("value").alias("payload"))
+    readings = decode_sensor(log, keep=["broker_time"])
+    readings = highest_before(readings, "broker_time", "event_time", "newest")
+    readings = readings.withColumn("watermark", F.col("newest") - F.expr(f"INTERVAL {WATERMARK_DELAY}"))
+    measures = ["ambient_temperature", "humidity", "radiation_level"]
+    windows = window_membership(readings, ["sensor_uuid", *measures, "watermark"])
+    late = F.count_if(F.col("end_time") <= F.col("watermark")).alias("late_readings")
+    # One aggregation counts the late readings and has the full values at hand, so no window is looked up again.
+    stats = windows.groupBy(*SENSOR_KEY).agg(late, F.count("*").alias("readings"), *sensor_measures())
+    repaired = stats.where("late_readings > 0").checkpoint()
+    keyed_table.upsert(
+        spark, conform_sensor_result(repaired), table_dir or fresh_dir(spark, "sensor-repaired"), SENSOR_RESULT, SENSOR_KEY
+    )
+    return repaired
+
+
+def sensor_outages(spark: SparkSession, data_dir: str, longest_gap: int = 900) -> DataFrame:
+    """When each sensor fell silent for more than ``longest_gap`` seconds, and when it came back, if it did.
+
+    The log's newest message, readable or not, tells how far the log goes.
+    """
+    newest = sensor_log(spark, data_dir).select(F.max("timestamp")).scalar()
+    return find_outages(sensor_readings(spark, data_dir), newest, longest_gap)
+
+
+def sensor_resend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every position at which a sensor payload was sent again, beside its first position.
+
+    Only accepted messages count. Copies share a position and count once.
+    """
+    log = sensor_log(spark, data_dir).withColumnRenamed("timestamp", "sent_at")
+    keep = ["topic", "partition", "offset", "sent_at", "value"]
+    sent = decode_sensor(log.select(*keep, payload_text("value").alias("payload")), keep=keep)
+    # A digest stands for the payload, so the shuffles carry no message texts.
+    sent = sent.select(*keep[:-1], "sensor_uuid", F.sha2("value", 256).alias("payload")).dropDuplicates(keep[:3])
+    place = F.struct("sent_at", "partition", "offset")
+    first = sent.groupBy("topic", "payload").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
+    again = sent.join(first, ["topic", "payload"]).where(place != F.col("first"))
+    return again.select(
+        *keep[:-1], "sensor_uuid", F.col("first.partition").alias("first_partition"),
+        F.col("first.offset").alias("first_offset"), F.col("first.sent_at").alias("first_sent_at"),
+    )

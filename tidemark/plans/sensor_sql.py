@@ -7,15 +7,15 @@ it in DuckDB over the same tables and compare it with the Spark job.
 # Strict decode of every sensor message: typed fields and the first reject reason.
 SENSOR_VERDICT_CTE = r"""
 sensor_src AS (
-  SELECT "partition", "offset", decode(value) AS s FROM sensor_messages
+  SELECT topic, "partition", "offset", "timestamp" AS broker_time, value, decode(value) AS s FROM sensor_messages
 ),
 sensor_json AS (
-  SELECT "partition", "offset", s,
+  SELECT *,
          CASE WHEN s IS NOT NULL AND json_valid(s) THEN s END AS js
   FROM sensor_src
 ),
 sensor_facts AS (
-  SELECT "partition", "offset",
+  SELECT topic, "partition", "offset", broker_time, value,
          js IS NOT NULL AND json_type(js) = 'OBJECT' AS is_obj,
          json_type(js, '$.sensor_uuid') AS t_uuid,
          json_type(js, '$.photosensor') AS t_photo,
@@ -147,3 +147,65 @@ WHERE end_time <= (SELECT max(event_time) FROM sensor) - INTERVAL 5 MINUTE"""
 SENSOR_ROLLUP_BACKFILL_SQL = SENSOR_RESULT_CONFORM_SQL
 
 TOPIC_STREAM_LAND_SQL = "SELECT * FROM sensor_messages"
+
+# Readings with the broker time of their message.
+SENSOR_SENT_CTE = SENSOR_VERDICT_CTE + r""",
+sensor_sent AS (
+  SELECT topic, "partition", "offset", broker_time, value, s_uuid AS sensor_uuid,
+         CAST(s_rad AS DOUBLE) AS radiation_level, CAST(s_hum AS DOUBLE) AS humidity,
+         CAST(s_temp AS DOUBLE) AS ambient_temperature, CAST(CAST(s_ts AS DOUBLE) AS BIGINT) AS seconds,
+         to_timestamp(CAST(CAST(s_ts AS DOUBLE) AS BIGINT)) AS event_time
+  FROM sensor_verdict WHERE reason IS NULL
+)
+"""
+
+# The newest event of all messages sent earlier decides whether a window was still open.
+SENSOR_LATE_REPAIR_SQL = (
+    "WITH "
+    + SENSOR_SENT_CTE
+    + r""",
+newest AS (
+  SELECT broker_time,
+         max(max(event_time)) OVER (ORDER BY broker_time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - INTERVAL 5 MINUTE AS watermark
+  FROM sensor_sent GROUP BY broker_time
+)
+SELECT sensor_uuid,
+       to_timestamp((seconds // 300 - k) * 300) AS start_time,
+       to_timestamp((seconds // 300 - k) * 300 + 900) AS end_time,
+       count(*) FILTER (WHERE to_timestamp((seconds // 300 - k) * 300 + 900) <= watermark) AS late_readings,
+       count(*) AS readings,
+       avg(ambient_temperature) AS temp_avg, avg(humidity) AS humidity_avg, max(radiation_level) AS max_radiation_level
+FROM sensor_sent JOIN newest USING (broker_time), range(3) r(k)
+GROUP BY ALL HAVING late_readings > 0"""
+)
+
+SENSOR_OUTAGES_SQL = (
+    "WITH "
+    + SENSOR_SENT_CTE
+    + r""",
+seen AS (
+  SELECT sensor_uuid, event_time AS last_seen,
+         lead(event_time) OVER (PARTITION BY sensor_uuid ORDER BY event_time) AS resumed_at
+  FROM (SELECT DISTINCT sensor_uuid, event_time FROM sensor_sent)
+)
+SELECT sensor_uuid, last_seen, resumed_at, CAST(epoch(resumed_at - last_seen) AS BIGINT) AS silent_seconds
+FROM seen
+WHERE coalesce(resumed_at, (SELECT max("timestamp") FROM sensor_messages)) - last_seen > INTERVAL 15 MINUTE"""
+)
+
+SENSOR_RESEND_REPORT_SQL = (
+    "WITH "
+    + SENSOR_SENT_CTE
+    + r""",
+positions AS (
+  SELECT DISTINCT topic, "partition", "offset", broker_time AS sent_at, value, sensor_uuid FROM sensor_sent
+),
+ordered AS (
+  SELECT *, row_number() OVER w AS place, first_value("partition") OVER w AS first_partition,
+         first_value("offset") OVER w AS first_offset, first_value(sent_at) OVER w AS first_sent_at
+  FROM positions WINDOW w AS (PARTITION BY topic, value ORDER BY sent_at, "partition", "offset")
+)
+SELECT topic, "partition", "offset", sent_at, sensor_uuid, first_partition, first_offset, first_sent_at
+FROM ordered WHERE place > 1"""
+)
