@@ -94,31 +94,100 @@ def test_late_rows_are_dropped_per_window(spark):
     }
 
 
+def _orders_arrive(spark, folder: str, batch: int, times: list[tuple[int, int]]) -> None:
+    """Made-up orders as (broker time, timestamp) in seconds after BASE; a negative timestamp stands for one in milliseconds."""
+    body = {"symbol": "AAA", "trade_type": "day", "bid_price": 2.0, "order_quantity": 5}
+    rows = []
+    for i, (sent, event) in enumerate(times):
+        timestamp = BASE + event if event >= 0 else (BASE - event) * 1000
+        value = json.dumps(body | {"timestamp": timestamp, "order_quantity": event})
+        rows.append((None, value.encode(), "orders", 0, 10 * batch + i, datetime.fromtimestamp(BASE + sent, tz=timezone.utc), 0))
+    spark.createDataFrame(rows, MESSAGE_LOG).coalesce(1).write.mode("append").parquet(folder)
+
+
+def _starts(table) -> set[int]:
+    return {r["start"] - BASE for r in table.select(F.unix_seconds("start_time").alias("start")).collect()}
+
+
 def test_market_rollup_resumes_after_a_timestamp_in_milliseconds(spark):
-    """Made-up orders: one far-off event time must not make the orders after a restart late."""
+    """One far-off event time must not make the orders after a restart late."""
     root = tempfile.mkdtemp(prefix="market-restart-")
-
-    def arrive(batch: int, timestamps: list[int]) -> None:
-        values = [
-            json.dumps({"symbol": "AAA", "trade_type": "day", "timestamp": t, "bid_price": 2.0, "order_quantity": 5})
-            for t in timestamps
-        ]
-        rows = [(None, v.encode(), "orders", 0, 10 * batch + i, datetime(2024, 1, 1), 0) for i, v in enumerate(values)]
-        log = spark.createDataFrame(rows, MESSAGE_LOG)
-        log.coalesce(1).write.mode("append").parquet(f"{root}/log")
-
-    arrive(0, [BASE + 60, (BASE + 60) * 1000])
-    run_market_rollup(spark, f"{root}/log", f"{root}/job")
-    arrive(1, [BASE + 3660])
-    run_market_rollup(spark, f"{root}/log", f"{root}/job")
-    arrive(2, [BASE + 7260, (BASE + 7260) * 1000])
-    run_market_rollup(spark, f"{root}/log", f"{root}/job")
-    table = market_rollup_table(spark, f"{root}/job")
-    starts = {r["start"] - BASE for r in table.select(F.unix_seconds("start_time").alias("start")).collect()}
+    for batch, times in enumerate([[(60, 60), (60, -60)], [(3660, 3660)], [(7260, 7260), (7260, -7260)]]):
+        _orders_arrive(spark, f"{root}/log", batch, times)
+        run_market_rollup(spark, f"{root}/log", f"{root}/job")
+    starts = _starts(market_rollup_table(spark, f"{root}/job"))
     assert {s for s in starts if s < 10**9} == {-600, -300, 0, 3000, 3300, 3600}
     assert len([s for s in starts if s > 10**9]) == 3
 
 
+def test_a_market_stream_keeps_orders_that_follow_a_far_off_time(spark):
+    from tidemark.sources.logs import read_log_stream
+
+    root = tempfile.mkdtemp(prefix="market-far-off-")
+    for batch, times in enumerate([[(60, 60), (60, -60), (61, 90000)], [(3660, 3660)], [(7260, 7260)]]):
+        _orders_arrive(spark, f"{root}/log", batch, times)
+        log = read_log_stream(spark, f"{root}/log")
+        Q.drain(Q.start_market_rollup(spark, log, f"{root}/table", f"{root}/cp", trigger=Q.DRAIN_TRIGGER))
+    assert _starts(Q.market_table_latest(spark, f"{root}/table")) == {-600, -300, 0, 3000, 3300, 3600}
+
+
+def test_the_live_market_table_counts_orders_however_late(spark):
+    """The same orders in one batch, in several, and in another order give the same table."""
+    from tidemark.sources.logs import read_log_stream
+
+    batches = [[(60, 60), (60, -60), (100, 1000)], [(100_000, 99_999), (5000, 1001)], [(200_000, 70), (200_001, 400)]]
+    tables = []
+    for cut in (batches, [sum(batches, [])], batches[::-1]):
+        root = tempfile.mkdtemp(prefix="market-live-")
+        for batch, times in enumerate(cut):
+            _orders_arrive(spark, f"{root}/log", batch, times)
+            log = read_log_stream(spark, f"{root}/log")
+            Q.drain(Q.start_live_market(spark, log, f"{root}/table", f"{root}/cp", trigger=Q.DRAIN_TRIGGER))
+        rows = Q.market_table_latest(spark, f"{root}/table").withColumn("start_time", F.unix_seconds("start_time") - BASE)
+        tables.append(sorted((r.start_time, r.max_order_qty, r.min_order_qty, r.avg_order_qty) for r in rows.collect()))
+    # 1000 is exactly 15 minutes ahead of its broker time, which still counts.
+    assert tables[0] == tables[1] == tables[2]
+    assert (0, 400, 60, (60 + 70 + 400) / 3) in tables[0] and (900, 1001, 1000, 1000.5) in tables[0]
+    assert {t[0] for t in tables[0]} == {-600, -300, 0, 300, 600, 900, 99300, 99600, 99900}
+
+
+def test_the_relay_forwards_each_message_once_across_restarts(spark):
+    """Made-up feed messages; the sensor rollup follows the relayed topic as it grows."""
+    from tidemark.schemas import FEED_LANDING
+    from tidemark.sinks.topic import read_topic_stream
+    from tidemark.sources.logs import read_feed_stream
+
+    root = tempfile.mkdtemp(prefix="relay-")
+    sent = []
+    for batch, minutes in enumerate([(0, 1), (20, 20), (60,)]):
+        rows = [(batch, "probe-telemetry", None, _message(0, 60 * m, 20.0 + m)["value"].decode()) for m in minutes]
+        rows += [(batch, "order-flow", "x", "{broken"), (batch, "other", None, "{}"), (batch, "order-flow", None, "")]
+        sent += [(None, r[3].encode(), "iot-sensor" if r[1] == "probe-telemetry" else "market-orders") for r in rows if r[1] != "other"]
+        spark.createDataFrame(rows, FEED_LANDING).repartition(2).write.mode("append").parquet(f"{root}/feed")
+        feed = read_feed_stream(spark, f"{root}/feed", max_files_per_trigger=1)
+        Q.drain(Q.start_feed_relay(spark, feed, f"{root}/topics", f"{root}/cp/relay", trigger=Q.DRAIN_TRIGGER))
+        topic = read_topic_stream(spark, f"{root}/topics", "iot-sensor")
+        Q.drain(Q.start_sensor_rollup(spark, topic, f"{root}/table", f"{root}/cp/rollup", trigger=Q.DRAIN_TRIGGER))
+        found = [(r.key, None if r.value is None else bytes(r.value), r.topic) for r in spark.read.parquet(f"{root}/topics").collect()]
+        assert sorted(found, key=repr) == sorted(sent, key=repr)
+    table = Q.sensor_table_latest(spark, f"{root}/table")
+    averages = {r["s"] - BASE: float(r["temp_avg"]) for r in table.select(F.unix_seconds("start_time").alias("s"), "temp_avg").collect()}
+    assert averages == {-600: 20.5, -300: 20.5, 0: 20.5, 600: 40.0, 900: 40.0, 1200: 40.0}
+
+
+def test_sorted_batches_number_their_rows(spark, data_root):
+    from tidemark.plans import sensor, streams
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    rows = streams.sensor_batch_sorted(spark, data_dir).orderBy("batch_id", "position").collect()
+    closed = sensor.sensor_window_closed(spark, data_dir).select("sensor_uuid", "start_time").collect()
+    assert {(r.sensor_uuid, r.start_time) for r in rows} == {tuple(r) for r in closed} and len(rows) == len(closed)
+    for batch in {r.batch_id for r in rows}:
+        own = [r for r in rows if r.batch_id == batch]
+        assert [r.position for r in own] == list(range(len(own)))
+        assert [r.sensor_uuid for r in own] == sorted(r.sensor_uuid for r in own)
+
+
 def test_without_the_catch_up_batch_nothing_is_dropped(spark):
     script = [b for i, b in enumerate(LATE_SCRIPT) if i != 2]
     assert _averages(spark, script) == {

@@ -11,8 +11,8 @@ FROM feed_landing WHERE channel IN ('probe-telemetry', 'order-flow')
 
 # The sensor rollup over the relayed sensor-feed payloads instead of the sensor log.
 _FEED_SENSOR_CTE = SENSOR_WINDOW_STATS_CTE.replace(
-    """SELECT "partition", "offset", decode(value) AS s FROM sensor_messages""",
-    """SELECT 0 AS "partition", row_number() OVER () AS "offset", payload AS s
+    """SELECT topic, "partition", "offset", "timestamp" AS broker_time, value, decode(value) AS s FROM sensor_messages""",
+    """SELECT NULL AS topic, 0 AS "partition", row_number() OVER () AS "offset", NULL AS broker_time, NULL AS value, payload AS s
   FROM feed_landing WHERE channel = 'probe-telemetry'""",
 )
 
@@ -27,8 +27,8 @@ FROM sensor_windows"""
 )
 
 _FEED_ORDER_CTE = ORDER_DECODE_CTE.replace(
-    """SELECT "partition", "offset", decode(value) AS s FROM order_messages""",
-    """SELECT 0 AS "partition", row_number() OVER () AS "offset", payload AS s
+    """SELECT topic, "partition", "offset", "timestamp" AS broker_time, value, decode(value) AS s FROM order_messages""",
+    """SELECT NULL AS topic, 0 AS "partition", row_number() OVER () AS "offset", NULL AS broker_time, NULL AS value, payload AS s
   FROM feed_landing WHERE channel = 'order-flow'""",
 )
 

@@ -115,3 +115,9 @@ gaps AS (
 SELECT "partition", "offset", symbol, "timestamp", broker_time, gap / 1000000 AS gap_seconds
 FROM gaps WHERE abs(gap) > 300000000"""
 )
+
+# Every window so far, without the orders whose event time is far ahead of their broker time.
+MARKET_LIVE_TABLE_SQL = "WITH " + ORDER_DECODE_CTE.replace(
+    'AND "timestamp" IS NOT NULL\n)',
+    'AND "timestamp" IS NOT NULL\n    AND "timestamp" * CAST(1000000 AS HUGEINT) - epoch_us(broker_time) <= 900000000\n)',
+) + "SELECT * FROM market_windows"

@@ -9,12 +9,15 @@ new folder under the shared checkpoint folder).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.sensor_codec import decode_sensor
+from tidemark.functions.sensor_codec import OUTCOME, decode_sensor
 from tidemark.functions.text import payload_text
+from tidemark.schemas import SENSOR_KEY, SENSOR_TOPIC
 from tidemark.session import fresh_dir, table_path, use_utc
-from tidemark.sources.logs import read_log_stream
+from tidemark.sinks.topic import read_topic_stream
+from tidemark.sources.logs import read_feed_stream, read_log_stream
 from tidemark.sources.text import read_landed_line_stream
 from tidemark.streaming import queries as Q
 
@@ -46,18 +49,68 @@ def sensor_rollup_stream(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 
 def market_rollup_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stream the order topic into the keyed market table; returns the table as last write wins."""
+    """Stream a finished order log into the keyed market table; returns the table as last write wins.
+
+    The log arrives as a whole, so every event time counts as given: no order can come after a far-off one.
+    """
     use_utc(spark)
     root = _work(spark, work_dir, "market-rollup")
     path = table_path(data_dir, "order_messages")
     log = read_log_stream(spark, path)
     rollup = Q.start_market_rollup(
-        spark, log, f"{root}/market_order_agg", f"{root}/checkpoints/rollup", trigger=Q.DRAIN_TRIGGER
+        spark, log, f"{root}/market_order_agg", f"{root}/checkpoints/rollup", trigger=Q.DRAIN_TRIGGER, ahead="keep"
     )
     Q.drain(rollup)
     return Q.market_table_latest(spark, f"{root}/market_order_agg")
 
 
+def market_live_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the order topic into a market table that is current after every micro-batch, open windows included."""
+    use_utc(spark)
+    root = _work(spark, work_dir, "market-live")
+    log = read_log_stream(spark, table_path(data_dir, "order_messages"))
+    Q.drain(Q.start_live_market(spark, log, f"{root}/market_order_agg", f"{root}/checkpoints/live", trigger=Q.DRAIN_TRIGGER))
+    return Q.market_table_latest(spark, f"{root}/market_order_agg")
+
+
+def feed_relay_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Forward landed feed messages to their topics as a stream, and roll up the sensor topic from there.
+
+    Returns the records of the topics: key, value, topic. The rollup's keyed table stands beside them.
+    """
+    use_utc(spark)
+    root = _work(spark, work_dir, "feed-stream")
+    feed = read_feed_stream(spark, table_path(data_dir, "feed_landing"))
+    Q.drain(Q.start_feed_relay(spark, feed, f"{root}/topics", f"{root}/checkpoints/relay", trigger=Q.DRAIN_TRIGGER))
+    sensors = read_topic_stream(spark, f"{root}/topics", SENSOR_TOPIC)
+    Q.drain(
+        Q.start_sensor_rollup(spark, sensors, f"{root}/sensor_averages", f"{root}/checkpoints/rollup", trigger=Q.DRAIN_TRIGGER)
+    )
+    return spark.read.parquet(f"{root}/topics").select("key", "value", "topic")
+
+
+def sensor_decode_quarantine_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Split the sensor topic as it streams into typed readings and a quarantine; returns how many went where."""
+    use_utc(spark)
+    root = _work(spark, work_dir, "quarantine-stream")
+    log = read_log_stream(spark, table_path(data_dir, "sensor_messages"))
+    Q.drain(Q.start_sensor_decode(spark, log, f"{root}/decoded", f"{root}/checkpoints/decode", trigger=Q.DRAIN_TRIGGER))
+    return spark.read.parquet(f"{root}/decoded").groupBy(OUTCOME).agg(F.count("*").alias("messages"))
+
+
+def sensor_batch_sorted(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream closed sensor windows into the keyed table in order of sensor; returns each row's batch and place in it."""
+    use_utc(spark)
+    root = _work(spark, work_dir, "sensor-sorted")
+    log = read_log_stream(spark, table_path(data_dir, "sensor_messages"))
+    Q.drain(
+        Q.start_sensor_rollup(
+            spark, log, f"{root}/sensor_averages", f"{root}/checkpoints/rollup", trigger=Q.DRAIN_TRIGGER, sort_batches=True
+        )
+    )
+    return spark.read.parquet(f"{root}/sensor_averages").select(*SENSOR_KEY, F.col("batch_id").cast("long"), "position")
+
+
 def _live(spark: SparkSession, data_dir: str, work_dir: str | None, view_name: str) -> str:
     use_utc(spark)
     root = _work(spark, work_dir, "live-averages")
@@ -172,11 +225,11 @@ def run_market_rollup(
 ) -> None:
     """Run or resume the market rollup over a folder of order-log files until it has caught up.
 
-    Orders with timestamps in milliseconds have a query of their own, so that their far-off
-    event times don't make later orders late. ``market_rollup_table`` reads both results.
+    Orders far ahead of their broker time have a query of their own, so that their event times
+    don't make later orders late. ``market_rollup_table`` reads both results.
     """
     use_utc(spark)
-    for ahead, suffix in ((False, ""), (True, "_ahead")):
+    for ahead, suffix in (("drop", ""), ("only", "_ahead")):
         query = Q.start_market_rollup(
             spark,
             read_log_stream(spark, log_dir, max_files_per_trigger=max_files_per_trigger),
@@ -184,7 +237,7 @@ def run_market_rollup(
             f"{root}/checkpoints/rollup{suffix}",
             query_name + suffix,
             trigger=Q.DRAIN_TRIGGER,
-            in_milliseconds=ahead,
+            ahead=ahead,
         )
         Q.drain(query)
 

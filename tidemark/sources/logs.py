@@ -12,12 +12,11 @@ storage forms are supported with the same columns:
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidemark.schemas import MESSAGE_LOG
+from tidemark.schemas import FEED_LANDING, MESSAGE_LOG
 
 
 def deal(df: DataFrame, partitions: int) -> DataFrame:
@@ -48,13 +47,35 @@ def read_log(spark: SparkSession, path: str, spread_to: int | None = None) -> Da
     return deal(df, spread_to) if spread_to else df
 
 
-def _dir_and_glob(path: str) -> tuple[str, str | None]:
-    """A file stream needs a folder: split a file path into its folder and name."""
-    trimmed = path.rstrip("/")
-    if trimmed.endswith(".parquet") and not os.path.isdir(trimmed):
-        folder, name = trimmed.rsplit("/", 1)
-        return folder, name
-    return trimmed, None
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder stands at ``path``, in whatever file system it names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
+def read_parquet_stream(
+    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A Parquet file, or a folder to which files are added, as a stream from the earliest file.
+
+    Files count as new whatever their age. Progress is kept by the query's
+    checkpoint, so a restart resumes after the last committed file.
+    """
+    path = path.rstrip("/")
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
+    if path.endswith(".parquet") and not _is_folder(spark, path):
+        # A file stream watches a folder, here for the one file.
+        path, name = path.rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
+
+
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed feed messages as a stream."""
+    return read_parquet_stream(spark, path, FEED_LANDING, max_files_per_trigger)
 
 
 def read_log_stream(
@@ -66,19 +87,10 @@ def read_log_stream(
     """Read a Parquet message log as a stream from the earliest file, schema declared.
 
     ``path`` is a folder of log files (each new file is new input) or one
-    file. Progress is kept by the query's checkpoint, so a restart resumes
-    after the last committed file. ``spread_to`` deals each micro-batch
-    over that many partitions before the decode, for logs stored
-    in fewer splits than there are cores. Files count as new whatever
-    their age.
+    file. ``spread_to`` deals each micro-batch over that many partitions
+    before the decode, for logs stored in fewer splits than there are cores.
     """
-    folder, glob = _dir_and_glob(path)
-    reader = spark.readStream.schema(MESSAGE_LOG).option("maxFileAge", ANY_AGE)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(folder)
+    stream = read_parquet_stream(spark, path, MESSAGE_LOG, max_files_per_trigger)
     return deal(stream, spread_to) if spread_to else stream
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tidemark.sources.logs import ANY_AGE, _dir_and_glob
+from tidemark.sources.logs import ANY_AGE, read_parquet_stream
 
 
 def landed_lines_schema(value_col: str = "line") -> T.StructType:
@@ -36,10 +36,4 @@ def read_landed_line_stream(
     spark: SparkSession, path: str, value_col: str = "line", max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """A stream of landed lines (file_name, line_no, line) stored as Parquet, schema declared."""
-    folder, glob = _dir_and_glob(path)
-    reader = spark.readStream.schema(landed_lines_schema(value_col)).option("maxFileAge", ANY_AGE)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return read_parquet_stream(spark, path, landed_lines_schema(value_col), max_files_per_trigger)

@@ -22,7 +22,9 @@ from tidemark.functions.order_codec import decode_orders, usable_orders
 from tidemark.functions.sensor_codec import ACCEPTED, OUTCOME, READING_COLUMNS, decode_outcomes, decode_sensor
 from tidemark.functions.text import payload_text
 from tidemark.operators.keyed import conform_sensor_result, latest_versions
+from tidemark.operators.positions import ordered_positions
 from tidemark.operators.reading_lines import parse_lines
+from tidemark.operators.relay import relay_records
 from tidemark.operators.windows import (
     WATERMARK_DELAY,
     line_measures,
@@ -31,8 +33,9 @@ from tidemark.operators.windows import (
     window_rollup,
 )
 from tidemark.schemas import MARKET_KEY, MARKET_RESULT, MESSAGE_LOG, SENSOR_KEY, SENSOR_READING, SENSOR_RESULT
-from tidemark.sinks import keyed_table
 from tidemark.session import use_utc
+from tidemark.sinks import keyed_table
+from tidemark.sinks.topic import topic_stream_writer
 
 PRODUCTION_TRIGGER = {"processingTime": "3 minutes"}
 DRAIN_TRIGGER = {"availableNow": True}
@@ -93,8 +96,12 @@ def start_query(
 
 
 def _keyed_batch_writer(table_dir: str, sort_by: list[str] | None = None):
+    """Writes each micro-batch under its id; with ``sort_by``, in that order, each row with its ``position`` from 0."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.write_batch(batch, table_dir, batch_id, sort_by=sort_by)
+        if sort_by:
+            batch = ordered_positions(batch, [], [F.col(c) for c in sort_by], base=0)
+        keyed_table.write_batch(batch, table_dir, batch_id, sort_by=["position"] if sort_by else None)
 
     return write
 
@@ -123,7 +130,7 @@ def start_sensor_rollup(
 
     ``on_error='fail'`` stops the query at the first bad message; ``'drop'``
     leaves bad messages out (``start_sensor_quarantine`` keeps them aside).
-    ``sort_batches`` writes each micro-batch sorted by sensor.
+    ``sort_batches`` writes each micro-batch in order of sensor, with each row's ``position``.
     """
     use_utc(spark)
     frame = sensor_rollup_frame(log_stream, on_error)
@@ -222,22 +229,23 @@ def start_readings_rollup(
     return start_query(writer, checkpoint_dir, query_name, trigger, state_partitions)
 
 
-#: Epoch values from here on are taken for milliseconds: as seconds they lie past the year 5000.
-MILLISECONDS_FROM = 100_000_000_000
+#: Seconds that an order's event time may lie after its message's broker time: a window's length.
+LONGEST_AHEAD = 900
 
 
-def market_rollup_frame(
-    log_stream: DataFrame, delay: str = WATERMARK_DELAY, in_milliseconds: bool | None = None
-) -> DataFrame:
-    """The market rollup of an order-log stream; rows without symbol, type or time are left out.
+def order_stream(log_stream: DataFrame, ahead: str = "drop", longest_ahead: int = LONGEST_AHEAD) -> DataFrame:
+    """Usable orders of an order-log stream, with what to do with those far ahead of their broker time.
 
-    ``in_milliseconds`` keeps only the orders whose timestamps are, or aren't, in milliseconds.
+    An event time that far off, such as one in milliseconds, would close every
+    window up to it. ``drop`` leaves such orders out (``market_late_orders``
+    lists them), ``only`` leaves out all others, and ``keep`` takes every time as given.
     """
-    orders = decode_orders(log_stream.select(payload_text("value").alias("payload")), keep=[])
-    if in_milliseconds is not None:
-        orders = orders.where((F.col("timestamp") >= MILLISECONDS_FROM) == F.lit(in_milliseconds))
-    used = usable_orders(orders).withWatermark("event_time", delay)
-    return window_rollup(used, ["symbol", "trade_type"], market_measures())
+    if ahead not in ("drop", "only", "keep"):
+        raise ValueError(f"ahead must be 'drop', 'only' or 'keep', got {ahead!r}")
+    log = log_stream.select(F.col("timestamp").alias("broker_time"), payload_text("value").alias("payload"))
+    orders = usable_orders(decode_orders(log, keep=["broker_time"]))
+    far = F.coalesce(F.unix_micros("event_time") - F.unix_micros("broker_time") > longest_ahead * 1_000_000, F.lit(False))
+    return orders if ahead == "keep" else orders.where(far == F.lit(ahead == "only"))
 
 
 def start_market_rollup(
@@ -249,22 +257,62 @@ def start_market_rollup(
     trigger: dict | None = None,
     sort_batches: bool = False,
     state_partitions: int | None = None,
-    in_milliseconds: bool | None = None,
+    ahead: str = "drop",
 ) -> StreamingQuery:
     """Stream the order topic into the keyed market table, closed windows only.
 
-    ``sort_batches`` writes each micro-batch sorted by symbol. One timestamp in milliseconds
-    moves the watermark so far ahead that all later orders are late. A query that is to see
-    several micro-batches should therefore take one kind of timestamp, by ``in_milliseconds``,
-    and a second query with its own checkpoint and table the other.
+    ``sort_batches`` writes each micro-batch in order of symbol. ``ahead`` is that of
+    ``order_stream``: by default no far-off event time can make later orders late.
     """
     use_utc(spark)
-    frame = market_rollup_frame(log_stream, in_milliseconds=in_milliseconds)
+    orders = order_stream(log_stream, ahead).withWatermark("event_time", WATERMARK_DELAY)
+    frame = window_rollup(orders, ["symbol", "trade_type"], market_measures())
     sort_by = ["symbol"] if sort_batches else None
     writer = frame.writeStream.outputMode("append").foreachBatch(_keyed_batch_writer(table_dir, sort_by))
     return start_query(writer, checkpoint_dir, query_name, trigger, state_partitions)
 
 
+def start_live_market(
+    spark: SparkSession,
+    log_stream: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    query_name: str = "live_market",
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+    longest_ahead: int = LONGEST_AHEAD,
+) -> StreamingQuery:
+    """Keep every window of the keyed market table current, however late its orders come.
+
+    No watermark closes a window: each micro-batch rewrites the windows it
+    changes. The state is therefore as large as the table, a row for each symbol,
+    trade type and window, and belongs in RocksDB (``use_rocksdb_state``) in the long run.
+    Orders far ahead of their broker time are left out.
+    """
+    use_utc(spark)
+    frame = window_rollup(order_stream(log_stream, "drop", longest_ahead), ["symbol", "trade_type"], market_measures())
+    writer = frame.writeStream.outputMode("update").foreachBatch(_keyed_batch_writer(table_dir))
+    return start_query(writer, checkpoint_dir, query_name, trigger, state_partitions)
+
+
+def start_feed_relay(
+    spark: SparkSession,
+    landing_stream: DataFrame,
+    topic_root: str,
+    checkpoint_dir: str,
+    query_name: str = "feed_relay",
+    trigger: dict | None = None,
+    routes: dict[str, str] | None = None,
+) -> StreamingQuery:
+    """Forward landed feed messages to the topics of their channels as they arrive, each exactly once.
+
+    ``read_topic_stream`` reads a topic while it is being written. A failed write stops the query.
+    """
+    use_utc(spark)
+    writer = topic_stream_writer(relay_records(landing_stream, routes), topic_root)
+    return start_query(writer, checkpoint_dir, query_name, trigger)
+
+
 def live_averages_frame(line_stream: DataFrame, value_col: str = "value", delay: str = WATERMARK_DELAY) -> DataFrame:
     """Tumbling 15-minute averages of a stream of sensor text lines.
 
