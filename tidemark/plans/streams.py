@@ -193,7 +193,7 @@ def sensor_decode_fail_fast(spark: SparkSession, data_dir: str, work_dir: str |
         error = str(exc).strip() or type(exc).__name__
     if error is None and query.exception() is not None:
         error = str(query.exception()).strip()
-    committed = len([p for p in query.recentProgress if p.get("numInputRows") is not None])
+    committed = query.lastProgress["batchId"] + 1 if query.lastProgress else 0
     try:
         written = spark.read.parquet(f"{root}/readings").count()
     except Exception:
@@ -202,26 +202,34 @@ def sensor_decode_fail_fast(spark: SparkSession, data_dir: str, work_dir: str |
 
 
 def run_sensor_rollup(
-    spark: SparkSession, log_dir: str, root: str, max_files_per_trigger: int = 1, query_name: str = "sensor_rollup"
+    spark: SparkSession, log_dir: str, root: str, max_files_per_trigger: int | None = 1, query_name: str = "sensor_rollup"
 ):
     """Run or resume the sensor rollup over a folder of log files until it has caught up.
 
-    Each log file is one micro-batch. The checkpoint under ``root`` makes a
-    second call resume after the last committed file. Returns the query.
+    A micro-batch takes ``max_files_per_trigger`` files, or all there are. The
+    checkpoint under ``root`` makes a second call resume after the last
+    committed file. Returns the query.
     """
-    use_utc(spark)
-    log = read_log_stream(
-        spark, log_dir, max_files_per_trigger=max_files_per_trigger
-    )
-    query = Q.start_sensor_rollup(
-        spark, log, f"{root}/sensor_averages", f"{root}/checkpoints/rollup", query_name, trigger=Q.DRAIN_TRIGGER
-    )
+    query = start_rollup_of_folder(spark, log_dir, root, max_files_per_trigger, query_name, Q.DRAIN_TRIGGER)
     Q.drain(query)
     return query
 
 
+def start_rollup_of_folder(
+    spark: SparkSession, log_dir: str, root: str, max_files_per_trigger: int | None, query_name: str, trigger: dict,
+    state_partitions: int | None = None,
+):
+    """Start the sensor rollup of a folder of log files, with its table and checkpoint under ``root``."""
+    use_utc(spark)
+    log = read_log_stream(spark, log_dir, max_files_per_trigger=max_files_per_trigger)
+    return Q.start_sensor_rollup(
+        spark, log, f"{root}/sensor_averages", f"{root}/checkpoints/rollup", query_name, trigger=trigger,
+        state_partitions=state_partitions,
+    )
+
+
 def run_market_rollup(
-    spark: SparkSession, log_dir: str, root: str, max_files_per_trigger: int = 1, query_name: str = "market_rollup"
+    spark: SparkSession, log_dir: str, root: str, max_files_per_trigger: int | None = 1, query_name: str = "market_rollup"
 ) -> None:
     """Run or resume the market rollup over a folder of order-log files until it has caught up.
 

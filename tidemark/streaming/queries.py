@@ -36,6 +36,7 @@ from tidemark.schemas import MARKET_KEY, MARKET_RESULT, MESSAGE_LOG, SENSOR_KEY,
 from tidemark.session import use_utc
 from tidemark.sinks import keyed_table
 from tidemark.sinks.topic import topic_stream_writer
+from tidemark.streaming.progress import observe_sensor_load
 
 PRODUCTION_TRIGGER = {"processingTime": "3 minutes"}
 DRAIN_TRIGGER = {"availableNow": True}
@@ -108,9 +109,13 @@ def _keyed_batch_writer(table_dir: str, sort_by: list[str] | None = None):
 
 def sensor_rollup_frame(log_stream: DataFrame, on_error: str = "drop", delay: str = WATERMARK_DELAY) -> DataFrame:
     """The sensor rollup of a message-log stream, typed for the keyed sensor table."""
-    readings = decode_sensor(
-        log_stream.select("partition", "offset", payload_text("value").alias("payload")), on_error=on_error
-    )
+    keep = ["partition", "offset", "broker_time"]
+    log = log_stream.withColumnRenamed("timestamp", "broker_time").select(*keep, payload_text("value").alias("payload"))
+    if on_error == "drop":
+        # Rejects are counted in the query's reports before they go.
+        readings = observe_sensor_load(decode_sensor(log, keep=keep, on_error="flag")).where("reason is null")
+    else:
+        readings = decode_sensor(log, keep=keep, on_error=on_error)
     stats = window_rollup(readings.withWatermark("event_time", delay), ["sensor_uuid"], sensor_measures())
     return conform_sensor_result(stats)
 
