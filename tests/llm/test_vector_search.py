@@ -35,3 +35,30 @@ def test_ties_copies_and_unsound_vectors(spark):
     assert nearest_vectors(df.limit(0), df).count() == 0
     few = df.where("vec_id < 4")
     assert nearest_vectors(few, few).count() == 12
+
+
+def found_share(spark, points: np.ndarray, shard: int) -> float:
+    """Share of the true ten neighbours that the search finds for every fortieth point."""
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found: dict[int, set[int]] = {}
+    for r in nearest_vectors(df, df.where("vec_id % 40 = 0"), shard=shard).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    right = 0
+    for query in range(0, len(points), 40):
+        far = ((points - points[query]) ** 2).sum(1)
+        far[query] = np.inf
+        right += len(set(np.argsort(far)[:10].tolist()) & found[query])
+    return right / len(range(0, len(points), 40)) / 10
+
+
+def test_neighbours_are_found_in_separated_clusters(spark):
+    rng = np.random.default_rng(5)
+    points = np.repeat(rng.normal(size=(400, 16)) * 10, 20, 0) + 0.05 * rng.normal(size=(8000, 16))
+    assert found_share(spark, points, 8000) >= 0.95
+
+
+def test_very_large_vectors_keep_all_their_neighbours(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, (rng.normal(size=4) * 1e20).tolist()) for i in range(30)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert nearest_vectors(df, df.where("vec_id < 3")).count() == 30

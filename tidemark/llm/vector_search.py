@@ -162,7 +162,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, shard:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "shard"):
             exact = np.array(group["v"].combine_chunks().flatten()).reshape(len(group), -1)
-            layers = build_graph(exact.astype(np.float32))
+            layers = build_graph((exact / np.abs(exact).max()).astype(np.float32))
             ids = group["ids"].to_pylist()
             yield pa.record_batch(
                 [
@@ -175,7 +175,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, shard:
             )
 
     dealt = points.withColumn("shard", F.pmod(F.xxhash64("v"), F.lit(shards)))
-    dealt = dealt.repartition("shard").sortWithinPartitions("shard", "v")
+    # In random order, since the upper layers take a shard's first points and should cover all of it.
+    dealt = dealt.repartition("shard").sortWithinPartitions("shard", F.xxhash64(F.lit("order"), "v"), "v")
     columns = "shard long, points binary, layers array<binary>, ids array<array<long>>"
     graphs = dealt.mapInArrow(build, columns).checkpoint()
 
@@ -196,7 +197,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, shard:
                 some = batch.column("queries")[i].values
                 query_ids = some.field("vec_id").to_pylist()
                 sought = np.array(some.field("v").flatten()).reshape(len(query_ids), -1)
-                near = search_graph(exact.astype(np.float32), layers, sought.astype(np.float32), max(SEARCH_BREADTH, 2 * k))
+                # Brought to at most 1, so that squares of large values stay within 32 bits.
+                size = max(np.abs(exact).max(), np.abs(sought).max())
+                points, wanted = ((x / size).astype(np.float32) for x in (exact, sought))
+                near = search_graph(points, layers, wanted, max(SEARCH_BREADTH, 2 * k))
                 out = []
                 for query, vector, found in zip(query_ids, sought, near, strict=True):
                     found = found[found >= 0]
