@@ -21,6 +21,7 @@ full shingle sets of the whole texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,8 +37,9 @@ TOKENS = 64  # minwise tokens of a signature
 TREES = 12
 FIRST_TREES = 3  # these join most copies, so that the others need only look at what is still apart
 NODE_SIZE = 400  # members that are compared exhaustively
-#: Estimated similarity below the threshold at which two sets aren't compared: four standard deviations.
-MARGIN = 0.2
+#: Estimated similarity below the threshold at which two sets aren't compared: seven standard deviations,
+#: so that a pair at a threshold of 0.8 is passed over with a probability of about 1e-9.
+MARGIN = 0.35
 
 _RNG = np.random.Generator(np.random.PCG64(11))
 _FACTORS = _RNG.integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -245,6 +247,21 @@ def _outsiders(leaves: DataFrame) -> DataFrame:
     return meets.select(part, "doc_id").union(whole).distinct()
 
 
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Inside, a shuffle's files go when its job ends, as what is needed later has been checkpointed by then."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def near_duplicates(documents: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
     """`doc_id`, `n_shingles` and `component_id` of every row of `documents` (`doc_id`, `text`).
 
@@ -253,6 +270,11 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: float = 0.8)
     components. Rows that repeat a `doc_id` should repeat its text; each is returned. A null
     `doc_id` keeps its row and links nothing. Other columns are ignored.
     """
+    with _shuffles_released(documents.sparkSession):
+        return _grouped(documents, size, threshold)
+
+
+def _grouped(documents: DataFrame, size: int, threshold: float) -> DataFrame:
     spark = documents.sparkSession
     shared_root(spark)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
