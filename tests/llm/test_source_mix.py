@@ -34,3 +34,11 @@ def test_taken_words_come_near_the_targets(spark):
         own = [r for r in mixed if r.source == source]
         assert abs(sum(r.size * r.copies for r in own) - own[0].target) <= 60
     assert mix_sources(df.limit(0)).count() == 0
+
+
+def test_repeated_rows_and_rows_without_an_id_are_drawn_each(spark):
+    rows = [(i % 7, "a", "w " * (5 + i % 7)) for i in range(40)] + [(None, "b", "w " * 9)] * 30 + [(50, "b", "w " * 40_000)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert sorted((r.doc_id is None, r.doc_id or 0, r.size) for r in mixed) == sorted((i is None, i or 0, t.count("w")) for i, _, t in rows)
+    own = [r for r in mixed if r.source == "a"]
+    assert abs(sum(r.size * r.copies for r in own) - own[0].target) <= 12

@@ -35,12 +35,12 @@ def test_every_notice_is_found_wherever_it_stands(spark):
     rows, expected = [], set()
     for i in range(400):
         name, notice = rng.choice(NOTICES)
-        words = prose(rng, rng.randint(0, 60)).split() + notice.upper().split() + prose(rng, rng.randint(0, 60)).split()
+        words = notice.upper().split()
         if i % 4:
             expected.add((i, name))
-        else:
-            words = [w for w in words if "licens" not in w.lower() and w != "CC"]
-        rows.append((i, " ".join(words)))
+        else:  # no longer the notice: every third word is another
+            words = [prose(rng, 1) if k % 3 == 0 else w for k, w in enumerate(words)]
+        rows.append((i, " ".join([prose(rng, rng.randint(0, 60)), *words, prose(rng, rng.randint(0, 60))])))
     rows += [(900, None), (901, ""), (902, "MIT License."), (1, rows[1][1])]
     df = spark.createDataFrame(rows, "doc_id long, text string")
     assert {(r.doc_id, r.license) for r in find_notices(df).collect()} == expected

@@ -98,32 +98,34 @@ def mix_sources(
 ) -> DataFrame:
     """`doc_id`, `source`, `size` (words), `source_size`, `target` and `copies`, how often the mix takes the text.
 
-    `documents` has unique `doc_id`s, `source` and `text`. A null source is a source of its own,
+    `documents` has `doc_id`, `source` and `text`; rows that repeat a `doc_id`, or have none, are drawn each. A null source is a source of its own,
     the last. Null, empty and blank texts have size 0, and no copies. Reruns over the same rows
     take the same documents. Other columns are ignored.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sizes = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "source", words.alias("size")).checkpoint()
+    # A row's number is stored with it, so it stays the same; only rows that are alike could trade theirs in a rerun.
+    row = F.monotonically_increasing_id().alias("row")
+    sizes = documents.select(row, F.col("doc_id").cast("long").alias("doc_id"), "source", words.alias("size")).checkpoint()
     targets = source_targets(sizes, weights, most)
     named = targets.withColumnRenamed("source", "_source")
     rows = sizes.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rows = rows.withColumn("copies", F.floor(ratio + SURE)).withColumn("chance", F.greatest(ratio - F.col("copies"), F.lit(0.0)))
     undecided = (F.col("size") > 0) & (F.col("chance") > SURE) & (F.col("chance") < 1 - SURE)
-    open_rows = rows.where(undecided).select("doc_id", "source", "size", "chance", F.ceil(F.col("documents") / block).alias("blocks"))
-    columns = "doc_id long, source string, size long, chance double, blocks long, part long"
+    open_rows = rows.where(undecided).select("row", "doc_id", "source", "size", "chance", F.ceil(F.col("documents") / block).alias("blocks"))
+    columns = "row long, doc_id long, source string, size long, chance double, blocks long, part long"
     drawn = None
     while True:
-        part = F.xxhash64("source", F.pmod(F.xxhash64("doc_id"), "blocks"))
+        part = F.xxhash64("source", F.pmod(F.xxhash64(F.coalesce("doc_id", "size")), "blocks"))
         dealt = open_rows.withColumn("part", part).repartition("part")
         dealt = dealt.sortWithinPartitions("part", F.desc("size"), "doc_id").mapInArrow(_walk_blocks, columns).checkpoint()
         still = (F.col("chance") > 0) & (F.col("chance") < 1)
-        done = dealt.where(~still).select("doc_id", F.col("chance").alias("extra"))
+        done = dealt.where(~still).select("row", F.col("chance").alias("extra"))
         drawn = done if drawn is None else drawn.union(done)
         open_rows = dealt.where(still).withColumn("blocks", F.ceil(F.col("blocks") * 3 / block)).drop("part")
         if open_rows.isEmpty():
             break
-    mixed = rows.join(drawn, "doc_id", "left")
+    mixed = rows.join(drawn, "row", "left")
     copies = F.when(F.col("size") > 0, F.col("copies") + F.coalesce("extra", F.lit(0.0))).otherwise(0).cast("long")
     return mixed.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
 
