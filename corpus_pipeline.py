@@ -42,8 +42,9 @@ def one_row_each(docs: DataFrame) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = trained_on_labels(spark, docs, sf_dir)
-    scored = score_quality(docs.select("*", F.col("text").alias("_text")), model, "_text")
-    return scored.where(F.col("score") >= THRESHOLD).select(*docs.columns)
+    # The rows go through as one column each, apart from the score.
+    scored = score_quality(docs.select(F.struct(*docs.columns).alias("row"), F.col("text").alias("_text")), model, "_text")
+    return scored.where(F.col("score") >= THRESHOLD).select("row.*")
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +63,11 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets masked and `n_chars` counted anew where a text changed."""
-    masked = mask_secrets(docs.withColumn("_before", F.length("text")))
-    changed = F.length("text") != F.col("_before")
-    return masked.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    masked = mask_secrets(docs.select(F.struct(*docs.columns).alias("row"), "text"))
+    changed = F.col("text") != F.col("row.text")
+    n_chars = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))
+    new = {"text": F.col("text"), "n_chars": n_chars.cast(docs.schema["n_chars"].dataType)}
+    return masked.select(*[new.get(c, F.col(f"row.{c}")).alias(c) for c in docs.columns])
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
