@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.ordered import highest_before, previous_values
 from tidemark.operators.outages import find_outages
+from tidemark.plans.prices import publish_new_files
 from tidemark.plans.registry import sensor_registry_join
 from tidemark.plans.sensor import sensor_late_repair
 from tidemark.schemas import MESSAGE_LOG, SENSOR_KEY, SENSOR_RESULT
@@ -85,3 +86,17 @@ def test_registering_a_sensor_again_adds_no_rows(spark, tmp_path):
     assert sorted((r.sensor_uuid, r.site, r.model, r.temp_calibrated) for r in found.collect()) == [
         ("a", " North", "m3", 21.5), ("b", "South", "m2", None), ("c", None, None, None),
     ]
+
+
+def test_new_price_files_are_added_behind_the_topic_and_sent_once(spark, tmp_path):
+    columns = "file_name string, line_no long, line string"
+    first = [("b.csv", 0, "date,AAPL,MSFT"), ("b.csv", 1, "2024-01-01,1.5,2.5"), ("b.csv", 1, "2024-01-01,1.5,2.5")]
+    later = [("a.csv", 0, "date,AAPL,MSFT"), ("a.csv", 1, "2024-01-02,3.5,4.5"), ("c.csv", 1, "2024-01-03,n/a,4.5")]
+    topic, found = f"{tmp_path}/topic", []
+    log = spark.createDataFrame([(0, 6)], "partition int, offset long")
+    for lines in (first, first, first + later, first + later):
+        added = publish_new_files(spark.createDataFrame(lines, columns), topic, log)
+        found.append(sorted((r.partition, r.offset, r.file_name) for r in added.collect()))
+    assert found[0] == [(0, 7, "b.csv"), (0, 8, "b.csv"), (1, 0, "b.csv"), (1, 1, "b.csv")]
+    assert found[1:] == [[], [(0, 9, "a.csv"), (1, 2, "a.csv")], []]
+    assert spark.read.parquet(topic).count() == 6

@@ -24,10 +24,13 @@ def parse_object(payload: Column) -> Column:
     """The payload as a VARIANT, or null unless the text is exactly one JSON value.
 
     The parser ignores what follows a complete value, so the text is parsed as
-    the only element of an array.
+    the only element of an array. Text with a bracket that could end that array
+    early has to parse as the only member of an object too.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
     alone = F.variant_get(wrapped, "$[1]", "variant").isNull()
+    member = F.try_parse_json(F.concat(F.lit('{"a":'), payload, F.lit("}")))
+    alone = alone & (~payload.contains("]") | member.isNotNull())
     return F.when(alone, F.variant_get(wrapped, "$[0]", "variant"))
 
 

@@ -20,8 +20,6 @@ first reason that applies, in this order:
 Each payload is parsed once into a VARIANT (``try_parse_json``) and each field
 looked up once (see ``json_fields``); field types come from ``schema_of_variant``. Everything is a built-in expression, so the
 decode runs inside generated code on batch and streaming plans alike.
-Known differences from a textbook JSON parser: an object with a repeated key
-is rejected as ``not_object`` and text after a complete object is ignored.
 """
 
 from __future__ import annotations

@@ -150,3 +150,14 @@ dated AS (
 )
 SELECT *, CASE WHEN previous_price <> 0 THEN price / previous_price - 1 END AS change FROM dated"""
 )
+
+# New records follow the largest offset that the topic has in their partition.
+PRICE_PUBLISH_INCREMENTAL_SQL = (
+    "WITH "
+    + PRICE_LINES_CTE
+    + r"""SELECT "partition",
+  row_number() OVER (PARTITION BY "partition" ORDER BY file_name, line_no, symbol_pos) - 1
+    + coalesce((SELECT max("offset") + 1 FROM price_messages m WHERE m."partition" = p."partition"), 0) AS "offset",
+  file_name, line_no, date, symbol, price
+FROM price_published p"""
+)
