@@ -1,11 +1,10 @@
 """Lenient market order decode with a declared schema.
 
-Orders are read with ``from_json`` and the declared order schema. Whatever
-cannot be read becomes null instead of failing the job: an absent or null
-field, a value that does not fit its type (a quoted number, a fraction in the
-quantity), and for text that is not one JSON object all five fields. Strings
-are kept exactly. Single-quoted and non-numeric tokens are not JSON, so the
-parser options turn them off.
+Each order is parsed once, and its fields are taken from the parsed value by
+the declared order schema. Whatever cannot be read becomes null instead of
+failing the job: an absent or null field, a value that does not fit its type
+(a quoted number, a fraction in the quantity), and for text that is not one
+JSON object all five fields. Strings are kept exactly.
 """
 
 from __future__ import annotations
@@ -15,46 +14,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.event_time import epoch_seconds_to_instant
-from tidemark.functions.json_fields import OBJECT_END, OBJECT_START, parse_object
+from tidemark.functions.json_fields import NUMBER_TYPES, OBJECT_END, OBJECT_START, parse_object
 from tidemark.functions.text import first_reason, payload_text
 from tidemark.schemas import MARKET_ORDER
 
 ORDER_FIELDS = [f.name for f in MARKET_ORDER.fields]
 
-# Strict JSON: no single quotes, no NaN or Infinity tokens; bad input gives nulls.
-JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "allowUnquotedFieldNames": "false",
-}
-
 # Grouping fields of the market rollup and the reason given when each is missing.
 KEY_REJECT_REASONS = (("symbol", "no_symbol"), ("trade_type", "no_trade_type"), ("timestamp", "no_time"))
 
 
-# String fields are read as they are first: the parser would write any other value out as text.
-LENIENT_ORDER = T.StructType(
-    [
-        T.StructField(f.name, T.VariantType() if f.dataType == T.StringType() else f.dataType)
-        for f in MARKET_ORDER.fields
-    ]
-)
-
-
-def _string_only(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
-
-
-def order_struct(payload: Column) -> Column:
-    """The order payload text parsed with the declared schema; null unless it is one JSON object."""
-    whole = payload.rlike(OBJECT_START) & payload.rlike(OBJECT_END) & parse_object(payload).isNotNull()
-    order = F.from_json(payload, LENIENT_ORDER, JSON_OPTIONS)
-    fields = [
-        _string_only(order[f.name]).alias(f.name) if f.dataType == T.StringType() else order[f.name].alias(f.name)
-        for f in MARKET_ORDER.fields
-    ]
-    return F.when(whole, F.struct(*fields))
+def _order_field(order: Column, field: T.StructField) -> Column:
+    """One field of a parsed order, or null where its JSON type is not the declared one."""
+    kind = F.schema_of_variant(F.variant_get(order, f"$.{field.name}", "variant"))
+    if field.dataType == T.StringType():
+        fits = kind == "STRING"
+    elif field.dataType == T.LongType():
+        fits = kind == "BIGINT"
+    else:
+        fits = kind.rlike(NUMBER_TYPES)
+    return F.when(fits, F.try_variant_get(order, f"$.{field.name}", field.dataType.simpleString())).alias(field.name)
 
 
 def decode_orders(
@@ -62,9 +41,11 @@ def decode_orders(
 ) -> DataFrame:
     """Leniently decode order payload text: ``keep`` columns then the five order fields."""
     col = F.col(payload) if isinstance(payload, str) else payload
-    # In a generator, so that no filter on a field repeats the parse.
-    parsed = df.select(*keep, F.inline(F.array(F.struct(order_struct(col).alias("_o")))))
-    return parsed.select(*keep, *[F.col(f"_o.{name}").alias(name) for name in ORDER_FIELDS])
+    whole = col.rlike(OBJECT_START) & col.rlike(OBJECT_END)
+    # In generators, so that neither the fields nor filters on them repeat the parse.
+    parsed = df.select(*keep, F.inline(F.array(F.struct(F.when(whole, parse_object(col)).alias("_order")))))
+    fields = [_order_field(F.col("_order"), f) for f in MARKET_ORDER.fields]
+    return parsed.select(*keep, F.inline(F.array(F.struct(*fields))))
 
 
 def decode_order_messages(log: DataFrame) -> DataFrame:

@@ -32,8 +32,11 @@ _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def read_delimited_files(spark: SparkSession, path: str, sep: str = ";", infer: bool = True) -> DataFrame:
-    """Delimited files on disk with a header, types inferred by Spark's CSV reader."""
-    return spark.read.csv(path, sep=sep, header=True, inferSchema=infer)
+    """Delimited files on disk with a header, types inferred by Spark's CSV reader.
+
+    Reading fails on a file whose header differs from the first one's; its values would land in the wrong columns.
+    """
+    return spark.read.csv(path, sep=sep, header=True, inferSchema=infer, enforceSchema=False)
 
 
 def header_names(lines: DataFrame, sep: str = ";", line_col: str = "line") -> list[str]:
