@@ -1,18 +1,18 @@
 """Benchmark items that leaked into documents, paraphrases included.
 
-1. An item leaked if enough of its words stand in order in one window of a document. So many of
+1. Passages of all documents are placed in a latent semantic space, from a distributed
+   randomised SVD of their weighted word counts. Those near an item are candidates.
+2. An item leaked if enough of its words stand in order in one window of a document. So many of
    its words may be missing there and no more; of any larger selection of its words, the window
-   holds the rest at least. Each item is looked up by such a selection, its rarest words by
-   document frequency, which ordinary text seldom brings together.
-2. Every document is read once against an index of these words. Windows with enough of them are
-   candidates. None that the next step would confirm is left out, whatever the number of items,
-   the size of the corpus or the words around a leak.
+   holds the rest at least. Each item is also looked up by such a selection, its rarest words,
+   which ordinary text seldom brings together. So no leak is lost that the space places too far
+   away, as it does with an item of a few words among many others.
 3. A candidate is confirmed by the longest common subsequence of the item's words and the
    window. If that covers nearly all of the item, it leaked. If it covers only the larger part,
    as in a paraphrase, the item's answer must be there too.
 
-Items are handled in blocks of a fixed number, so the index that goes to the executors is
-bounded however large the benchmark is.
+The space is fitted once. Items are then handled in blocks of a fixed number, so the index that
+goes to the executors is bounded however large the benchmark is.
 """
 
 from __future__ import annotations
@@ -25,11 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.latent_passages import COUNTERS, STEP, LatentSpace, fit_latent_space, passage_counts
 from tidemark.llm.words import Words, split_words, text_chunks
 from tidemark.session import read_table
 
 BLOCK_ITEMS = 2000
-STEP = 24  # words between windows; a window has twice as many, and as many as the item
+NEAR = 0.45  # cosine to an item that makes a passage a candidate; it is searched with as many words around it as the item has
 COPIED = 0.8  # share of an item's words, in order, that proves a copy
 PARAPHRASED = 0.6  # share that needs the answer as well
 
@@ -59,37 +60,11 @@ def _places(vocabulary: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.where(vocabulary[at] == hashes, at, len(vocabulary))
 
 
-def _document_counts(documents: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """Number of documents that hold each word of the vocabulary."""
-    n = len(vocabulary)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(n + 1, np.int64)
-        for batch in batches:
-            for low, high in text_chunks(batch.column(0)):
-                words = split_words(batch.column(0).slice(low, high - low), lower=True)
-                document = np.repeat(np.arange(high - low), np.diff(words.first))
-                key = document * (n + 1) + _places(vocabulary, words.hashes)
-                if (high - low) * n < 2e7:
-                    seen = np.zeros((high - low) * (n + 1), bool)
-                    seen[key] = True
-                    key = np.flatnonzero(seen)
-                else:
-                    key = np.unique(key)
-                totals += np.bincount(key % (n + 1), minlength=n + 1)
-        yield pa.record_batch([pa.array(np.arange(n)), pa.array(totals[:n])], ["word", "n"])
-
-    counts = documents.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    table = counts.toArrow()
-    found = np.zeros(n, np.int64)
-    found[table["word"].to_numpy()] = table["n"].to_numpy()
-    return found
-
-
 class _Index:
     """The rarest words of each item, and how many of them any leak of the item holds."""
 
-    def __init__(self, items: list[np.ndarray], vocabulary: np.ndarray, counts: np.ndarray) -> None:
+    def __init__(self, items: list[np.ndarray], counts: np.ndarray) -> None:
+        vocabulary = np.unique(np.concatenate(items))
         self.sizes = np.array([len(words) for words in items])
         self.least = np.zeros(len(items), np.int64)
         pairs = []
@@ -97,15 +72,15 @@ class _Index:
             needed = next(n for n in range(1, len(words) + 1) if n / len(words) >= PARAPHRASED)
             self.least[item] = -(-needed // 3)
             places = np.searchsorted(vocabulary, words)
-            rarest = places[np.argsort(counts[places], kind="stable")][: len(words) - needed + self.least[item]]
+            rarest = places[np.argsort(counts[words % np.uint64(COUNTERS)], kind="stable")][: len(words) - needed + self.least[item]]
             pairs.append(np.unique(rarest) * len(items) + item)
         word, self.items = np.divmod(np.sort(np.concatenate(pairs)), len(items))
         used, first = np.unique(word, return_index=True)
         self.vocabulary = vocabulary[used]
         self.first = np.append(first, [len(word), len(word)])  # words the index lacks have no items
 
-    def candidates(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """Document, item, and the ends of each window that holds enough of the item's rarest words."""
+    def candidates(self, words: Words) -> np.ndarray:
+        """Document, item and number of each window that holds enough of the item's rarest words."""
         place = _places(self.vocabulary, words.hashes)
         at = np.flatnonzero(place < len(self.vocabulary))
         first, n = self.first[place[at]], np.diff(self.first)[place[at]]
@@ -125,9 +100,7 @@ class _Index:
         end = np.minimum((low - start + around) // STEP, (stop - start - 1) // STEP)
         n = np.where(high < stop, np.maximum(end - begin + 1, 0), 0)
         number = np.repeat(begin, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        for d, i, k in np.unique(np.stack([np.repeat(document, n), np.repeat(item, n), number], 1), axis=0).tolist():
-            a, half = int(words.first[d]) + k * STEP, int(self.sizes[i]) // 2
-            yield d, i, max(int(words.first[d]), a - half), min(int(words.first[d + 1]), a + 2 * STEP + half)
+        return np.stack([np.repeat(document, n), np.repeat(item, n), number], 1)
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -144,13 +117,16 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     blocks = -(-items.count() // BLOCK_ITEMS)
     documents = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     leaks = documents.sparkSession.createDataFrame([], "doc_id long, item_id long, common double")
+    if blocks:
+        counts = passage_counts(documents)
+        space = fit_latent_space(documents, counts)
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        leaks = leaks.union(_block_leaks(documents, part))
+        leaks = leaks.union(_block_leaks(documents, part, counts, space))
     return leaks.groupBy("doc_id", "item_id").agg(F.max("common").alias("common"))
 
 
-def _block_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
+def _block_leaks(documents: DataFrame, items: DataFrame, counts: np.ndarray, space: LatentSpace) -> DataFrame:
     rows = items.orderBy("item_id", "text").toArrow()  # about BLOCK_ITEMS
     if not len(rows):
         return documents.sparkSession.createDataFrame([], "doc_id long, item_id long, common double")
@@ -158,8 +134,8 @@ def _block_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
     own = split_words(texts, lower=True)
     item_hashes = [own.hashes[a:b] for a, b in zip(own.first, own.first[1:], strict=False)]
-    vocabulary = np.unique(own.hashes)
-    index = _Index(item_hashes, vocabulary, _document_counts(documents, vocabulary))
+    index = _Index(item_hashes, counts)
+    queries = space.middles(own)
     item_words = [hashes.tolist() for hashes in item_hashes]
     answers = [a or answer_of(t) for a, t in zip(rows["answer"].to_pylist(), texts.to_pylist(), strict=True)]
     answers = split_words(pa.array(answers, pa.string()), lower=True)
@@ -178,7 +154,11 @@ def _block_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
             for low, high in text_chunks(batch.column("text")):
                 words = split_words(batch.column("text").slice(low, high - low), lower=True)
                 best: dict[tuple[int, int], float] = {}
-                for of, item, start, stop in index.candidates(words):
+                windows = np.concatenate([space.near(words, queries, NEAR), index.candidates(words)])
+                for of, item, number in np.unique(windows, axis=0).tolist():
+                    first, around = int(words.first[of]), len(item_words[item]) // 2
+                    start = max(first, first + number * STEP - around)
+                    stop = min(int(words.first[of + 1]), first + (number + 2) * STEP + around)
                     if common := leaked(item, words.hashes[start:stop].tolist()):
                         best[of, item] = max(common, best.get((of, item), 0))
                 if best:
