@@ -144,6 +144,8 @@ def _block_leaks(documents: DataFrame, items: DataFrame, counts: np.ndarray, spa
 
     def leaked(item: int, near: list) -> float:
         words, answer = item_words[item], answer_words[item]
+        if sum(map(set(near).__contains__, words)) / len(words) < PARAPHRASED:  # in order, there are no more
+            return 0.0
         common = common_words(words, near) / len(words)
         if common >= COPIED or common >= PARAPHRASED and common_words(answer, near) >= COPIED * len(answer):
             return common
