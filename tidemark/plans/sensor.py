@@ -149,6 +149,12 @@ def quarantine_tables(spark: SparkSession, decoded_dir: str) -> tuple[DataFrame,
     return readings, quarantine
 
 
+def readings_with_newest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted readings with ``newest``, the newest event time among those with an earlier broker time."""
+    log = sensor_log(spark, data_dir).select(F.col("timestamp").alias("broker_time"), payload_text("value").alias("payload"))
+    return highest_before(decode_sensor(log, keep=["broker_time"]), "broker_time", "event_time", "newest")
+
+
 def sensor_late_repair(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Windows whose streamed averages miss late readings, with their full values, which replace them in the keyed table.
 
@@ -157,10 +163,7 @@ def sensor_late_repair(spark: SparkSession, data_dir: str, table_dir: str | None
     with an earlier broker time. ``table_dir`` is the keyed sensor table to
     repair; without one, a new table holds the repaired rows.
     """
-    log = sensor_log(spark, data_dir).select(F.col("timestamp").alias("broker_time"), payload_text("value").alias("payload"))
-    readings = decode_sensor(log, keep=["broker_time"])
-    readings = highest_before(readings, "broker_time", "event_time", "newest")
-    readings = readings.withColumn("watermark", F.col("newest") - F.expr(f"INTERVAL {WATERMARK_DELAY}"))
+    readings = readings_with_newest(spark, data_dir).withColumn("watermark", F.col("newest") - F.expr(f"INTERVAL {WATERMARK_DELAY}"))
     measures = ["ambient_temperature", "humidity", "radiation_level"]
     windows = window_membership(readings, ["sensor_uuid", *measures, "watermark"])
     late = F.count_if(F.col("end_time") <= F.col("watermark")).alias("late_readings")
