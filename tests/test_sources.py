@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from tidemark.sources.logs import kafka_options, read_log
+from tidemark.sources.logs import LOG_PARTITIONS_CONF, kafka_options, read_log
 from tidemark.schemas import MESSAGE_LOG
 
 
@@ -29,6 +29,19 @@ def test_log_read_keeps_declared_schema_and_spreads_on_request(spark, data_root)
     assert df.count() == spark.read.parquet(path).count()
 
 
+def test_a_session_setting_spreads_every_log(spark, data_root):
+    path = os.path.join(data_root, "sf0.001", "sensor_messages.parquet")
+    assert read_log(spark, path).rdd.getNumPartitions() == spark.read.parquet(path).rdd.getNumPartitions()
+    spark.conf.set(LOG_PARTITIONS_CONF, "6")
+    try:
+        spread = read_log(spark, path)
+        assert spread.rdd.getNumPartitions() == 6
+        assert read_log(spark, path, spread_to=3).rdd.getNumPartitions() == 3
+    finally:
+        spark.conf.unset(LOG_PARTITIONS_CONF)
+    assert spread.exceptAll(spark.read.parquet(path)).count() == 0
+
+
 def test_payload_text_and_landing_take_any_of_the_logs(spark, data_root):
     from tidemark.plans import sensor, streams
 

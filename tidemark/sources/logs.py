@@ -33,6 +33,16 @@ def deal(df: DataFrame, partitions: int) -> DataFrame:
 
 _DEAL_SEED = 17
 
+# Session setting: how many partitions a log is dealt over before its messages are decoded. Unset, logs keep
+# their own splits, which is best as long as these outnumber the cores.
+LOG_PARTITIONS_CONF = "spark.tidemark.log.partitions"
+
+
+def _spread(spark: SparkSession, log: DataFrame, spread_to: int | None) -> DataFrame:
+    partitions = spread_to or int(spark.conf.get(LOG_PARTITIONS_CONF, None) or 0)
+    return deal(log, partitions) if partitions else log
+
+
 # File streams skip new files that are older than this against the newest one: a century, so none.
 ANY_AGE = "36500d"
 
@@ -41,10 +51,10 @@ def read_log(spark: SparkSession, path: str, spread_to: int | None = None) -> Da
     """Read a message log stored as Parquet, with its declared schema.
 
     ``spread_to`` deals the rows over that many partitions, for a log stored in
-    fewer splits than there are cores.
+    fewer splits than there are cores. Without it the session's
+    ``spark.tidemark.log.partitions`` counts, if set.
     """
-    df = spark.read.schema(MESSAGE_LOG).parquet(path)
-    return deal(df, spread_to) if spread_to else df
+    return _spread(spark, spark.read.schema(MESSAGE_LOG).parquet(path), spread_to)
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
@@ -88,10 +98,10 @@ def read_log_stream(
 
     ``path`` is a folder of log files (each new file is new input) or one
     file. ``spread_to`` deals each micro-batch over that many partitions
-    before the decode, for logs stored in fewer splits than there are cores.
+    before the decode, for logs stored in fewer splits than there are cores;
+    without it the session's ``spark.tidemark.log.partitions`` counts, if set.
     """
-    stream = read_parquet_stream(spark, path, MESSAGE_LOG, max_files_per_trigger)
-    return deal(stream, spread_to) if spread_to else stream
+    return _spread(spark, read_parquet_stream(spark, path, MESSAGE_LOG, max_files_per_trigger), spread_to)
 
 
 def kafka_options(
