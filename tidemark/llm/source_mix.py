@@ -28,7 +28,7 @@ from tidemark.session import read_table, shared_root
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
-BLOCK = 20_000
+BLOCK = 2_000  # documents that one task walks in a row
 SURE = 1e-9
 
 
