@@ -62,6 +62,18 @@ def test_groups_larger_than_a_node(spark, monkeypatch):
     assert found(spark.createDataFrame(rows, "doc_id long, text string"), 4) == brute_force(rows, 4)
 
 
+def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "NODE_SIZE", 20)
+    candidates, seen = near_dedup._candidates, []
+    monkeypatch.setattr(near_dedup, "_candidates", lambda parts, *rest: seen.append(parts.count()) or candidates(parts, *rest))
+    template = " ".join(f"t{i}" for i in range(60))
+    rows = [(i, template + "".join(f" p{i}w{j}" for j in range(20))) for i in range(400)]
+    rows += [(1000 + i, f"{rows[i][1]} end") for i in range(0, 400, 50)]
+    assert found(spark.createDataFrame(rows, "doc_id long, text string"), 4) == brute_force(rows, 4)
+    # Every block of 20 beside each of the others would be about 400 * 20 rows.
+    assert seen[1] <= 2 * len(rows)
+
+
 def test_odd_tables(spark):
     df = spark.createDataFrame([(1, "a b c d e f", 5), (1, "a b c d e f", 5), (None, "a b c d e f", 5)], "doc_id long, text string, n long")
     rows = sorted(((r.doc_id, r.component_id) for r in near_duplicates(df).collect()), key=str)

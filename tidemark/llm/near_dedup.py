@@ -9,9 +9,11 @@ the threshold of 0.8 is missed with a probability of about 1e-8 where one split
 corpus, and each deeper split branches twice to hold that up.
 
 A node that keeps most of its parent's members, or that one component mostly fills, holds near
-copies of one another, which no token parts. It is dealt into blocks at random, anew in each tree, which soon joins them into
-one component; a set that is then still outside its node's main component is compared with
-all sets around that component, block by block. So no task ever holds more than two blocks, and no pairs are
+copies of one another or pages of one template, which no token parts. It is dealt into blocks at random, anew in
+each of the first trees, which soon joins copies into components. Then only sets that share one of their rarest
+shingles can still be linked: a set has too few others for the threshold without them. That leaves pages apart
+that have just their template in common. Around each component, the sets outside it are compared with all others
+so found, block by block. So no task ever holds more than two blocks, and no pairs are
 written, only links that join components.
 
 Estimates from the signatures only choose what to compare; every link is confirmed on the
@@ -26,7 +28,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -226,15 +228,47 @@ def _confirmed(groups: DataFrame, texts: DataFrame, size: int, threshold: float)
     return dealt.select("group", "doc_id", "text").mapInArrow(compare, "a long, b long")
 
 
-def _outsiders(leaves: DataFrame) -> DataFrame:
-    """`part`, `doc_id`: for nodes of near copies, each block with the members outside the main component.
+def _sharing_rare_shingles(members: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
+    """`node`, `doc_id`, `component`: members that share one of their rarest shingles across components.
 
-    Nodes around the same component, of whichever tree, are one node here, so no pair meets twice.
+    With shingles in one order for all, two sets that reach the threshold share one among the first
+    `n - ceil(threshold * n) + 1` of each. The rarest come first, so that few sets share them.
     """
-    tight = leaves.where("tight")
-    main = tight.groupBy("node", "component").count().groupBy("node")
+    percent = round(threshold * 100)
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high in text_chunks(batch.column("text")):
+                sets = shingle_sets(batch.column("text").slice(low, high - low), size)
+                counts = np.diff(sets.first)
+                ids = batch.column("doc_id").slice(low, high - low).to_numpy()
+                places = counts - (percent * counts + 99) // 100 + 1
+                columns = [np.repeat(ids, counts), np.repeat(places, counts), sets.hashes.view(np.int64)]
+                yield pa.record_batch([pa.array(x) for x in columns], ["doc_id", "places", "node"])
+
+    texts = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    shingles = texts.mapInArrow(spread, "doc_id long, places long, node long").checkpoint()
+    common = shingles.groupBy("node").agg(F.count("*").alias("sets")).where("sets > 1")
+    # Shingles of one set come first and take their places, but lead to no other set.
+    shared = shingles.join(common, "node").checkpoint()
+    alone = shingles.groupBy("doc_id").agg(F.count("*").alias("n"))
+    alone = alone.join(shared.groupBy("doc_id").agg(F.count("*").alias("shared")), "doc_id")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("sets", "node"))
+    first = shared.join(alone.select("doc_id", (F.col("n") - F.col("shared")).alias("alone")), "doc_id")
+    first = first.where("alone < places").withColumn("place", place).where("alone + place <= places")
+    first = first.select("node", "doc_id").join(members.select("doc_id", "component").distinct(), "doc_id").checkpoint()
+    mixed = first.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return first.join(mixed.select("node"), "node")
+
+
+def _outsiders(nodes: DataFrame) -> DataFrame:
+    """`part`, `doc_id`: for `nodes` (`node`, `doc_id`, `component`), each block with the members outside the main component.
+
+    Nodes around the same component are one node here, so no pair meets twice.
+    """
+    main = nodes.groupBy("node", "component").count().groupBy("node")
     main = main.agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-    members = tight.join(main, "node").select("main", "doc_id", "component").distinct()
+    members = nodes.join(main, "node").select("main", "doc_id", "component").distinct()
     blocks = members.groupBy("main").agg(F.ceil(F.count("*") / NODE_SIZE).alias("blocks"))
     block = F.pmod(F.xxhash64("doc_id", "main"), "blocks")
     members = members.join(blocks, "main").withColumn("block", block).checkpoint()
@@ -296,7 +330,8 @@ def _grouped(documents: DataFrame, size: int, threshold: float) -> DataFrame:
     labelled = sets.drop("sketch").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "doc_id")).checkpoint()
     leaves = _tree_nodes(labelled, FIRST_TREES, TREES - FIRST_TREES)
-    parts = leaves.where("not tight").select(part, "doc_id").union(_outsiders(leaves))
+    rare = _sharing_rare_shingles(leaves.where("tight"), texts, size, threshold)
+    parts = leaves.where("not tight").select(part, "doc_id").union(_outsiders(rare))
     groups = _candidates(parts, sketches, threshold).join(compared.select("group").distinct(), "group", "left_anti").checkpoint()
     mixed = groups.join(labelled.select("doc_id", "component"), "doc_id").groupBy("group")
     mixed = mixed.agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
