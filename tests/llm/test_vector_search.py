@@ -62,3 +62,8 @@ def test_very_large_vectors_keep_all_their_neighbours(spark):
     rows = [(i, (rng.normal(size=4) * 1e20).tolist()) for i in range(30)]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     assert nearest_vectors(df, df.where("vec_id < 3")).count() == 30
+
+
+def test_graphs_are_not_broadcast(spark):
+    df = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(50)], "vec_id long, embedding array<double>")
+    assert "Broadcast" not in nearest_vectors(df, df)._jdf.queryExecution().executedPlan().toString()

@@ -210,7 +210,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, shard:
                 if out:
                     yield pa.record_batch([pa.array(x) for x in zip(*out, strict=True)], ["query_id", "vec_id", "score"])
 
-    found = graphs.join(asked, "shard").mapInArrow(search, "query_id long, vec_id long, score double")
+    # Graphs are large though few, so they never go through the driver to be broadcast.
+    found = graphs.hint("merge").join(asked, "shard").mapInArrow(search, "query_id long, vec_id long, score double")
     best = found.groupBy("query_id").agg(F.slice(F.sort_array(F.collect_list(F.struct("score", "vec_id"))), 1, k).alias("best"))
     ranked = best.select("query_id", F.posexplode("best").alias("place", "near"))
     return ranked.select("query_id", (F.col("place") + 1).alias("rank"), F.col("near.vec_id").alias("vec_id"), F.col("near.score").alias("score"))
