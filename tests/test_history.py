@@ -10,7 +10,7 @@ from tidemark.operators.ordered import highest_before, previous_values
 from tidemark.operators.outages import find_outages
 from tidemark.plans.prices import publish_new_files
 from tidemark.plans.registry import sensor_registry_join
-from tidemark.plans.sensor import sensor_late_repair
+from tidemark.plans.sensor import sensor_late_repair, sensor_resend_report
 from tidemark.schemas import MESSAGE_LOG, SENSOR_KEY, SENSOR_RESULT
 from tidemark.sinks import keyed_table
 
@@ -100,3 +100,13 @@ def test_new_price_files_are_added_behind_the_topic_and_sent_once(spark, tmp_pat
     assert found[0] == [(0, 7, "b.csv"), (0, 8, "b.csv"), (1, 0, "b.csv"), (1, 1, "b.csv")]
     assert found[1:] == [[], [(0, 9, "a.csv"), (1, 2, "a.csv")], []]
     assert spark.read.parquet(topic).count() == 6
+
+
+def test_resends_are_found_by_a_short_digest(spark, tmp_path):
+    again = message(0, START, START)
+    log = [again, message(1, START, START, "probe-b"), (*again[:4], 2, START + timedelta(minutes=1), 0)]
+    spark.createDataFrame(log, MESSAGE_LOG).write.parquet(f"{tmp_path}/sensor_messages.parquet")
+    found = sensor_resend_report(spark, str(tmp_path))
+    assert [(r.offset, r.first_offset) for r in found.collect()] == [(2, 0)]
+    # Every shuffle carries the digest, so its 16 bytes rather than 64 characters count.
+    assert "unhex" in found._jdf.queryExecution().optimizedPlan().toString()

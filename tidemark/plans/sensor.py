@@ -193,8 +193,9 @@ def sensor_resend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     log = sensor_log(spark, data_dir).withColumnRenamed("timestamp", "sent_at")
     keep = ["topic", "partition", "offset", "sent_at", "value"]
     sent = decode_sensor(log.select(*keep, payload_text("value").alias("payload")), keep=keep)
-    # A digest stands for the payload, so the shuffles carry no message texts.
-    sent = sent.select(*keep[:-1], "sensor_uuid", F.sha2("value", 256).alias("payload")).dropDuplicates(keep[:3])
+    # 16 bytes of a digest stand for the payload, so the shuffles carry no message texts.
+    digest = F.substring(F.unhex(F.sha2("value", 256)), 1, 16).alias("payload")
+    sent = sent.select(*keep[:-1], "sensor_uuid", digest).dropDuplicates(keep[:3])
     place = F.struct("sent_at", "partition", "offset")
     first = sent.groupBy("topic", "payload").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
     again = sent.join(first, ["topic", "payload"]).where(place != F.col("first"))
