@@ -74,6 +74,38 @@ def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
     assert seen[1] <= 2 * len(rows)
 
 
+def template_rows(words):
+    """Near copies of one page, and pages that share most of it with them and with each other."""
+    page = [f"t{i}" for i in range(words)]
+    rows = [(i, " ".join([*page, f"copy{i}"])) for i in range(150)]
+    rows += [(200 + i, " ".join(page[: words * 2 // 3] + [f"p{i}w{j}" for j in range(words // 3)])) for i in range(40)]
+    return rows + [(300 + i, f"{rows[150 + i][1]} end") for i in range(0, 40, 8)]
+
+
+def test_common_shingles_are_not_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "NODE_SIZE", 20)
+    rows, written = template_rows(300), []
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    checkpoint = type(df).checkpoint
+
+    def counted(frame, *options):
+        kept = checkpoint(frame, *options)
+        written.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(type(df), "checkpoint", counted)
+    assert found(df, 4) == brute_force(rows, 4)
+    # A row for each shingle of each page would be 300 * len(rows), a row for each tree and branch 24 * len(rows).
+    assert max(written) <= 60 * len(rows)
+
+
+def test_more_shared_shingles_than_ranks(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "NODE_SIZE", 20)
+    monkeypatch.setattr(near_dedup, "RANKED", 7)
+    rows = template_rows(60)
+    assert found(spark.createDataFrame(rows, "doc_id long, text string"), 4) == brute_force(rows, 4)
+
+
 def test_odd_tables(spark):
     df = spark.createDataFrame([(1, "a b c d e f", 5), (1, "a b c d e f", 5), (None, "a b c d e f", 5)], "doc_id long, text string, n long")
     rows = sorted(((r.doc_id, r.component_id) for r in near_duplicates(df).collect()), key=str)

@@ -28,7 +28,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -42,6 +42,9 @@ NODE_SIZE = 400  # members that are compared exhaustively
 #: Estimated similarity below the threshold at which two sets aren't compared: seven standard deviations,
 #: so that a pair at a threshold of 0.8 is passed over with a probability of about 1e-9.
 MARGIN = 0.35
+#: Shingles whose order by frequency every task knows, the most common ones: 6 MB. Of N shingles in all, no other
+#: one is in more than N / RANKED sets.
+RANKED = 500_000
 
 _RNG = np.random.Generator(np.random.PCG64(11))
 _FACTORS = _RNG.integers(1, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -228,47 +231,63 @@ def _confirmed(groups: DataFrame, texts: DataFrame, size: int, threshold: float)
     return dealt.select("group", "doc_id", "text").mapInArrow(compare, "a long, b long")
 
 
-def _sharing_rare_shingles(members: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
-    """`node`, `doc_id`, `component`: members that share one of their rarest shingles across components.
+def _rarest_shingles(members: DataFrame, texts: DataFrame, size: int, threshold: float) -> DataFrame:
+    """`node`, `doc_id`, `component`: the rarest shingles of `members`, as far as several components may share them.
 
     With shingles in one order for all, two sets that reach the threshold share one among the first
-    `n - ceil(threshold * n) + 1` of each. The rarest come first, so that few sets share them.
+    `n - ceil(threshold * n) + 1` of each. Those of one component come first and lead nowhere, then the
+    rarest, so that few sets share them. Every task has the order of the most common ones at hand, so only
+    a set's first shingles are ever dealt out.
     """
     percent = round(threshold * 100)
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high in text_chunks(batch.column("text")):
                 sets = shingle_sets(batch.column("text").slice(low, high - low), size)
-                counts = np.diff(sets.first)
-                ids = batch.column("doc_id").slice(low, high - low).to_numpy()
-                places = counts - (percent * counts + 99) // 100 + 1
-                columns = [np.repeat(ids, counts), np.repeat(places, counts), sets.hashes.view(np.int64)]
-                yield pa.record_batch([pa.array(x) for x in columns], ["doc_id", "places", "node"])
-
-    texts = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    shingles = texts.mapInArrow(spread, "doc_id long, places long, node long").checkpoint()
-    common = shingles.groupBy("node").agg(F.count("*").alias("sets")).where("sets > 1")
-    # Shingles of one set come first and take their places, but lead to no other set.
-    shared = shingles.join(common, "node").checkpoint()
-    alone = shingles.groupBy("doc_id").agg(F.count("*").alias("n"))
-    alone = alone.join(shared.groupBy("doc_id").agg(F.count("*").alias("shared")), "doc_id")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("sets", "node"))
-    first = shared.join(alone.select("doc_id", (F.col("n") - F.col("shared")).alias("alone")), "doc_id")
-    first = first.where("alone < places").withColumn("place", place).where("alone + place <= places")
-    first = first.select("node", "doc_id").join(members.select("doc_id", "component").distinct(), "doc_id").checkpoint()
-    mixed = first.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return first.join(mixed.select("node"), "node")
+                first = pa.array(sets.first.astype(np.int32))
+                columns = [batch.column(name).slice(low, high - low) for name in ("doc_id", "component")]
+                columns.append(pa.ListArray.from_arrays(first, pa.array(sets.hashes.view(np.int64))))
+                yield pa.record_batch(columns, ["doc_id", "component", "nodes"])
+
+    texts = texts.join(members.select("doc_id", "component").distinct(), "doc_id").dropDuplicates(["doc_id"])
+    sets = texts.select("doc_id", "component", "text")
+    sets = sets.mapInArrow(shingle, "doc_id long, component long, nodes array<long>").checkpoint()
+    common = sets.select("component", F.explode("nodes").alias("node")).groupBy("node")
+    common = common.agg(F.count("*").alias("sets"), F.min("component").alias("low"), F.max("component").alias("high"))
+    common = common.where("low < high").orderBy(F.desc("sets"), "node").limit(RANKED).select("node").toArrow()
+    ranked = common.column("node").to_numpy()
+    by_value = np.argsort(ranked)
+    # The most common one has the highest rank; those without a rank have 0.
+    ranks = sets.sparkSession.sparkContext.broadcast((ranked[by_value], (len(ranked) - by_value).astype(np.int32)))
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, rank_of = ranks.value
+        for batch in batches:
+            nodes = batch.column("nodes")
+            counts, hashes = nodes.value_lengths().to_numpy(), nodes.flatten().to_numpy()
+            at = np.minimum(np.searchsorted(values, hashes), max(0, len(values) - 1))
+            rank = np.where(values[at] == hashes, rank_of[at], 0) if len(values) else np.zeros(len(hashes), np.int32)
+            owner = np.repeat(np.arange(len(counts)), counts)
+            order = np.lexsort((hashes, rank, owner))
+            place = np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts)
+            places = counts - (percent * counts + 99) // 100 + 1
+            # With fewer shingles than there are ranks, all that several components share have one.
+            first = order[(place < places[owner]) & ((rank[order] > 0) | (len(values) == RANKED))]
+            columns = [pa.array(hashes[first])] + [batch.column(c).take(pa.array(owner[first])) for c in ("doc_id", "component")]
+            yield pa.record_batch(columns, ["node", "doc_id", "component"])
+
+    return sets.mapInArrow(rarest, "node long, doc_id long, component long").checkpoint()
 
 
 def _outsiders(nodes: DataFrame) -> DataFrame:
     """`part`, `doc_id`: for `nodes` (`node`, `doc_id`, `component`), each block with the members outside the main component.
 
-    Nodes around the same component are one node here, so no pair meets twice.
+    Nodes of one component lead nowhere. Nodes around the same component are one node here, so no pair meets twice.
     """
     main = nodes.groupBy("node", "component").count().groupBy("node")
-    main = main.agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-    members = nodes.join(main, "node").select("main", "doc_id", "component").distinct()
+    main = main.agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
+    members = nodes.join(main.where("components > 1"), "node").select("main", "doc_id", "component").distinct()
     blocks = members.groupBy("main").agg(F.ceil(F.count("*") / NODE_SIZE).alias("blocks"))
     block = F.pmod(F.xxhash64("doc_id", "main"), "blocks")
     members = members.join(blocks, "main").withColumn("block", block).checkpoint()
@@ -330,7 +349,7 @@ def _grouped(documents: DataFrame, size: int, threshold: float) -> DataFrame:
     labelled = sets.drop("sketch").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "doc_id")).checkpoint()
     leaves = _tree_nodes(labelled, FIRST_TREES, TREES - FIRST_TREES)
-    rare = _sharing_rare_shingles(leaves.where("tight"), texts, size, threshold)
+    rare = _rarest_shingles(leaves.where("tight"), texts, size, threshold)
     parts = leaves.where("not tight").select(part, "doc_id").union(_outsiders(rare))
     groups = _candidates(parts, sketches, threshold).join(compared.select("group").distinct(), "group", "left_anti").checkpoint()
     mixed = groups.join(labelled.select("doc_id", "component"), "doc_id").groupBy("group")
