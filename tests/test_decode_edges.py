@@ -49,6 +49,20 @@ def test_sensor_payloads(spark):
     assert found[GOOD.replace("1704067260", "1704067260000000")].timeless and not found[GOOD].timeless
 
 
+def test_each_payload_is_parsed_once(spark):
+    """Only text with a closing square bracket is parsed a second time, as the member of an object."""
+    use_utc(spark)
+    df = spark.createDataFrame([(0, GOOD)], "offset long, payload string")
+    for decoded in (
+        decode_sensor(df, keep=["offset"], on_error="flag").where("reason is null"),
+        decode_sensor(df, keep=["offset"]),
+        decode_orders(df, keep=["offset"]).where("symbol is not null"),
+        decode_prices(df, keep=["offset"]),
+    ):
+        plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("concat([, ") == 1
+
+
 def test_order_and_price_payloads(spark):
     use_utc(spark)
     order = '{"bid_price":97.5,"order_quantity":80,"symbol":"BRKW","timestamp":1709510412,"trade_type":"market"}'

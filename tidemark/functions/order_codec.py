@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.event_time import epoch_seconds_to_instant
-from tidemark.functions.json_fields import NUMBER_TYPES, OBJECT_END, OBJECT_START, parse_object
+from tidemark.functions.json_fields import NUMBER_TYPES, compute_once, read_object
 from tidemark.functions.text import first_reason, payload_text
 from tidemark.schemas import MARKET_ORDER
 
@@ -24,16 +24,16 @@ ORDER_FIELDS = [f.name for f in MARKET_ORDER.fields]
 KEY_REJECT_REASONS = (("symbol", "no_symbol"), ("trade_type", "no_trade_type"), ("timestamp", "no_time"))
 
 
-def _order_field(order: Column, field: T.StructField) -> Column:
-    """One field of a parsed order, or null where its JSON type is not the declared one."""
-    kind = F.schema_of_variant(F.variant_get(order, f"$.{field.name}", "variant"))
+def _order_field(value: Column, field: T.StructField) -> Column:
+    """The value of one field of a parsed order, or null where its JSON type is not the declared one."""
+    kind = F.schema_of_variant(value)
     if field.dataType == T.StringType():
         fits = kind == "STRING"
     elif field.dataType == T.LongType():
         fits = kind == "BIGINT"
     else:
         fits = kind.rlike(NUMBER_TYPES)
-    return F.when(fits, F.try_variant_get(order, f"$.{field.name}", field.dataType.simpleString())).alias(field.name)
+    return F.when(fits, F.try_variant_get(value, "$", field.dataType.simpleString())).alias(field.name)
 
 
 def decode_orders(
@@ -41,11 +41,8 @@ def decode_orders(
 ) -> DataFrame:
     """Leniently decode order payload text: ``keep`` columns then the five order fields."""
     col = F.col(payload) if isinstance(payload, str) else payload
-    whole = col.rlike(OBJECT_START) & col.rlike(OBJECT_END)
-    # In generators, so that neither the fields nor filters on them repeat the parse.
-    parsed = df.select(*keep, F.inline(F.array(F.struct(F.when(whole, parse_object(col)).alias("_order")))))
-    fields = [_order_field(F.col("_order"), f) for f in MARKET_ORDER.fields]
-    return parsed.select(*keep, F.inline(F.array(F.struct(*fields))))
+    parsed = read_object(df, col, keep, ORDER_FIELDS)
+    return compute_once(parsed, keep, *[_order_field(F.col("_object").getField(f.name), f) for f in MARKET_ORDER.fields])
 
 
 def decode_order_messages(log: DataFrame) -> DataFrame:
