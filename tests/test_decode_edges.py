@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.order_codec import decode_orders
 from tidemark.functions.price_codec import decode_prices
-from tidemark.functions.sensor_codec import decode_sensor
+from tidemark.functions.sensor_codec import _ordinary_reading, decode_sensor, sensor_reading
 from tidemark.operators.reading_lines import parse_lines
 from tidemark.session import use_utc
 
@@ -93,3 +93,23 @@ def test_written_tables_are_whole(spark, data_root, tmp_path):
     assert {"avg_bid_price", "max_order_qty", "position"} <= set(spark.read.parquet(f"{tmp_path}/layout").columns)
     first = prices.price_publish(spark, folder, f"{tmp_path}/topic").count()
     assert first > 0 and prices.price_publish(spark, folder, f"{tmp_path}/topic").count() == first
+
+
+def test_ordinary_readings_are_read_directly_and_alike(spark):
+    use_utc(spark)
+    repeated = GOOD.replace('"humidity"', '"photosensor"')
+    ordinary = [GOOD, f" {GOOD}\n", json.dumps(READING | {"sensor_uuid": "", "humidity": "-0.50"}, separators=(",", ":"))]
+    others = [
+        None, "", "{}", f"[{GOOD}]", GOOD + GOOD, repeated, repeated[:-1] + ', "humidity": "1"}', GOOD[:-1] + ",}",
+        json.dumps(READING | {"sensor_uuid": 'a"b'}), json.dumps(READING | {"sensor_uuid": "é"}, ensure_ascii=False),
+        json.dumps(READING | {"humidity": 63.4}), json.dumps(READING | {"humidity": "n/a"}),
+        json.dumps(READING | {"timestamp": "1704067260"}), json.dumps(READING | {"timestamp": 10**19}),
+        GOOD.replace("1704067260", "01704067260"), GOOD.replace("1704067260", "1704067260.5"),
+    ]
+    df = spark.createDataFrame(list(enumerate(ordinary + others)), "id int, payload string")
+    direct = F.when(_ordinary_reading(F.col("payload")).isNotNull(), F.col("id"))
+    assert {r[0] for r in df.select(direct).collect()} >= set(range(len(ordinary)))
+    expected = df.select("id", sensor_reading(F.col("payload")).alias("r")).select("id", "r.*")
+    decoded = decode_sensor(df, keep=["id"], on_error="flag")
+    assert decoded.orderBy("id").collect() == expected.orderBy("id").collect()
+    assert decoded.where("reason is null").count() >= len(ordinary)
